@@ -111,3 +111,66 @@ def lookback_coverage(contracts: DataFrame, lines: DataFrame, as_of: dt.date) ->
             "weekdays_without_history"
         ),
     )
+
+
+def alternative_forecast(
+    contracts: DataFrame, lines: DataFrame, as_of: dt.date, windows: tuple[int, ...] = (30, 90)
+) -> DataFrame:
+    """Remaining-spend forecasts by methods other than weekday means.
+
+    For each window of ``n`` calendar days before ``as_of`` (usage of the
+    contract's tenant, days without usage counting as 0):
+
+    - ``mean_<n>d``: mean daily spend times the days left;
+    - ``trend_<n>d``: a least-squares line through the daily totals,
+      summed over the days left (floored at 0).
+
+    The regression needs only ``sum(y)`` and ``sum(x*y)`` over days with
+    usage; the sums over ``x`` of the full calendar window have closed
+    forms, so no zero-filled day grid is built. ``weekday_means`` repeats the
+    standard forecast for comparison. Rows: ``contract_id, method,
+    horizon_days, forecast``.
+    """
+    longest = max(windows)
+    lower = as_of - dt.timedelta(days=longest)
+    daily = tenant_daily(lines, lower, as_of).filter(F.col("amount").isNotNull())
+    # x = 0 is the day before as_of, x = -(n-1) the first day of the window.
+    x = F.datediff("usage_date", F.lit(as_of)) + 1
+    aggs = []
+    for n in windows:
+        inside = x > -n
+        y = F.when(inside, F.col("amount").cast("double"))
+        aggs += [F.sum(y).alias(f"sy{n}"), F.sum(y * x).alias(f"sxy{n}")]
+    sums = daily.groupBy("tenant_id").agg(*aggs)
+    c = contracts.select("contract_id", F.col("tenant_id").alias("c_tenant"), "end_date")
+    joined = c.join(sums, c["c_tenant"] == sums["tenant_id"], "left")
+    # Remaining days: as_of .. end_date, x = 1 .. h.
+    h = F.greatest(F.datediff("end_date", F.lit(as_of)) + 1, F.lit(0)).cast("double")
+    methods = []
+    for n in windows:
+        sy = F.coalesce(F.col(f"sy{n}"), F.lit(0.0))
+        sxy = F.coalesce(F.col(f"sxy{n}"), F.lit(0.0))
+        # Calendar window x = -(n-1) .. 0.
+        sx = -n * (n - 1) / 2.0
+        sxx = (n - 1) * n * (2 * n - 1) / 6.0
+        slope = (n * sxy - sx * sy) / (n * sxx - sx * sx)
+        intercept = (sy - slope * sx) / n
+        trend = F.greatest(h * intercept + slope * h * (h + 1) / 2, F.lit(0.0))
+        methods += [
+            F.struct(F.lit(f"mean_{n}d").alias("method"), (sy / n * h).alias("forecast")),
+            F.struct(F.lit(f"trend_{n}d").alias("method"), trend.alias("forecast")),
+        ]
+    alt = joined.select(
+        "contract_id", h.cast("int").alias("horizon_days"), F.explode(F.array(*methods)).alias("m")
+    ).select("contract_id", "m.method", "horizon_days", "m.forecast")
+    base = ordered_total(forecast_detail(contracts, lines, as_of), ["contract_id"])
+    weekday = (
+        c.join(base, "contract_id", "left")
+        .select(
+            "contract_id",
+            F.lit("weekday_means").alias("method"),
+            F.greatest(F.datediff("end_date", F.lit(as_of)) + 1, F.lit(0)).cast("int").alias("horizon_days"),
+            F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast"),
+        )
+    )
+    return alt.unionByName(weekday)

@@ -9,10 +9,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlens.functions.calendar import lookback_window
 from creditlens.operators import contracts as ops_contracts
 from creditlens.operators import forecast as ops_forecast
+from creditlens.operators import history as ops_history
 from creditlens.operators import report as ops_report
 from creditlens.operators import usage as ops_usage
 from creditlens.plans import defaults
@@ -128,3 +130,32 @@ def portfolio_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def portfolio_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
     return ops_report.portfolio_forecast(_active(spark, tables_dir), read_cost_lines(spark, tables_dir), as_of)
+
+
+def statistics_history(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = defaults.HISTORY_FIRST,
+    last: dt.date = defaults.HISTORY_LAST,
+) -> DataFrame:
+    return ops_history.statistics_history(
+        _active(spark, tables_dir), read_cost_lines(spark, tables_dir), first, last
+    )
+
+
+def forecast_backtest(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = defaults.HISTORY_FIRST,
+    last: dt.date = defaults.HISTORY_LAST,
+) -> DataFrame:
+    lines = read_cost_lines(spark, tables_dir)
+    # One scalar: the last UTC usage date; only contracts ended before it are measured.
+    data_end = lines.agg(F.max(F.to_date("usage_ts"))).first()[0]
+    return ops_history.forecast_backtest(_active(spark, tables_dir), lines, first, last, data_end)
+
+
+def alternative_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
+    return ops_forecast.alternative_forecast(
+        _active(spark, tables_dir), read_cost_lines(spark, tables_dir), as_of
+    )
