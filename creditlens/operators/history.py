@@ -20,11 +20,13 @@ from creditlens.functions.labels import day_label, percent_label
 from creditlens.operators.forecast import ordered_total
 from creditlens.operators.usage import covered_days, tenant_daily
 
-MONTH = F.expr("INTERVAL 1 MONTH")
+
+def _month_step() -> Column:
+    return F.expr("INTERVAL 1 MONTH")
 
 
 def _months(first: dt.date, last: dt.date) -> Column:
-    return F.sequence(F.lit(first), F.lit(last), MONTH)
+    return F.sequence(F.lit(first), F.lit(last), _month_step())
 
 
 def _add_months(d: dt.date, n: int) -> dt.date:
@@ -159,7 +161,7 @@ def forecast_backtest(
     grid = ended.filter(F.col("end_date") >= F.lit(first)).select(
         "contract_id",
         "end_date",
-        F.explode(F.sequence(F.lit(first), F.trunc("end_date", "month"), MONTH)).alias("as_of"),
+        F.explode(F.sequence(F.lit(first), F.trunc("end_date", "month"), _month_step())).alias("as_of"),
     )
     w = Window.partitionBy("contract_id").orderBy("as_of").rowsBetween(0, Window.unboundedFollowing)
     actual = (

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 from pathlib import Path
-from string import Template
 
 from creditlens.plans import defaults
 
@@ -51,4 +50,6 @@ def reference_sql(name: str, **params) -> str:
     if values.get("start") is None:
         literals["start"] = "TIMESTAMP '-infinity'"
     text = (SQL_DIR / f"{name}.sql").read_text()
-    return Template(text).substitute(literals)
+    for key, literal in literals.items():
+        text = text.replace("${" + key + "}", literal)
+    return text
