@@ -57,10 +57,9 @@ def read_contract_folder(spark: SparkSession, path: str) -> DataFrame:
     row holding its whole text. ``landed_at`` is the file's modification time.
     """
     raw = (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", f"{CONFIG_PREFIX}*")
+        spark.read.option("pathGlobFilter", f"{CONFIG_PREFIX}*")
         .option("recursiveFileLookup", False)
-        .text(path)
+        .text(path, wholetext=True)
     )
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
