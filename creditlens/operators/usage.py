@@ -13,6 +13,7 @@ day, which bounds the heaviest tenant's rows in every later join.
 from __future__ import annotations
 
 import datetime as dt
+import weakref
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,23 +26,55 @@ MONEY = "decimal(28,6)"
 GRANULARITY_UNITS = {"HOURLY": "hour", "DAILY": "day", "MONTHLY": "month"}
 
 
+# DataFrames known to hold each line_id once (the clean table written by the
+# ingest job); deduplicating them again would shuffle the whole table for
+# nothing.
+_DISTINCT: weakref.WeakSet = weakref.WeakSet()
+
+
+def mark_distinct(lines: DataFrame) -> DataFrame:
+    """Declare that ``lines`` holds each ``line_id`` once; returns ``lines``."""
+    _DISTINCT.add(lines)
+    return lines
+
+
+def is_distinct(lines: DataFrame) -> bool:
+    return lines in _DISTINCT
+
+
 def _ts(value: dt.datetime | dt.date | str) -> Column:
     return F.lit(value).cast("timestamp")
 
 
+def _date(value) -> Column:
+    return F.to_date(_ts(value))
+
+
 def in_range(lines: DataFrame, start=None, end=None) -> DataFrame:
     """Lines with ``start <= usage_ts < end``; either bound may be omitted.
 
     The bounds are literals on the raw column, so they reach the parquet scan.
+    On the clean table, which is partitioned by ``usage_date``, the same
+    bounds on the date prune whole partitions.
     """
     cond = F.lit(True)
+    dated = "usage_date" in lines.columns
     if start is not None:
         cond = cond & (F.col("usage_ts") >= _ts(start))
+        if dated:
+            cond = cond & (F.col("usage_date") >= _date(start))
     if end is not None:
         cond = cond & (F.col("usage_ts") < _ts(end))
+        if dated:
+            cond = cond & (F.col("usage_date") <= _date(end))
     return lines.filter(cond)
 
 
+def _once(source: DataFrame, slim: DataFrame) -> DataFrame:
+    """``slim`` (derived from ``source``) with each line once."""
+    return slim if is_distinct(source) else distinct_lines(slim)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each ``line_id`` once (copies carry the same values)."""
     return lines.dropDuplicates(["line_id"])
@@ -57,7 +90,7 @@ def tenant_daily(lines: DataFrame, start=None, end=None) -> DataFrame:
         "line_id", "tenant_id", F.to_date("usage_ts").alias("usage_date"), "amount"
     )
     return (
-        distinct_lines(slim)
+        _once(lines, slim)
         .groupBy("tenant_id", "usage_date")
         .agg(
             F.sum("amount").cast(MONEY).alias("amount"),
@@ -79,7 +112,7 @@ def usage_summary(lines: DataFrame, start, end, granularity: str) -> DataFrame:
         "line_id", "tenant_id", F.date_trunc(unit, "usage_ts").alias("time_usage_started"), "amount"
     )
     sums = (
-        distinct_lines(slim)
+        _once(lines, slim)
         .groupBy("tenant_id", "time_usage_started")
         .agg(F.sum("amount").cast(MONEY).alias("computed_amount"))
     )
@@ -255,13 +288,16 @@ def late_usage_restatement(contracts: DataFrame, lines: DataFrame, cutoff) -> Da
         "amount",
         (F.col("ingested_at") <= _ts(cutoff)).alias("on_time"),
     )
-    # A line counts at the cutoff if any copy of it had arrived by then.
-    per_line = slim.groupBy("line_id").agg(
-        F.first("tenant_id").alias("tenant_id"),
-        F.first("usage_date").alias("usage_date"),
-        F.first("amount").alias("amount"),
-        F.max("on_time").alias("on_time"),
-    ).filter(F.col("amount").isNotNull())
+    if is_distinct(lines):
+        per_line = slim.filter(F.col("amount").isNotNull())
+    else:
+        # A line counts at the cutoff if any copy of it had arrived by then.
+        per_line = slim.groupBy("line_id").agg(
+            F.first("tenant_id").alias("tenant_id"),
+            F.first("usage_date").alias("usage_date"),
+            F.first("amount").alias("amount"),
+            F.max("on_time").alias("on_time"),
+        ).filter(F.col("amount").isNotNull())
     cut_amount = F.when(F.col("on_time"), F.col("amount"))
     daily = per_line.groupBy("tenant_id", "usage_date").agg(
         F.sum(cut_amount).alias("amount_cut"),

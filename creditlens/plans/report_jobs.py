@@ -18,7 +18,14 @@ from creditlens.operators import history as ops_history
 from creditlens.operators import report as ops_report
 from creditlens.operators import usage as ops_usage
 from creditlens.plans import defaults
-from creditlens.sources.tables import read_contracts, read_cost_lines
+from creditlens.sources.tables import read_clean_cost_lines, read_contracts, read_cost_lines
+
+
+def _lines(spark: SparkSession, tables_dir: str, clean_dir: str | None) -> DataFrame:
+    """Cost lines: the clean table when ``clean_dir`` is given, else the raw table."""
+    if clean_dir:
+        return read_clean_cost_lines(spark, clean_dir)
+    return read_cost_lines(spark, tables_dir)
 
 
 def _active(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,11 +40,19 @@ def contract_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops_contracts.contract_periods(read_contracts(spark, tables_dir))
 
 
-def contract_progress(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
+def contract_progress(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = defaults.AS_OF,
+) -> DataFrame:
     return ops_contracts.contract_progress(_active(spark, tables_dir), as_of)
 
 
-def remaining_weekdays(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
+def remaining_weekdays(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = defaults.AS_OF,
+) -> DataFrame:
     return ops_contracts.remaining_weekdays(_active(spark, tables_dir), as_of)
 
 
@@ -49,87 +64,173 @@ def shared_tenant_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops_contracts.shared_tenant_contracts(_active(spark, tables_dir))
 
 
-def usage_summary_hourly(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    return ops_usage.usage_summary(read_cost_lines(spark, tables_dir), start, end, "HOURLY")
+def usage_summary_hourly(
+    spark: SparkSession,
+    tables_dir: str,
+    start=None,
+    end=None,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_usage.usage_summary(_lines(spark, tables_dir, clean_dir), start, end, "HOURLY")
 
 
-def usage_summary_daily(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    return ops_usage.usage_summary(read_cost_lines(spark, tables_dir), start, end, "DAILY")
+def usage_summary_daily(
+    spark: SparkSession,
+    tables_dir: str,
+    start=None,
+    end=None,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_usage.usage_summary(_lines(spark, tables_dir, clean_dir), start, end, "DAILY")
 
 
-def usage_summary_monthly(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    return ops_usage.usage_summary(read_cost_lines(spark, tables_dir), start, end, "MONTHLY")
+def usage_summary_monthly(
+    spark: SparkSession,
+    tables_dir: str,
+    start=None,
+    end=None,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_usage.usage_summary(_lines(spark, tables_dir, clean_dir), start, end, "MONTHLY")
 
 
-def monthly_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops_usage.monthly_consumption(_active(spark, tables_dir), read_cost_lines(spark, tables_dir))
+def monthly_consumption(
+    spark: SparkSession,
+    tables_dir: str,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_usage.monthly_consumption(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir))
 
 
-def trailing_daily_usage(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
+def trailing_daily_usage(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = defaults.AS_OF,
+    clean_dir: str | None = None,
+) -> DataFrame:
     lower, upper = lookback_window(as_of)
     return ops_usage.trailing_daily_usage(
-        _active(spark, tables_dir), read_cost_lines(spark, tables_dir), lower, upper
+        _active(spark, tables_dir), _lines(spark, tables_dir, clean_dir), lower, upper
     )
 
 
-def consumption_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops_usage.consumption_by_period(_active(spark, tables_dir), read_cost_lines(spark, tables_dir))
+def consumption_by_period(
+    spark: SparkSession,
+    tables_dir: str,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_usage.consumption_by_period(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir))
 
 
-def uncovered_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops_usage.uncovered_usage(_active(spark, tables_dir), read_cost_lines(spark, tables_dir))
+def uncovered_usage(
+    spark: SparkSession,
+    tables_dir: str,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_usage.uncovered_usage(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir))
 
 
-def credit_exhaustion_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops_usage.credit_exhaustion_date(_active(spark, tables_dir), read_cost_lines(spark, tables_dir))
+def credit_exhaustion_date(
+    spark: SparkSession,
+    tables_dir: str,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_usage.credit_exhaustion_date(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir))
 
 
 def late_usage_restatement(
-    spark: SparkSession, tables_dir: str, cutoff: dt.datetime = defaults.RESTATEMENT_CUTOFF
+    spark: SparkSession,
+    tables_dir: str,
+    cutoff: dt.datetime = defaults.RESTATEMENT_CUTOFF,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     return ops_usage.late_usage_restatement(
-        _active(spark, tables_dir), read_cost_lines(spark, tables_dir), cutoff
+        _active(spark, tables_dir), _lines(spark, tables_dir, clean_dir), cutoff
     )
 
 
-def weekday_profile(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
-    return ops_forecast.weekday_profile(_active(spark, tables_dir), read_cost_lines(spark, tables_dir), as_of)
+def weekday_profile(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = defaults.AS_OF,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_forecast.weekday_profile(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir), as_of)
 
 
-def weekday_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
-    return ops_forecast.weekday_forecast(_active(spark, tables_dir), read_cost_lines(spark, tables_dir), as_of)
+def weekday_forecast(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = defaults.AS_OF,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_forecast.weekday_forecast(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir), as_of)
 
 
-def forecast_detail(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
-    return ops_forecast.forecast_detail(_active(spark, tables_dir), read_cost_lines(spark, tables_dir), as_of)
+def forecast_detail(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = defaults.AS_OF,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_forecast.forecast_detail(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir), as_of)
 
 
-def lookback_coverage(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
-    return ops_forecast.lookback_coverage(_active(spark, tables_dir), read_cost_lines(spark, tables_dir), as_of)
+def lookback_coverage(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = defaults.AS_OF,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_forecast.lookback_coverage(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir), as_of)
 
 
-def credit_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops_report.credit_balance(_active(spark, tables_dir), read_cost_lines(spark, tables_dir))
+def credit_balance(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
+    return ops_report.credit_balance(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir))
 
 
-def projected_surplus(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
-    return ops_report.projected_surplus(_active(spark, tables_dir), read_cost_lines(spark, tables_dir), as_of)
+def projected_surplus(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = defaults.AS_OF,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_report.projected_surplus(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir), as_of)
 
 
-def contract_statistics(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
-    return ops_report.contract_statistics(_active(spark, tables_dir), read_cost_lines(spark, tables_dir), as_of)
+def contract_statistics(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = defaults.AS_OF,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_report.contract_statistics(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir), as_of)
 
 
-def overrun_contracts(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
-    return ops_report.overrun_contracts(_active(spark, tables_dir), read_cost_lines(spark, tables_dir), as_of)
+def overrun_contracts(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = defaults.AS_OF,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_report.overrun_contracts(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir), as_of)
 
 
-def portfolio_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops_report.portfolio_consumption(_active(spark, tables_dir), read_cost_lines(spark, tables_dir))
+def portfolio_consumption(
+    spark: SparkSession,
+    tables_dir: str,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_report.portfolio_consumption(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir))
 
 
-def portfolio_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
-    return ops_report.portfolio_forecast(_active(spark, tables_dir), read_cost_lines(spark, tables_dir), as_of)
+def portfolio_forecast(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = defaults.AS_OF,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_report.portfolio_forecast(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir), as_of)
 
 
 def statistics_history(
@@ -137,9 +238,10 @@ def statistics_history(
     tables_dir: str,
     first: dt.date = defaults.HISTORY_FIRST,
     last: dt.date = defaults.HISTORY_LAST,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     return ops_history.statistics_history(
-        _active(spark, tables_dir), read_cost_lines(spark, tables_dir), first, last
+        _active(spark, tables_dir), _lines(spark, tables_dir, clean_dir), first, last
     )
 
 
@@ -148,14 +250,20 @@ def forecast_backtest(
     tables_dir: str,
     first: dt.date = defaults.HISTORY_FIRST,
     last: dt.date = defaults.HISTORY_LAST,
+    clean_dir: str | None = None,
 ) -> DataFrame:
-    lines = read_cost_lines(spark, tables_dir)
+    lines = _lines(spark, tables_dir, clean_dir)
     # One scalar: the last UTC usage date; only contracts ended before it are measured.
     data_end = lines.agg(F.max(F.to_date("usage_ts"))).first()[0]
     return ops_history.forecast_backtest(_active(spark, tables_dir), lines, first, last, data_end)
 
 
-def alternative_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
+def alternative_forecast(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = defaults.AS_OF,
+    clean_dir: str | None = None,
+) -> DataFrame:
     return ops_forecast.alternative_forecast(
-        _active(spark, tables_dir), read_cost_lines(spark, tables_dir), as_of
+        _active(spark, tables_dir), _lines(spark, tables_dir, clean_dir), as_of
     )

@@ -62,3 +62,19 @@ def read_contract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "contract_files")).select(
         *CONTRACT_FILE_COLUMNS
     )
+
+
+def read_clean_cost_lines(spark: SparkSession, clean_dir: str) -> DataFrame:
+    """The clean cost-line table written by the ingest job, newest run.
+
+    It holds each line once and is partitioned by UTC ``usage_date``, so
+    jobs reading it skip the deduplication shuffle and prune dates.
+    """
+    from creditlens.operators.usage import mark_distinct
+    from creditlens.plans.storage import latest_run
+
+    run = latest_run(spark, clean_dir)
+    if run is None:
+        raise FileNotFoundError(f"no committed clean cost-line table below {clean_dir}")
+    lines = spark.read.parquet(f"{run}/lines").select(*COST_LINE_COLUMNS, "usage_date")
+    return mark_distinct(lines)
