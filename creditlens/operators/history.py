@@ -179,3 +179,20 @@ def forecast_backtest(
         "actual",
         (F.col("actual") - fc).alias("error"),
     )
+
+
+def forecast_accuracy(backtest: DataFrame) -> DataFrame:
+    """Error summary of the weekday forecast per contract over the backtest.
+
+    ``mean_abs_error`` is the mean of ``|actual - forecast|`` over the
+    report months; ``mean_rel_error`` divides each error by the actual spend
+    (months with zero actual spend are left out of it); ``bias`` is the mean
+    signed error (positive: the forecast was too low).
+    """
+    err = F.col("actual") - F.col("forecast")
+    return backtest.groupBy("contract_id").agg(
+        F.count(F.lit(1)).cast("int").alias("months"),
+        F.avg(F.abs(err)).alias("mean_abs_error"),
+        F.avg(F.when(F.col("actual") != 0, F.abs(err) / F.abs(F.col("actual")))).alias("mean_rel_error"),
+        F.avg(err).alias("bias"),
+    )

@@ -317,3 +317,31 @@ def late_usage_restatement(contracts: DataFrame, lines: DataFrame, cutoff) -> Da
         "amount_at_cutoff",
         "amount_now",
     )
+
+
+def contract_service_mix(contracts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Spend per contract, calendar month and service over covered days.
+
+    Shows which services drive a contract's consumption; a null service is
+    its own group. Lines are reduced to tenant-day-service totals before the
+    join, like the monthly consumption.
+    """
+    slim = lines.select(
+        "line_id", "tenant_id", F.to_date("usage_ts").alias("usage_date"), "service", "amount"
+    )
+    daily = (
+        _once(lines, slim)
+        .filter(F.col("amount").isNotNull())
+        .groupBy("tenant_id", "usage_date", "service")
+        .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_lines"))
+    )
+    grouped = covered_days(contracts, daily).groupBy(
+        "contract_id", F.trunc("usage_date", "month").alias("month"), "service"
+    ).agg(F.sum("amount").cast(MONEY).alias("computed_amount"), F.sum("n_lines").cast("bigint").alias("line_count"))
+    return grouped.select(
+        "contract_id",
+        F.col("month").cast("timestamp").alias("time_usage_started"),
+        "service",
+        "computed_amount",
+        "line_count",
+    )

@@ -267,3 +267,17 @@ def alternative_forecast(
     return ops_forecast.alternative_forecast(
         _active(spark, tables_dir), _lines(spark, tables_dir, clean_dir), as_of
     )
+
+
+def contract_service_mix(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
+    return ops_usage.contract_service_mix(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir))
+
+
+def forecast_accuracy(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = defaults.HISTORY_FIRST,
+    last: dt.date = defaults.HISTORY_LAST,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_history.forecast_accuracy(forecast_backtest(spark, tables_dir, first, last, clean_dir))

@@ -93,3 +93,15 @@ def test_alternative_forecast_methods(spark):
     assert abs(rows[("A", "mean_90d")].forecast - 1250 / 90 * 78) < 1e-9
     assert rows[("B", "mean_30d")].forecast == 0.0
     assert {m for _, m in rows} == {"mean_30d", "trend_30d", "mean_90d", "trend_90d", "weekday_means"}
+
+
+def test_forecast_accuracy_summarises_backtest(spark):
+    contracts, lines = P.frames(spark)
+    active = C.active_contracts(contracts)
+    backtest = H.forecast_backtest(active, lines, D(2023, 1, 1), D(2023, 12, 1), D(2023, 11, 16))
+    rows = {r.contract_id: r for r in H.forecast_accuracy(backtest).collect()}
+    bt = [r for r in backtest.collect() if r.contract_id == "B"]
+    errors = [r.actual - r.forecast for r in bt]
+    assert rows["B"].months == len(bt)
+    assert abs(rows["B"].mean_abs_error - sum(abs(e) for e in errors) / len(errors)) < 1e-9
+    assert abs(rows["B"].bias - sum(errors) / len(errors)) < 1e-9

@@ -36,6 +36,7 @@ JOBS = {
     "weekday_profile": (report_jobs.weekday_profile, "weekday_profile"),
     "uncovered_usage": (report_jobs.uncovered_usage, "uncovered_usage"),
     "late_usage_restatement": (report_jobs.late_usage_restatement, "late_usage_restatement"),
+    "contract_service_mix": (report_jobs.contract_service_mix, "contract_service_mix"),
     "usage_items": (source_jobs.usage_items, "usage_items"),
     "response_usage_dedup": (source_jobs.response_usage_dedup, "response_usage_dedup"),
     "response_reconciliation": (source_jobs.response_reconciliation, "response_reconciliation"),
