@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from creditlens.functions import calendar as cal
 from creditlens.functions.labels import day_label, percent_label
 from creditlens.operators.forecast import forecast_detail, ordered_total
-from creditlens.operators.usage import monthly_consumption
+from creditlens.operators.usage import covered_days, monthly_consumption, tenant_daily
 
 
 def consumed_totals(monthly: DataFrame) -> DataFrame:
@@ -25,44 +25,62 @@ def consumed_totals(monthly: DataFrame) -> DataFrame:
     return monthly.groupBy("contract_id").agg(F.sum("computed_amount").alias("consumed_dec"))
 
 
-def balance_frame(contracts: DataFrame, monthly: DataFrame) -> DataFrame:
-    """``contract_id, credit, consumed, balance`` as doubles; 0 consumed if none."""
-    joined = contracts.select("contract_id", "credit").join(
-        consumed_totals(monthly), "contract_id", "left"
+def consumed_by_contract(contracts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Exact decimal spend of each contract over its covered days.
+
+    Summed straight from the covered tenant-days, one aggregation instead of
+    a monthly one followed by a total; equal to the sum of the monthly rows.
+    """
+    daily = tenant_daily(lines).filter(F.col("amount").isNotNull())
+    return covered_days(contracts, daily).groupBy("contract_id").agg(
+        F.sum("amount").alias("consumed_dec")
     )
+
+
+def balance_frame(contracts: DataFrame, consumed: DataFrame) -> DataFrame:
+    """``contract_id, credit, consumed, balance`` as doubles; 0 consumed if none.
+
+    ``consumed`` holds ``contract_id, consumed_dec``.
+    """
+    joined = contracts.select("contract_id", "credit").join(consumed, "contract_id", "left")
     credit = F.col("credit").cast("double")
-    consumed = F.coalesce(F.col("consumed_dec").cast("double"), F.lit(0.0))
+    spent = F.coalesce(F.col("consumed_dec").cast("double"), F.lit(0.0))
     return joined.select(
         "contract_id",
         credit.alias("credit"),
-        consumed.alias("consumed"),
-        (credit - consumed).alias("balance"),
+        spent.alias("consumed"),
+        (credit - spent).alias("balance"),
     )
 
 
 def credit_balance(contracts: DataFrame, lines: DataFrame) -> DataFrame:
     """Consumed and remaining credit of each contract; negative is overspent."""
-    return balance_frame(contracts, monthly_consumption(contracts, lines))
+    return balance_frame(contracts, consumed_by_contract(contracts, lines))
 
 
 @dataclass
 class ReportParts:
-    """The detail tables a statistics row is computed from."""
+    """What a statistics row is computed from: consumed totals and forecast detail.
+
+    ``consumed`` holds ``contract_id, consumed_dec``; build it from written
+    monthly rows with :func:`consumed_totals` or from lines with
+    :func:`consumed_by_contract`.
+    """
 
-    monthly: DataFrame
+    consumed: DataFrame
     detail: DataFrame
 
 
 def report_parts(contracts: DataFrame, lines: DataFrame, as_of: dt.date) -> ReportParts:
     return ReportParts(
-        monthly=monthly_consumption(contracts, lines),
+        consumed=consumed_by_contract(contracts, lines),
         detail=forecast_detail(contracts, lines, as_of),
     )
 
 
 def surplus_frame(contracts: DataFrame, parts: ReportParts) -> DataFrame:
     """Balance, forecast total, surplus and its percentage per contract."""
-    bal = balance_frame(contracts, parts.monthly)
+    bal = balance_frame(contracts, parts.consumed)
     totals = ordered_total(parts.detail, ["contract_id"])
     joined = bal.join(totals, "contract_id", "left")
     forecast = F.coalesce(F.col("forecast"), F.lit(0.0))

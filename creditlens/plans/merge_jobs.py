@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.operators import contracts as ops_contracts
-from creditlens.operators.usage import MONEY, covered_days
+from creditlens.operators.usage import MONEY, covered_days, distinct_lines
 from creditlens.operators.versions import merge_register
 from creditlens.plans import defaults, storage
 from creditlens.session import work_path
@@ -95,7 +95,9 @@ def merge_batch(
         slim = slim.join(prior.select("usage_month", "line_id"), ["usage_month", "line_id"], "left_anti")
     run = f"r{storage.new_run_id()}"
     lines_path = f"{state}/lines/batch={batch}/run={run}"
-    slim.select(*LEDGER_LINE_COLUMNS).write.partitionBy("usage_month").parquet(lines_path)
+    slim.select(*LEDGER_LINE_COLUMNS).hint("rebalance", "usage_month").write.partitionBy(
+        "usage_month"
+    ).parquet(lines_path)
     new_lines = spark.read.parquet(lines_path).select(*LEDGER_LINE_COLUMNS)
     delta_path = f"{state}/delta/batch={batch}/run={run}"
     derive(new_lines).write.parquet(delta_path)
@@ -200,22 +202,17 @@ def contract_register_upsert(
     return spark.read.parquet(f"{run}/register")
 
 
-def write_clean_lines(lines: DataFrame, path: str, files_per_day: int = 1) -> None:
+def write_clean_lines(lines: DataFrame, path: str) -> None:
     """Write each line once, partitioned by UTC usage date.
 
-    One shuffle does both jobs: rows are hash-partitioned on the usage date
-    and a bucket of the line id, which keeps copies of a line together for
-    the deduplication and gives each task whole date buckets to write, so the
-    number of files stays near ``dates * files_per_day``.
+    Copies are removed by a shuffle on ``line_id`` (uniform, whatever the
+    tenant skew). The rows are then rebalanced on the usage date: adaptive
+    execution splits a large day into several tasks of the advisory size and
+    packs small days together, so files have a bounded size and a lost task
+    redoes a bounded amount of work.
     """
-    bucket = F.pmod(F.xxhash64("line_id"), F.lit(files_per_day))
-    staged = lines.withColumn("usage_date", F.to_date("usage_ts")).withColumn("_bucket", bucket)
-    clean = (
-        staged.repartition("usage_date", "_bucket")
-        .dropDuplicates(["usage_date", "_bucket", "line_id"])
-        .drop("_bucket")
-    )
-    clean.write.partitionBy("usage_date").parquet(path)
+    clean = distinct_lines(lines).withColumn("usage_date", F.to_date("usage_ts"))
+    clean.hint("rebalance", "usage_date").write.partitionBy("usage_date").parquet(path)
 
 
 def cost_line_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

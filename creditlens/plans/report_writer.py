@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from creditlens.functions.calendar import lookback_window
 from creditlens.operators.contracts import active_contracts
 from creditlens.operators.forecast import forecast_detail
-from creditlens.operators.report import ReportParts, statistics_from_parts
+from creditlens.operators.report import ReportParts, consumed_totals, statistics_from_parts
 from creditlens.operators.usage import monthly_consumption, trailing_daily_usage
 from creditlens.plans import defaults, storage
 from creditlens.session import work_path
@@ -68,7 +68,7 @@ def write_report_tables(
         f"{run}/forecast_detail"
     )
     parts = ReportParts(
-        monthly=spark.read.parquet(f"{run}/monthly_consumption"),
+        consumed=consumed_totals(spark.read.parquet(f"{run}/monthly_consumption")),
         detail=spark.read.parquet(f"{run}/forecast_detail"),
     )
     statistics_from_parts(contracts, parts, as_of).sortWithinPartitions("contract_id").write.parquet(
@@ -143,7 +143,7 @@ def client_report_parts(
     lower, upper = lookback_window(as_of)
     monthly = monthly_consumption(contracts, lines)
     detail = forecast_detail(contracts, lines, as_of)
-    stats = statistics_from_parts(contracts, ReportParts(monthly=monthly, detail=detail), as_of)
+    stats = statistics_from_parts(contracts, ReportParts(consumed=consumed_totals(monthly), detail=detail), as_of)
     return ClientReport(
         statistics=stats,
         monthly_consumption=monthly,
