@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlens.operators.responses import response_reconciliation as reconcile
 from creditlens.operators.versions import contract_versions as versions
@@ -46,3 +47,18 @@ def response_usage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def response_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     buckets = responses.current_buckets(read_responses(spark, tables_dir))
     return reconcile(buckets, read_cost_lines(spark, tables_dir))
+
+
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every input row set aside as invalid, with its source and reason.
+
+    One table for operators: contract config files that failed to parse and
+    saved responses whose payload is not valid JSON.
+    """
+    files = contract_files.scan_contract_files(read_contract_files(spark, tables_dir)).quarantine.select(
+        F.lit("contract_files").alias("source"), F.col("file_name").alias("item"), "reason"
+    )
+    payloads = responses.flatten_responses(read_responses(spark, tables_dir)).quarantine.select(
+        F.lit("usage_responses").alias("source"), F.col("response_id").cast("string").alias("item"), "reason"
+    )
+    return files.unionByName(payloads)

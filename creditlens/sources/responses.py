@@ -109,3 +109,29 @@ def current_buckets(responses: DataFrame) -> DataFrame:
         F.col("best.computed_amount").alias("computed_amount"),
         F.col("best.response_id").alias("response_id"),
     )
+
+
+def read_response_files(spark, path: str) -> ItemsResult:
+    """Saved responses stored as JSON lines files, one response per line.
+
+    Each line is ``{"tenant_id": ..., "items": [...]}``. Lines are read as
+    text and validated like the table's payloads: a line that is not valid
+    JSON is quarantined with its file name and text, and the items of valid
+    lines are flattened with ``inline``.
+    """
+    lines = (
+        spark.read.text(path)
+        .select(F.col("value").alias("payload"), F.col("_metadata.file_name").alias("file_name"))
+        .filter(F.trim("payload") != "")
+        .withColumn("_valid", F.try_parse_json("payload").isNotNull())
+    )
+    parsed = lines.filter("_valid").select("file_name", F.from_json("payload", PAYLOAD_TYPE).alias("doc"))
+    items = parsed.select(
+        F.col("doc.tenant_id").alias("tenant_id"),
+        "file_name",
+        F.inline(F.coalesce(F.col("doc.items"), F.array().cast(T.ArrayType(ITEM_TYPE)))),
+    )
+    quarantine = lines.filter(~F.col("_valid")).select(
+        "file_name", "payload", F.lit("payload is not valid JSON").alias("reason")
+    )
+    return ItemsResult(items=items, quarantine=quarantine)

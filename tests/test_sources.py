@@ -140,3 +140,27 @@ def test_truncated_payload_is_quarantined(spark):
     result = RS.flatten_responses(df)
     assert [r.response_id for r in result.items.collect()] == [1]
     assert [r.response_id for r in result.quarantine.collect()] == [2]
+
+
+def test_response_files_round_trip(spark, tmp_path):
+    # Made-up saved responses as JSON lines, one line cut short.
+    good = {"tenant_id": "t1", "items": [{"computed_amount": 2.5, "time_usage_started": "2024-01-01T00:00:00.000Z", "time_usage_ended": "2024-01-02T00:00:00.000Z"}, {"computed_amount": None, "time_usage_started": "2024-01-02T00:00:00.000Z", "time_usage_ended": "2024-01-03T00:00:00.000Z"}]}
+    empty = {"tenant_id": "t2", "items": []}
+    text = json.dumps(good) + "\n" + json.dumps(empty) + "\n" + json.dumps(good)[:50] + "\n"
+    (tmp_path / "responses.jsonl").write_text(text)
+    result = RS.read_response_files(spark, str(tmp_path))
+    rows = sorted((r.tenant_id, r.time_usage_started, r.computed_amount) for r in result.items.collect())
+    assert rows == [
+        ("t1", dt.datetime(2024, 1, 1), Decimal("2.500000")),
+        ("t1", dt.datetime(2024, 1, 2), None),
+    ]
+    assert [r.file_name for r in result.quarantine.collect()] == ["responses.jsonl"]
+
+
+def test_quarantine_report_lists_both_sources(spark, data_root):
+    from creditlens.plans.source_jobs import quarantine_report
+
+    rows = quarantine_report(spark, os.path.join(data_root, "sf0.1")).collect()
+    sources = {r.source for r in rows}
+    assert sources == {"contract_files", "usage_responses"}
+    assert all(r.reason for r in rows)
