@@ -12,9 +12,10 @@ import datetime as dt
 # Report date of the statistics and forecast jobs.
 AS_OF = dt.date(2025, 6, 15)
 
-# First and last month start replayed by the history and backtest jobs.
-HISTORY_FIRST = dt.date(2023, 3, 1)
-HISTORY_LAST = dt.date(2026, 1, 1)
+# First and last month start replayed by the history and backtest jobs: from
+# the first month of usage to the first month whose lookback holds its last.
+HISTORY_FIRST = dt.date(2023, 1, 1)
+HISTORY_LAST = dt.date(2026, 2, 1)
 
 # Reporting cutoff for the restatement job (arrival time, UTC).
 RESTATEMENT_CUTOFF = dt.datetime(2025, 7, 1)

@@ -139,7 +139,8 @@ def client_report_parts(
     contracts = active_contracts(read_contracts(spark, tables_dir)).filter(F.col("contract_id") == contract_id)
     tenants = [r[0] for r in contracts.select("tenant_id").limit(1).collect()]
     lines = read_cost_lines(spark, tables_dir)
-    lines = lines.filter(F.col("tenant_id") == tenants[0]) if tenants else lines.limit(0)
+    # No such active contract: an empty report (a false filter, no row cap).
+    lines = lines.filter(F.col("tenant_id") == tenants[0]) if tenants else lines.filter(F.lit(False))
     lower, upper = lookback_window(as_of)
     monthly = monthly_consumption(contracts, lines)
     detail = forecast_detail(contracts, lines, as_of)
