@@ -187,12 +187,27 @@ def forecast_accuracy(backtest: DataFrame) -> DataFrame:
     ``mean_abs_error`` is the mean of ``|actual - forecast|`` over the
     report months; ``mean_rel_error`` divides each error by the actual spend
     (months with zero actual spend are left out of it); ``bias`` is the mean
-    signed error (positive: the forecast was too low).
+    signed error (positive: the forecast was too low). Errors are added in
+    month order, so the doubles do not depend on partitioning; the list per
+    contract holds one entry per report month.
     """
     err = F.col("actual") - F.col("forecast")
-    return backtest.groupBy("contract_id").agg(
-        F.count(F.lit(1)).cast("int").alias("months"),
-        F.avg(F.abs(err)).alias("mean_abs_error"),
-        F.avg(F.when(F.col("actual") != 0, F.abs(err) / F.abs(F.col("actual")))).alias("mean_rel_error"),
-        F.avg(err).alias("bias"),
+    rel = F.when(F.col("actual") != 0, F.abs(err) / F.abs(F.col("actual")))
+    per_contract = backtest.groupBy("contract_id").agg(
+        F.array_sort(
+            F.collect_list(F.struct("as_of", F.abs(err).alias("abs_err"), rel.alias("rel_err"), err.alias("err")))
+        ).alias("m")
+    )
+
+    def ordered_mean(field: str) -> Column:
+        values = F.filter(F.transform("m", lambda x: x[field]), lambda v: v.isNotNull())
+        total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+        return F.when(F.size(values) > 0, total / F.size(values))
+
+    return per_contract.select(
+        "contract_id",
+        F.size("m").cast("int").alias("months"),
+        ordered_mean("abs_err").alias("mean_abs_error"),
+        ordered_mean("rel_err").alias("mean_rel_error"),
+        ordered_mean("err").alias("bias"),
     )

@@ -37,6 +37,9 @@ JOBS = {
     "uncovered_usage": (report_jobs.uncovered_usage, "uncovered_usage"),
     "late_usage_restatement": (report_jobs.late_usage_restatement, "late_usage_restatement"),
     "contract_service_mix": (report_jobs.contract_service_mix, "contract_service_mix"),
+    "statistics_history": (report_jobs.statistics_history, "statistics_history"),
+    "forecast_backtest": (report_jobs.forecast_backtest, "forecast_backtest"),
+    "forecast_accuracy": (report_jobs.forecast_accuracy, "forecast_accuracy"),
     "usage_items": (source_jobs.usage_items, "usage_items"),
     "response_usage_dedup": (source_jobs.response_usage_dedup, "response_usage_dedup"),
     "response_reconciliation": (source_jobs.response_reconciliation, "response_reconciliation"),
