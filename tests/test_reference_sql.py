@@ -40,6 +40,11 @@ JOBS = {
     "statistics_history": (report_jobs.statistics_history, "statistics_history"),
     "forecast_backtest": (report_jobs.forecast_backtest, "forecast_backtest"),
     "forecast_accuracy": (report_jobs.forecast_accuracy, "forecast_accuracy"),
+    "contract_scan": (source_jobs.contract_scan, "contract_scan"),
+    "quarantine_report": (source_jobs.quarantine_report, "quarantine_report"),
+    "contract_versions": (source_jobs.contract_versions, "contract_versions"),
+    "contract_register_upsert": (merge_jobs.contract_register_upsert, "contract_register_upsert"),
+    "credit_report": (report_writer.credit_report, "credit_report"),
     "usage_items": (source_jobs.usage_items, "usage_items"),
     "response_usage_dedup": (source_jobs.response_usage_dedup, "response_usage_dedup"),
     "response_reconciliation": (source_jobs.response_reconciliation, "response_reconciliation"),
