@@ -139,8 +139,12 @@ def alternative_forecast(
     aggs = []
     for n in windows:
         inside = x > -n
-        y = F.when(inside, F.col("amount").cast("double"))
-        aggs += [F.sum(y).alias(f"sy{n}"), F.sum(y * x).alias(f"sxy{n}")]
+        # Exact decimal sums, turned into doubles once: independent of row order.
+        y = F.when(inside, F.col("amount"))
+        aggs += [
+            F.sum(y).cast("double").alias(f"sy{n}"),
+            F.sum(y * x.cast("decimal(10,0)")).cast("double").alias(f"sxy{n}"),
+        ]
     sums = daily.groupBy("tenant_id").agg(*aggs)
     c = contracts.select("contract_id", F.col("tenant_id").alias("c_tenant"), "end_date")
     joined = c.join(sums, c["c_tenant"] == sums["tenant_id"], "left")

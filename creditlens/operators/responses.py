@@ -18,30 +18,39 @@ def tenant_hourly(lines: DataFrame) -> DataFrame:
     )
 
 
+def _expand(buckets: DataFrame, unit: str) -> DataFrame:
+    step = F.expr(f"INTERVAL 1 {unit.upper()}")
+    return buckets.select(
+        "tenant_id",
+        "granularity",
+        "time_usage_started",
+        "computed_amount",
+        F.explode(F.sequence(F.col("time_usage_started"), F.col("time_usage_ended") - step, step)).alias("slot"),
+    )
+
+
 def response_reconciliation(buckets: DataFrame, lines: DataFrame) -> DataFrame:
     """Buckets whose saved amount differs from the total rebuilt from lines.
 
-    Buckets (hourly, daily or monthly, on whole hours as the usage service
-    returns them) are expanded to the hours they span and equi-joined to
-    tenant-hour totals on ``(tenant_id, hour)``. The join key includes the
-    hour, so a tenant with most of the lines is spread over many tasks
-    instead of one range join per tenant.
+    Buckets are expanded to the slots they span and equi-joined to line
+    totals on ``(tenant_id, slot)``: buckets bounded by UTC midnights (daily
+    and monthly ones) use tenant-day totals, 24 times fewer rows than hours,
+    and the others tenant-hour totals. The join key includes the slot, so a
+    tenant with most of the lines is spread over many tasks instead of one
+    range join per tenant. Day totals are summed from the hour totals, so the
+    lines are deduplicated once.
     """
     known = buckets.filter(F.col("computed_amount").isNotNull())
-    hours = known.select(
-        "tenant_id",
-        "granularity",
-        "time_usage_started",
-        "computed_amount",
-        F.explode(
-            F.sequence(
-                F.col("time_usage_started"),
-                F.col("time_usage_ended") - F.expr("INTERVAL 1 HOUR"),
-                F.expr("INTERVAL 1 HOUR"),
-            )
-        ).alias("hour"),
+    midnight = (F.col("time_usage_started") == F.date_trunc("day", "time_usage_started")) & (
+        F.col("time_usage_ended") == F.date_trunc("day", "time_usage_ended")
+    )
+    hourly = tenant_hourly(lines).withColumnRenamed("hour", "slot")
+    daily = hourly.groupBy("tenant_id", F.date_trunc("day", "slot").alias("slot")).agg(
+        F.sum("amount").alias("amount")
     )
-    totals = hours.join(tenant_hourly(lines), ["tenant_id", "hour"], "left")
+    by_day = _expand(known.filter(midnight), "day").join(daily, ["tenant_id", "slot"], "left")
+    by_hour = _expand(known.filter(~midnight), "hour").join(hourly, ["tenant_id", "slot"], "left")
+    totals = by_day.unionByName(by_hour)
     per_bucket = totals.groupBy("tenant_id", "granularity", "time_usage_started", "computed_amount").agg(
         F.sum("amount").cast(MONEY).alias("line_amount")
     )
