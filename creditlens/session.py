@@ -50,3 +50,30 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int, target_bytes: int = 128 * 1024 * 1024) -> int:
+    """Set the shuffle partition count for an input of ``input_bytes``.
+
+    The first shuffle of every job (the deduplication of cost lines) moves
+    about as many bytes as it reads, so it gets one partition per
+    ``target_bytes`` of input, at least two per core. Adaptive execution
+    then merges partitions that turn out small (its advisory size is set to
+    the same target) and splits skewed join partitions. Returns the count.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(2 * cores, -(-input_bytes // target_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
+    return partitions
+
+
+def input_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size of the files below ``paths`` (a file-system listing, no scan)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        total += p.getFileSystem(conf).getContentSummary(p).getLength()
+    return int(total)

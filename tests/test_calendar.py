@@ -133,3 +133,16 @@ def test_percent_labels(spark):
     expected = [None if v is None else f"{v:.2f}%" for v in values]
     assert got == expected
     assert got[:4] == ["0.12%", "2.67%", "-0.00%", "1234.50%"]
+
+
+def test_shuffle_sizing(spark, sf001):
+    from creditlens.session import input_bytes, size_shuffles
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        size = input_bytes(spark, f"{sf001}/cost_lines.parquet")
+        assert size > 0
+        assert size_shuffles(spark, size) == 2 * spark.sparkContext.defaultParallelism
+        assert size_shuffles(spark, 10 * 1024**4) == 10 * 1024**4 // (128 * 1024**2)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
