@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions import calendar as cal
@@ -113,6 +113,43 @@ def lookback_coverage(contracts: DataFrame, lines: DataFrame, as_of: dt.date) ->
     )
 
 
+def window_methods(h: Column, windows: tuple[int, ...]) -> list[Column]:
+    """``struct(method, forecast)`` of each window method over ``h`` days left.
+
+    Expects columns ``sy<n>`` and ``sxy<n>``: the sums of the daily totals
+    ``y`` and of ``x * y`` over the ``n`` days before the report date, with
+    ``x = 0`` on the day before it and ``x = -(n-1)`` on the first day.
+    """
+    methods = []
+    for n in windows:
+        sy = F.coalesce(F.col(f"sy{n}"), F.lit(0.0))
+        sxy = F.coalesce(F.col(f"sxy{n}"), F.lit(0.0))
+        # Calendar window x = -(n-1) .. 0.
+        sx = -n * (n - 1) / 2.0
+        sxx = (n - 1) * n * (2 * n - 1) / 6.0
+        slope = (n * sxy - sx * sy) / (n * sxx - sx * sx)
+        intercept = (sy - slope * sx) / n
+        trend = F.greatest(h * intercept + slope * h * (h + 1) / 2, F.lit(0.0))
+        methods += [
+            F.struct(F.lit(f"mean_{n}d").alias("method"), (sy / n * h).alias("forecast")),
+            F.struct(F.lit(f"trend_{n}d").alias("method"), trend.alias("forecast")),
+        ]
+    return methods
+
+
+def window_sums(daily: DataFrame, x: Column, windows: tuple[int, ...]) -> list[Column]:
+    """Aggregates ``sy<n>`` and ``sxy<n>`` over rows with ``x > -n``, exact then double."""
+    aggs = []
+    for n in windows:
+        # Exact decimal sums, turned into doubles once: independent of row order.
+        y = F.when(x > -n, F.col("amount"))
+        aggs += [
+            F.sum(y).cast("double").alias(f"sy{n}"),
+            F.sum(y * x.cast("decimal(10,0)")).cast("double").alias(f"sxy{n}"),
+        ]
+    return aggs
+
+
 def alternative_forecast(
     contracts: DataFrame, lines: DataFrame, as_of: dt.date, windows: tuple[int, ...] = (30, 90)
 ) -> DataFrame:
@@ -136,34 +173,12 @@ def alternative_forecast(
     daily = tenant_daily(lines, lower, as_of).filter(F.col("amount").isNotNull())
     # x = 0 is the day before as_of, x = -(n-1) the first day of the window.
     x = F.datediff("usage_date", F.lit(as_of)) + 1
-    aggs = []
-    for n in windows:
-        inside = x > -n
-        # Exact decimal sums, turned into doubles once: independent of row order.
-        y = F.when(inside, F.col("amount"))
-        aggs += [
-            F.sum(y).cast("double").alias(f"sy{n}"),
-            F.sum(y * x.cast("decimal(10,0)")).cast("double").alias(f"sxy{n}"),
-        ]
-    sums = daily.groupBy("tenant_id").agg(*aggs)
+    sums = daily.groupBy("tenant_id").agg(*window_sums(daily, x, windows))
     c = contracts.select("contract_id", F.col("tenant_id").alias("c_tenant"), "end_date")
     joined = c.join(sums, c["c_tenant"] == sums["tenant_id"], "left")
     # Remaining days: as_of .. end_date, x = 1 .. h.
     h = F.greatest(F.datediff("end_date", F.lit(as_of)) + 1, F.lit(0)).cast("double")
-    methods = []
-    for n in windows:
-        sy = F.coalesce(F.col(f"sy{n}"), F.lit(0.0))
-        sxy = F.coalesce(F.col(f"sxy{n}"), F.lit(0.0))
-        # Calendar window x = -(n-1) .. 0.
-        sx = -n * (n - 1) / 2.0
-        sxx = (n - 1) * n * (2 * n - 1) / 6.0
-        slope = (n * sxy - sx * sy) / (n * sxx - sx * sx)
-        intercept = (sy - slope * sx) / n
-        trend = F.greatest(h * intercept + slope * h * (h + 1) / 2, F.lit(0.0))
-        methods += [
-            F.struct(F.lit(f"mean_{n}d").alias("method"), (sy / n * h).alias("forecast")),
-            F.struct(F.lit(f"trend_{n}d").alias("method"), trend.alias("forecast")),
-        ]
+    methods = window_methods(h, windows)
     alt = joined.select(
         "contract_id", h.cast("int").alias("horizon_days"), F.explode(F.array(*methods)).alias("m")
     ).select("contract_id", "m.method", "horizon_days", "m.forecast")

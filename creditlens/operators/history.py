@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions import calendar as cal
 from creditlens.functions.labels import day_label, percent_label
-from creditlens.operators.forecast import ordered_total
+from creditlens.operators.forecast import ordered_total, window_methods, window_sums
 from creditlens.operators.usage import covered_days, tenant_daily
 
 
@@ -211,3 +211,49 @@ def forecast_accuracy(backtest: DataFrame) -> DataFrame:
         ordered_mean("rel_err").alias("mean_rel_error"),
         ordered_mean("err").alias("bias"),
     )
+
+
+def forecast_method_backtest(
+    contracts: DataFrame,
+    lines: DataFrame,
+    first: dt.date,
+    last: dt.date,
+    data_end: dt.date,
+    windows: tuple[int, ...] = (30, 90),
+) -> DataFrame:
+    """Every forecast method at every month start against the spend that followed.
+
+    Same contracts, report dates and ``actual`` as :func:`forecast_backtest`;
+    besides ``weekday_means`` it forecasts with the trailing-mean and trend
+    methods of ``alternative_forecast`` from the ``n`` days before each
+    report date. A tenant-day lies in the windows of at most four month
+    starts, so it is tagged with those and summed per ``(tenant, as_of)``.
+    """
+    longest = max(windows)
+    base = forecast_backtest(contracts, lines, first, last, data_end)
+    daily = tenant_daily(lines, first - dt.timedelta(days=longest), last).filter(
+        F.col("amount").isNotNull()
+    )
+    month = F.trunc("usage_date", "month")
+    starts = F.array(*[F.add_months(month, k) for k in range(1, longest // 28 + 2)])
+    tagged = daily.select(
+        "tenant_id", "usage_date", "amount", F.explode(starts).alias("as_of")
+    ).filter(
+        (F.datediff("as_of", "usage_date") <= longest) & F.col("as_of").between(F.lit(first), F.lit(last))
+    )
+    x = F.datediff("usage_date", "as_of") + 1
+    sums = tagged.groupBy("tenant_id", "as_of").agg(*window_sums(tagged, x, windows))
+    ended = contracts.filter(F.col("end_date") < F.lit(data_end)).select(
+        "contract_id", F.col("tenant_id").alias("c_tenant"), "end_date"
+    )
+    grid = base.select("contract_id", "as_of", "actual").join(ended, "contract_id")
+    joined = grid.join(
+        sums, (grid["c_tenant"] == sums["tenant_id"]) & (grid["as_of"] == sums["as_of"]), "left"
+    ).drop(sums["as_of"])
+    h = F.greatest(F.datediff("end_date", "as_of") + 1, F.lit(0)).cast("double")
+    alt = joined.select(
+        "contract_id", "as_of", "actual", F.explode(F.array(*window_methods(h, windows))).alias("m")
+    ).select("contract_id", "as_of", F.col("m.method").alias("method"), F.col("m.forecast").alias("forecast"), "actual")
+    weekday = base.select("contract_id", "as_of", F.lit("weekday_means").alias("method"), "forecast", "actual")
+    both = alt.unionByName(weekday)
+    return both.withColumn("error", F.col("actual") - F.col("forecast"))

@@ -281,3 +281,15 @@ def forecast_accuracy(
     clean_dir: str | None = None,
 ) -> DataFrame:
     return ops_history.forecast_accuracy(forecast_backtest(spark, tables_dir, first, last, clean_dir))
+
+
+def forecast_method_backtest(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = defaults.HISTORY_FIRST,
+    last: dt.date = defaults.HISTORY_LAST,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    lines = _lines(spark, tables_dir, clean_dir)
+    data_end = lines.agg(F.max(F.to_date("usage_ts"))).first()[0]
+    return ops_history.forecast_method_backtest(_active(spark, tables_dir), lines, first, last, data_end)

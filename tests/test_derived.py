@@ -105,3 +105,20 @@ def test_forecast_accuracy_summarises_backtest(spark):
     assert rows["B"].months == len(bt)
     assert abs(rows["B"].mean_abs_error - sum(abs(e) for e in errors) / len(errors)) < 1e-9
     assert abs(rows["B"].bias - sum(errors) / len(errors)) < 1e-9
+
+
+def test_method_backtest_equals_forecasts_recomputed_per_month(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    active = C.active_contracts(read_contracts(spark, path))
+    lines = read_cost_lines(spark, path)
+    first, last, data_end = D(2024, 2, 1), D(2024, 4, 1), D(2025, 12, 31)
+    rows = H.forecast_method_backtest(active, lines, first, last, data_end).collect()
+    assert {r.method for r in rows} == {"weekday_means", "mean_30d", "trend_30d", "mean_90d", "trend_90d"}
+    for as_of in (D(2024, 2, 1), D(2024, 4, 1)):
+        before = lines.filter(F.col("usage_ts") < F.lit(as_of).cast("timestamp"))
+        want = {(r.contract_id, r.method): r.forecast for r in FC.alternative_forecast(active, before, as_of).collect()}
+        got = {(r.contract_id, r.method): r.forecast for r in rows if r.as_of == as_of}
+        assert got and all(want[k] == v for k, v in got.items())
+        for r in rows:
+            if r.as_of == as_of:
+                assert r.error == r.actual - r.forecast
