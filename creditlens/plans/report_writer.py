@@ -105,7 +105,9 @@ def credit_report(
     """
     out_dir = out_dir or work_path(spark, "credit-report")
     scan = scan_contract_files(read_contract_files(spark, tables_dir))
-    scan.quarantine.write.parquet(f"{out_dir}/quarantine/run={storage.new_run_id()}")
+    quarantine_run = f"{out_dir}/quarantine/run={storage.new_run_id()}"
+    scan.quarantine.write.parquet(quarantine_run)
+    storage.commit(spark, quarantine_run)
     contracts = active_contracts(scan.contracts)
     report = write_report_tables(spark, contracts, read_cost_lines(spark, tables_dir), as_of, out_dir)
     return report.contract_statistics

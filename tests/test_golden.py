@@ -114,3 +114,24 @@ def test_usage_on_report_date_counts_in_consumption_and_forecast_starts_today(sp
     assert row.consumed == 5.0
     # Mondays from 2023-11-15 to 2024-02-29: 15; the October Monday mean is 7.
     assert row.forecast == 7.0 * 15
+
+
+def test_spend_on_report_date_counts_once_in_consumption(spark):
+    # Made-up contract F with usage on the report date itself: consumption
+    # includes it, and the forecast horizon also starts on that day.
+    contracts = spark.createDataFrame(
+        [("F", "Phi", "tF", Decimal("1000.00"), dt.date(2023, 1, 1), dt.date(2023, 11, 21), "false", P.STAMP)],
+        P.CONTRACT_SCHEMA,
+    )
+    lines = spark.createDataFrame(
+        [
+            (1, "tF", dt.datetime(2023, 11, 15, 8), Decimal("30"), None, dt.datetime(2023, 11, 15, 9)),
+            (2, "tF", dt.datetime(2023, 10, 18, 8), Decimal("12"), None, dt.datetime(2023, 10, 18, 9)),
+        ],
+        P.LINE_SCHEMA,
+    )
+    row = R.contract_statistics(contracts, lines, P.AS_OF).first()
+    assert row.consumed == 42.0
+    # Wednesdays 2023-11-15 (the report date) and none after through 11-21: 1 x 12.
+    assert row.forecast == 12.0
+    assert row.surplus == 1000.0 - 42.0 - 12.0
