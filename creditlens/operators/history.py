@@ -35,7 +35,7 @@ def _add_months(d: dt.date, n: int) -> dt.date:
 
 
 def forecast_at_month_starts(
-    contracts: DataFrame, lines: DataFrame, first: dt.date, last: dt.date
+    contracts: DataFrame, daily: DataFrame, first: dt.date, last: dt.date
 ) -> DataFrame:
     """Weekday forecast of each contract at every month start in range.
 
@@ -44,10 +44,11 @@ def forecast_at_month_starts(
     tagged with both and the weekday means are grouped per
     ``(tenant, as_of, weekday)``. Returns ``contract_id, as_of, forecast``
     for contracts with history (missing means 0).
+
+    ``daily`` is tenant-day totals with non-null amounts (:func:`usage_days`).
+    Dates are restricted only through the tags, so every replay branch reads
+    the same tenant-day frame and Spark computes its shuffles once.
     """
-    daily = tenant_daily(lines, _add_months(first, -3), _add_months(last, -1)).filter(
-        F.col("amount").isNotNull()
-    )
     month = F.trunc("usage_date", "month")
     tagged = daily.select(
         "tenant_id",
@@ -67,15 +68,20 @@ def forecast_at_month_starts(
     return ordered_total(detail, ["contract_id", "as_of"])
 
 
+def usage_days(lines: DataFrame, last: dt.date | None = None) -> DataFrame:
+    """Tenant-day totals with a non-null amount, before ``last`` if given."""
+    return tenant_daily(lines, end=last).filter(F.col("amount").isNotNull())
+
+
 def consumed_at_month_starts(
-    contracts: DataFrame, lines: DataFrame, first: dt.date, last: dt.date
+    contracts: DataFrame, daily: DataFrame, first: dt.date, last: dt.date
 ) -> DataFrame:
     """Exact consumed amount of each contract from usage before each month start.
 
     ``base`` is everything before ``first``; later report dates add a running
-    sum over the contract's months on a grid of the report months.
+    sum over the contract's months on a grid of the report months. ``daily``
+    holds the tenant-days before ``last`` (:func:`usage_days`).
     """
-    daily = tenant_daily(lines, end=last).filter(F.col("amount").isNotNull())
     monthly = (
         covered_days(contracts, daily)
         .groupBy("contract_id", F.trunc("usage_date", "month").alias("month"))
@@ -108,8 +114,9 @@ def statistics_history(contracts: DataFrame, lines: DataFrame, first: dt.date, l
     grid = contracts.select(
         "contract_id", "client", "credit", "start_date", "end_date", F.explode(_months(first, last)).alias("as_of")
     )
-    consumed = consumed_at_month_starts(contracts, lines, first, last)
-    forecast = forecast_at_month_starts(contracts, lines, first, last)
+    daily = usage_days(lines, last)
+    consumed = consumed_at_month_starts(contracts, daily, first, last)
+    forecast = forecast_at_month_starts(contracts, daily, first, last)
     joined = grid.join(consumed, ["contract_id", "as_of"], "left").join(
         forecast, ["contract_id", "as_of"], "left"
     )
@@ -147,13 +154,14 @@ def forecast_backtest(
     contract's months, the last month cut at ``end_date``.
     """
     ended = contracts.filter(F.col("end_date") < F.lit(data_end))
-    daily = tenant_daily(lines, first).filter(F.col("amount").isNotNull())
+    daily = usage_days(lines)
     c = ended.select("contract_id", F.col("tenant_id").alias("c_tenant"), "end_date")
+    # Months before the first report date find no grid row below, so no
+    # literal date filter is needed (it would split the shared scan).
     spent = (
         daily.join(
             c,
-            (daily["tenant_id"] == c["c_tenant"])
-            & daily["usage_date"].between(F.lit(first), c["end_date"]),
+            (daily["tenant_id"] == c["c_tenant"]) & (daily["usage_date"] <= c["end_date"]),
         )
         .groupBy("contract_id", F.trunc("usage_date", "month").alias("as_of"))
         .agg(F.sum("amount").alias("amount"))
@@ -169,7 +177,7 @@ def forecast_backtest(
         .withColumn("actual", F.sum(F.coalesce("amount", F.lit(0))).over(w).cast("double"))
         .filter(F.col("as_of") <= F.lit(last))
     )
-    forecast = forecast_at_month_starts(ended, lines, first, last)
+    forecast = forecast_at_month_starts(ended, daily, first, last)
     joined = actual.join(forecast, ["contract_id", "as_of"], "left")
     fc = F.coalesce(F.col("forecast"), F.lit(0.0))
     return joined.select(
@@ -231,9 +239,7 @@ def forecast_method_backtest(
     """
     longest = max(windows)
     base = forecast_backtest(contracts, lines, first, last, data_end)
-    daily = tenant_daily(lines, first - dt.timedelta(days=longest), last).filter(
-        F.col("amount").isNotNull()
-    )
+    daily = usage_days(lines)
     month = F.trunc("usage_date", "month")
     starts = F.array(*[F.add_months(month, k) for k in range(1, longest // 28 + 2)])
     tagged = daily.select(
