@@ -1,16 +1,18 @@
 -- client_report: reference result in DuckDB SQL over the input tables.
 WITH RECURSIVE periods AS (
+  -- A period starting on day s ends on the earlier of the last day of the end
+  -- month and the latest month end no later than s + 366 days.
   SELECT contract_id, 1 AS period_no, start_date AS period_start, end_date,
-         CASE WHEN last_day(least(start_date + 366, end_date)) - start_date > 366
-              THEN CAST(date_trunc('month', least(start_date + 366, end_date)) AS DATE) - 1
-              ELSE last_day(least(start_date + 366, end_date)) END AS period_end
+         least(last_day(end_date),
+               CASE WHEN last_day(start_date + 366) = start_date + 366 THEN start_date + 366
+                    ELSE CAST(date_trunc('month', start_date + 366) AS DATE) - 1 END) AS period_end
   FROM credit_contracts
   WHERE start_date < end_date
   UNION ALL
   SELECT contract_id, period_no + 1, period_end + 1, end_date,
-         CASE WHEN last_day(least(period_end + 1 + 366, end_date)) - (period_end + 1) > 366
-              THEN CAST(date_trunc('month', least(period_end + 1 + 366, end_date)) AS DATE) - 1
-              ELSE last_day(least(period_end + 1 + 366, end_date)) END
+         least(last_day(end_date),
+               CASE WHEN last_day(period_end + 367) = period_end + 367 THEN period_end + 367
+                    ELSE CAST(date_trunc('month', period_end + 367) AS DATE) - 1 END)
   FROM periods
   WHERE period_end + 1 < end_date
 ),

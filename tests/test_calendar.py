@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import random
 from decimal import Decimal
@@ -19,16 +20,14 @@ D = dt.date
 def periods_by_loop(start: dt.date, end: dt.date) -> list[tuple[dt.date, dt.date]]:
     """Request periods by walking the term one period at a time."""
 
-    def month_end(d):
-        nxt = (d.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-        return nxt - dt.timedelta(days=1)
+    def last_of_month(d: dt.date) -> dt.date:
+        return d.replace(day=calendar.monthrange(d.year, d.month)[1])
 
     out, s = [], start
     while s < end:
-        cap = month_end(end)
         limit = s + dt.timedelta(days=366)
-        latest = month_end(limit) if month_end(limit) == limit else limit.replace(day=1) - dt.timedelta(days=1)
-        e = min(cap, latest)
+        latest = limit if last_of_month(limit) == limit else limit.replace(day=1) - dt.timedelta(days=1)
+        e = min(last_of_month(end), latest)
         out.append((s, e))
         s = e + dt.timedelta(days=1)
     return out
