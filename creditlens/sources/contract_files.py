@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlens.session import configure
+
 CONFIG_PREFIX = "config_"
 
 # Keys every contract file must carry (contract file key names).
@@ -56,6 +58,7 @@ def read_contract_folder(spark: SparkSession, path: str) -> DataFrame:
     Only files named ``config_*`` are read (not recursive); each file is one
     row holding its whole text. ``landed_at`` is the file's modification time.
     """
+    configure(spark)
     raw = (
         spark.read.option("pathGlobFilter", f"{CONFIG_PREFIX}*")
         .option("recursiveFileLookup", False)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditlens.session import configure
+
 ITEM_TYPE = T.StructType(
     [
         T.StructField("computed_amount", T.DecimalType(38, 6)),
@@ -119,6 +121,7 @@ def read_response_files(spark, path: str) -> ItemsResult:
     JSON is quarantined with its file name and text, and the items of valid
     lines are flattened with ``inline``.
     """
+    configure(spark)
     lines = (
         spark.read.text(path)
         .select(F.col("value").alias("payload"), F.col("_metadata.file_name").alias("file_name"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditlens.session import configure
+
 CONTRACT_COLUMNS = [
     "contract_id",
     "client",
@@ -36,30 +38,37 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    # Days and months are UTC calendar dates: the session settings are applied
+    # before any expression is built on the table.
+    configure(spark)
+    return spark.read.parquet(table_path(tables_dir, name))
+
+
 def read_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The contract register ``credit_contracts``."""
-    return spark.read.parquet(table_path(tables_dir, "credit_contracts")).select(
+    return _read(spark, tables_dir, "credit_contracts").select(
         *CONTRACT_COLUMNS
     )
 
 
 def read_cost_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw usage lines ``cost_lines`` (copies of a line_id included)."""
-    return spark.read.parquet(table_path(tables_dir, "cost_lines")).select(
+    return _read(spark, tables_dir, "cost_lines").select(
         *COST_LINE_COLUMNS
     )
 
 
 def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved usage-summary responses ``usage_responses``."""
-    return spark.read.parquet(table_path(tables_dir, "usage_responses")).select(
+    return _read(spark, tables_dir, "usage_responses").select(
         *RESPONSE_COLUMNS
     )
 
 
 def read_contract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed contract files ``contract_files`` (name, whole text, arrival)."""
-    return spark.read.parquet(table_path(tables_dir, "contract_files")).select(
+    return _read(spark, tables_dir, "contract_files").select(
         *CONTRACT_FILE_COLUMNS
     )
 
@@ -73,6 +82,7 @@ def read_clean_cost_lines(spark: SparkSession, clean_dir: str) -> DataFrame:
     from creditlens.operators.usage import mark_distinct
     from creditlens.plans.storage import latest_run
 
+    configure(spark)
     run = latest_run(spark, clean_dir)
     if run is None:
         raise FileNotFoundError(f"no committed clean cost-line table below {clean_dir}")

@@ -6,11 +6,13 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
+import time
 import sys
 
 import pytest
 
 os.environ["TZ"] = "UTC"
+time.tzset()
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
