@@ -6,8 +6,8 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import time
 import sys
+import time
 
 import pytest
 
