@@ -15,7 +15,8 @@ may arrive more than once. Every job here:
 Sinks are exactly-once: the file sink through its own commit log, and the
 aggregate sinks by writing each micro-batch's *new values* (not increments)
 under its epoch id, so a replayed epoch rewrites the same values and the
-reader takes the newest value per key.
+reader takes the newest value per key. ``compact`` folds the epochs so far
+into a snapshot, so reads do not grow with the stream's age.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from creditlens.operators.usage import MONEY
 from creditlens.functions.calendar import covered_end
+from creditlens.operators.usage import MONEY
+from creditlens.plans import storage
 
 COST_LINE_SCHEMA = T.StructType(
     [
@@ -146,20 +148,72 @@ def start_daily_usage_stream(
     return _trigger(writer, available_now, interval).start()
 
 
-def _latest(spark: SparkSession, sink_dir: str, keys: list[str], values: list[str]) -> DataFrame:
-    updates = spark.read.parquet(sink_dir)
-    best = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("v"))
-    return best.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+def _snapshots(sink_dir: str) -> str:
+    return f"{sink_dir.rstrip('/')}_snapshots"
+
+
+def _epochs(spark: SparkSession, sink_dir: str) -> list[int]:
+    return [int(p.rsplit("epoch=", 1)[1]) for p in storage.subfolders(spark, sink_dir, "epoch=")]
+
+
+def _latest(spark: SparkSession, sink_dir: str, keys: list[str], values: list[str], upto: int | None = None) -> DataFrame:
+    """Newest value per key: the last compacted snapshot plus later epochs.
+
+    With ``upto``, only epochs up to it are read (used to build a snapshot).
+    Epoch folders at or below the snapshot's bound are pruned, so a read
+    costs the snapshot plus the epochs since, not the whole history.
+    """
+    snap_run = storage.latest_run(spark, _snapshots(sink_dir))
+    floor = -1
+    parts = []
+    if snap_run is not None:
+        floor = int(snap_run.rsplit("run=", 1)[1].split("-", 1)[0])
+        parts.append(spark.read.parquet(snap_run).select(*keys, *values, "epoch"))
+    newer = [e for e in _epochs(spark, sink_dir) if e > floor and (upto is None or e <= upto)]
+    if newer:
+        updates = spark.read.parquet(sink_dir).filter(F.col("epoch").between(floor + 1, max(newer)))
+        parts.append(updates.select(*keys, *values, F.col("epoch").cast("long")))
+    if not parts:
+        raise FileNotFoundError(f"no committed output below {sink_dir}")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, "epoch"), "epoch").alias("v"))
+    return best.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values], F.col("v.epoch").alias("epoch"))
+
+
+def compact(spark: SparkSession, sink_dir: str, keys: list[str], values: list[str]) -> int | None:
+    """Fold every committed epoch so far into a new snapshot; returns its bound.
+
+    Safe to run while the stream writes: only epochs up to the bound taken at
+    the start are folded, and readers switch to the snapshot once its commit
+    marker exists. Epoch folders are kept (nothing is deleted).
+    """
+    epochs = _epochs(spark, sink_dir)
+    if not epochs:
+        return None
+    upto = max(epochs)
+    run = f"{_snapshots(sink_dir)}/run={upto:012d}-{storage.new_run_id()}"
+    _latest(spark, sink_dir, keys, values, upto).write.parquet(run)
+    storage.commit(spark, run)
+    return upto
+
+
+DAILY_KEYS = ["tenant_id", "time_usage_started"]
+DAILY_VALUES = ["time_usage_ended", "computed_amount"]
+
+
+def compact_daily_usage(spark: SparkSession, sink_dir: str) -> int | None:
+    """Compact the sink of :func:`start_daily_usage_stream`."""
+    return compact(spark, sink_dir, DAILY_KEYS, DAILY_VALUES)
+
+
+def compact_contract_consumption(spark: SparkSession, sink_dir: str) -> int | None:
+    """Compact the sink of :func:`start_contract_consumption_stream`."""
+    return compact(spark, sink_dir, ["contract_id"], ["consumed"])
 
 
 def read_daily_usage(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Current tenant-day totals: the newest value of each tenant and day."""
-    return _latest(
-        spark,
-        sink_dir,
-        ["tenant_id", "time_usage_started"],
-        ["time_usage_ended", "computed_amount"],
-    )
+    return _latest(spark, sink_dir, DAILY_KEYS, DAILY_VALUES).drop("epoch")
 
 
 def start_contract_consumption_stream(
@@ -210,7 +264,7 @@ def read_contract_consumption(spark: SparkSession, sink_dir: str, contracts: Dat
 
     Contracts without usage so far have consumed 0.
     """
-    latest = _latest(spark, sink_dir, ["contract_id"], ["consumed"])
+    latest = _latest(spark, sink_dir, ["contract_id"], ["consumed"]).drop("epoch")
     joined = contracts.select("contract_id", "credit").join(latest, "contract_id", "left")
     credit = F.col("credit").cast("double")
     consumed = F.coalesce(F.col("consumed").cast("double"), F.lit(0.0))

@@ -101,6 +101,9 @@ def test_streams_survive_restart_and_drop_copies(spark, tmp_path):
 
     _land(spark, early, landing, "part-0")
     run_all()
+    # Fold what is there so far; later epochs must still win over the snapshot.
+    assert S.compact_daily_usage(spark, daily) is not None
+    assert S.compact_contract_consumption(spark, cons) is not None
     _land(spark, later, landing, "part-1")
     run_all()
     run_all()  # a restart with nothing new changes nothing
@@ -112,3 +115,7 @@ def test_streams_survive_restart_and_drop_copies(spark, tmp_path):
     got = oracle.rows_of_spark(S.read_contract_consumption(spark, cons, contracts))
     assert got == [("K", 10.0, 1.0, 9.0)]
     assert got == [tuple(r) for r in R.credit_balance(contracts, all_lines).collect()]
+    # A second compaction covers every epoch; reads give the same rows.
+    S.compact_daily_usage(spark, daily)
+    got = oracle.rows_of_spark(S.read_daily_usage(spark, daily))
+    assert not oracle.diff(got, oracle.rows_of_spark(U.usage_summary(all_lines, None, None, "DAILY")))
