@@ -5,8 +5,9 @@ into a *ledger* kept in a state folder:
 
 ``lines/batch=<b>/run=<r>/usage_month=<m>/``
     the batch's lines not seen in any other committed batch (one row per
-    ``line_id``), partitioned by usage month so the next batch's
-    anti-join only reads the months it touches (dynamic partition pruning);
+    ``line_id``), partitioned by usage month. A new batch lists the usage
+    months it touches (a handful: lines are at most 90 days late) and its
+    anti-join reads only those month partitions;
 ``delta/batch=<b>/run=<r>/``
     the batch's contribution to the kept table (tenant-day or
     contract-month sums), with a ``_COMMITTED`` marker written last.
@@ -92,6 +93,13 @@ def merge_batch(
     others = {b: r for b, r in committed.items() if b != batch}
     prior = _read_committed(spark, f"{state}/lines", others)
     if prior is not None:
+        # The months of this batch: a list bounded by the calendar, turned
+        # into a literal filter so only those ledger partitions are read.
+        months = [
+            r[0]
+            for r in batch_lines.select(F.trunc(F.to_date("usage_ts"), "month").alias("m")).distinct().collect()
+        ]
+        prior = prior.filter(F.col("usage_month").isin(months))
         slim = slim.join(prior.select("usage_month", "line_id"), ["usage_month", "line_id"], "left_anti")
     run = f"r{storage.new_run_id()}"
     lines_path = f"{state}/lines/batch={batch}/run={run}"
