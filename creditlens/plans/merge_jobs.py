@@ -12,7 +12,8 @@ into a *ledger* kept in a state folder:
     the batch's contribution to the kept table (tenant-day or
     contract-month sums), with a ``_COMMITTED`` marker written last.
 
-The kept table is the sum of the committed deltas. A batch already committed
+The kept table is the sum of the committed deltas (``compact_ledger`` folds
+them into a base snapshot so reads stay small). A batch already committed
 is skipped, so reprocessing it changes nothing; an attempt that died before
 its marker is ignored and redone. Late lines add to the day or month of their
 usage, and a copy of a line in a later batch is dropped by the anti-join.
@@ -113,8 +114,45 @@ def merge_batch(
     return True
 
 
+def _base(spark: SparkSession, state: str) -> tuple[str | None, set[str]]:
+    """The newest committed base snapshot and the batches folded into it."""
+    run = storage.latest_run(spark, f"{state}/base")
+    if run is None:
+        return None, set()
+    return run, {r[0] for r in spark.read.parquet(f"{run}/batches").collect()}
+
+
 def ledger_deltas(spark: SparkSession, state: str) -> DataFrame | None:
-    return _read_committed(spark, f"{state}/delta", _committed(spark, state))
+    """Rows to sum for the kept table: the base snapshot and newer deltas."""
+    base_run, folded = _base(spark, state)
+    pending = {b: r for b, r in _committed(spark, state).items() if b not in folded}
+    deltas = _read_committed(spark, f"{state}/delta", pending)
+    if deltas is not None:
+        deltas = deltas.drop("batch", "run")
+    if base_run is None:
+        return deltas
+    base = spark.read.parquet(f"{base_run}/rows")
+    return base if deltas is None else base.unionByName(deltas)
+
+
+def compact_ledger(spark: SparkSession, state: str, keys: list[str]) -> int:
+    """Fold the committed deltas into a new base snapshot; returns batches folded.
+
+    The snapshot holds one row per key (numeric columns summed) and the list
+    of batches it covers; readers switch to it once it is committed, so the
+    read cost stops growing with the number of batches. Nothing is deleted.
+    """
+    rows = ledger_deltas(spark, state)
+    if rows is None:
+        return 0
+    _, folded = _base(spark, state)
+    batches = sorted(folded | set(_committed(spark, state)))
+    sums = [F.sum(c).alias(c) for c in rows.columns if c not in keys]
+    run = f"{state}/base/run={storage.new_run_id()}"
+    rows.groupBy(*keys).agg(*sums).write.parquet(f"{run}/rows")
+    spark.createDataFrame([(b,) for b in batches], "batch string").write.parquet(f"{run}/batches")
+    storage.commit(spark, run)
+    return len(batches)
 
 
 def tenant_day_delta(new_lines: DataFrame) -> DataFrame:

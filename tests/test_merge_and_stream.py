@@ -50,6 +50,17 @@ def test_daily_merge_equals_one_pass_and_is_idempotent(spark, tmp_path):
     assert oracle.rows_of_spark(M.current_daily_totals(spark, state)) == first
     one_pass = oracle.rows_of_spark(U.usage_summary(lines, None, None, "DAILY"))
     assert not oracle.diff(first, one_pass)
+    # Folding the ledger changes nothing for readers, and a later batch still adds on top.
+    assert M.compact_ledger(spark, state, ["tenant_id", "usage_date"]) == 3
+    assert not oracle.diff(oracle.rows_of_spark(M.current_daily_totals(spark, state)), one_pass)
+    extra = spark.createDataFrame(
+        [(99, "t9", T(2024, 3, 1), Decimal("3"), None, T(2024, 3, 2))], P.LINE_SCHEMA
+    )
+    assert M.merge_batch(spark, state, "b99999", extra, M.tenant_day_delta)
+    assert not oracle.diff(
+        oracle.rows_of_spark(M.current_daily_totals(spark, state)),
+        oracle.rows_of_spark(U.usage_summary(lines.unionByName(extra), None, None, "DAILY")),
+    )
     by_key = {(r[0], r[1]): r[3] for r in first}
     assert by_key[("t1", T(2024, 1, 1))] == Decimal("1.0")
     assert by_key[("t3", T(2024, 2, 1))] is None
