@@ -31,7 +31,16 @@ from creditlens.operators.usage import monthly_consumption, trailing_daily_usage
 from creditlens.plans import defaults, storage
 from creditlens.session import work_path
 from creditlens.sources.contract_files import scan_contract_files
-from creditlens.sources.tables import read_contract_files, read_contracts, read_cost_lines
+from creditlens.sources.tables import (
+    read_clean_cost_lines,
+    read_contract_files,
+    read_contracts,
+    read_cost_lines,
+)
+
+def _lines(spark: SparkSession, tables_dir: str, clean_dir: str | None) -> DataFrame:
+    return read_clean_cost_lines(spark, clean_dir) if clean_dir else read_cost_lines(spark, tables_dir)
+
 
 REPORT_TABLES = ["monthly_consumption", "trailing_daily_usage", "forecast_detail", "contract_statistics"]
 
@@ -85,17 +94,25 @@ def read_report(spark: SparkSession, out_dir: str, as_of: dt.date) -> Report | N
 
 
 def write_report(
-    spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF, out_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = defaults.AS_OF,
+    out_dir: str | None = None,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """Write the report of all active register contracts; return the statistics."""
     out_dir = out_dir or work_path(spark, "credit-report")
     contracts = active_contracts(read_contracts(spark, tables_dir))
-    report = write_report_tables(spark, contracts, read_cost_lines(spark, tables_dir), as_of, out_dir)
+    report = write_report_tables(spark, contracts, _lines(spark, tables_dir, clean_dir), as_of, out_dir)
     return report.contract_statistics
 
 
 def credit_report(
-    spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF, out_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = defaults.AS_OF,
+    out_dir: str | None = None,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """End to end: parse landed contract files, then write the report.
 
@@ -109,7 +126,7 @@ def credit_report(
     scan.quarantine.write.parquet(quarantine_run)
     storage.commit(spark, quarantine_run)
     contracts = active_contracts(scan.contracts)
-    report = write_report_tables(spark, contracts, read_cost_lines(spark, tables_dir), as_of, out_dir)
+    report = write_report_tables(spark, contracts, _lines(spark, tables_dir, clean_dir), as_of, out_dir)
     return report.contract_statistics
 
 
@@ -130,7 +147,11 @@ def first_active_contract(spark: SparkSession, tables_dir: str) -> str | None:
 
 
 def client_report_parts(
-    spark: SparkSession, tables_dir: str, contract_id: str, as_of: dt.date = defaults.AS_OF
+    spark: SparkSession,
+    tables_dir: str,
+    contract_id: str,
+    as_of: dt.date = defaults.AS_OF,
+    clean_dir: str | None = None,
 ) -> ClientReport:
     """The report of one contract (exact id match), as four DataFrames.
 
@@ -140,7 +161,7 @@ def client_report_parts(
     """
     contracts = active_contracts(read_contracts(spark, tables_dir)).filter(F.col("contract_id") == contract_id)
     tenants = [r[0] for r in contracts.select("tenant_id").limit(1).collect()]
-    lines = read_cost_lines(spark, tables_dir)
+    lines = _lines(spark, tables_dir, clean_dir)
     # No such active contract: an empty report (a false filter, no row cap).
     lines = lines.filter(F.col("tenant_id") == tenants[0]) if tenants else lines.filter(F.lit(False))
     lower, upper = lookback_window(as_of)
@@ -156,8 +177,12 @@ def client_report_parts(
 
 
 def client_report(
-    spark: SparkSession, tables_dir: str, contract_id: str | None = None, as_of: dt.date = defaults.AS_OF
+    spark: SparkSession,
+    tables_dir: str,
+    contract_id: str | None = None,
+    as_of: dt.date = defaults.AS_OF,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """Statistics row of one contract; defaults to the lowest active id."""
     contract_id = contract_id if contract_id is not None else first_active_contract(spark, tables_dir)
-    return client_report_parts(spark, tables_dir, contract_id or "", as_of).statistics
+    return client_report_parts(spark, tables_dir, contract_id or "", as_of, clean_dir).statistics

@@ -9,6 +9,7 @@ from creditlens.operators.responses import response_reconciliation as reconcile
 from creditlens.operators.versions import contract_versions as versions
 from creditlens.sources import contract_files, responses
 from creditlens.sources.tables import (
+    read_clean_cost_lines,
     read_contract_files,
     read_contracts,
     read_cost_lines,
@@ -44,9 +45,10 @@ def response_usage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.current_buckets(read_responses(spark, tables_dir))
 
 
-def response_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def response_reconciliation(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
     buckets = responses.current_buckets(read_responses(spark, tables_dir))
-    return reconcile(buckets, read_cost_lines(spark, tables_dir))
+    lines = read_clean_cost_lines(spark, clean_dir) if clean_dir else read_cost_lines(spark, tables_dir)
+    return reconcile(buckets, lines)
 
 
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:

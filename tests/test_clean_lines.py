@@ -30,3 +30,16 @@ def test_clean_table_path(spark, sf001, tmp_path):
         fast = getattr(report_jobs, name)(spark, sf001, clean_dir=clean)
         assert not oracle.diff(oracle.rows_of_spark(fast), oracle.rows_of_spark(raw)), name
         assert _exchanges(fast) < _exchanges(raw), name
+
+
+def test_writers_and_reconciliation_accept_the_clean_table(spark, sf001, tmp_path):
+    from creditlens.plans import report_writer, source_jobs
+
+    clean = str(tmp_path / "clean")
+    merge_jobs.cost_line_ingest(spark, sf001, out_dir=clean)
+    raw = oracle.rows_of_spark(report_writer.write_report(spark, sf001, out_dir=str(tmp_path / "r1")))
+    fast = oracle.rows_of_spark(report_writer.write_report(spark, sf001, out_dir=str(tmp_path / "r2"), clean_dir=clean))
+    assert not oracle.diff(raw, fast)
+    a = oracle.rows_of_spark(source_jobs.response_reconciliation(spark, sf001))
+    b = oracle.rows_of_spark(source_jobs.response_reconciliation(spark, sf001, clean_dir=clean))
+    assert not oracle.diff(a, b)
