@@ -9,6 +9,8 @@ import os
 import re
 from decimal import Decimal
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from creditlens.sources import contract_files as CF
@@ -164,3 +166,40 @@ def test_quarantine_report_lists_both_sources(spark, data_root):
     sources = {r.source for r in rows}
     assert sources == {"contract_files", "usage_responses"}
     assert all(r.reason for r in rows)
+
+
+KEYS = ["tenancy", "cliente", "credito", "inicio_contrato", "fim_contrato", "ignore", "user", "region"]
+VALUES = {
+    "tenancy": st.sampled_from(["t1", "tenancy.c1..abc", ""]),
+    "cliente": st.sampled_from(["Ana", "Comércio & Filhos", " Nome com espaços ", ""]),
+    "credito": st.sampled_from(["58000.00", "0.00", "12", "1.234,56", "7.5", "-3.10", "1e3", "12.345"]),
+    "inicio_contrato": st.sampled_from(["2023-01-01T00:00:00Z", "2024-02-29T10:11:12Z", "31/12/2025", "2023-02-30T00:00:00Z"]),
+    "fim_contrato": st.sampled_from(["2024-01-31T00:00:00Z", "2025-12-01T23:59:59Z", "2024-13-01T00:00:00Z"]),
+    "ignore": st.sampled_from(["true", "True", "false", " true", "1"]),
+    "user": st.sampled_from(["user.c1..x"]),
+    "region": st.sampled_from(["sa-east-x1"]),
+}
+
+
+@st.composite
+def config_body(draw):
+    # Made-up config files with the kinds of mess landed files show.
+    keys = draw(st.lists(st.sampled_from(KEYS), min_size=3, max_size=10))
+    lines = [] if draw(st.booleans()) and draw(st.integers(0, 9)) == 0 else ["[DEFAULT]"]
+    for k in keys:
+        sep = draw(st.sampled_from(["=", " = ", ": ", "="]))
+        name = k.upper() if draw(st.integers(0, 7)) == 0 else k
+        if draw(st.integers(0, 5)) == 0:
+            lines.append(draw(st.sampled_from(["# comentario", "; outro", ""])))
+        lines.append(f"{name}{sep}{draw(VALUES[k])}")
+    end = draw(st.sampled_from(["\n", "\r\n"]))
+    return end.join(lines) + (end if draw(st.booleans()) else "")
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(config_body(), min_size=5, max_size=25))
+def test_scan_matches_configparser_on_generated_files(spark, bodies):
+    files = spark.createDataFrame(
+        [(f"config_{i:03d}", b, dt.datetime(2025, 1, 1)) for i, b in enumerate(bodies)], FILE_SCHEMA
+    )
+    _check(spark, files)
