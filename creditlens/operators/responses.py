@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.operators.usage import MONEY, distinct_lines, is_distinct
+from creditlens.operators.usage import MONEY, distinct_projection, is_distinct
 
 
 def tenant_hourly(lines: DataFrame) -> DataFrame:
     """Sum of non-null amounts of distinct lines per tenant and UTC hour."""
     slim = lines.select("line_id", "tenant_id", F.date_trunc("hour", "usage_ts").alias("hour"), "amount")
-    once = slim if is_distinct(lines) else distinct_lines(slim)
+    once = slim if is_distinct(lines) else distinct_projection(slim)
     return (
         once.groupBy("tenant_id", "hour")
         .agg(F.sum("amount").cast(MONEY).alias("amount"))

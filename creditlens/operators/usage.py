@@ -72,12 +72,35 @@ def in_range(lines: DataFrame, start=None, end=None) -> DataFrame:
 
 def _once(source: DataFrame, slim: DataFrame) -> DataFrame:
     """``slim`` (derived from ``source``) with each line once."""
-    return slim if is_distinct(source) else distinct_lines(slim)
+    return slim if is_distinct(source) else distinct_projection(slim)
+
+
+def distinct_projection(slim: DataFrame) -> DataFrame:
+    """Each line once, for a projection of ``line_id`` and values of the line.
+
+    Copies of a line carry the same values, so equal projected rows are the
+    same line. A ``distinct`` over every column plans as a hash aggregation
+    with an empty buffer (no sort on either side of the shuffle), where a
+    deduplication on ``line_id`` alone keeps the other columns in ``first``
+    buffers that string and wide decimal columns force into sort-based
+    aggregation. The shuffle hashes the whole row, so one tenant's lines
+    still spread over every partition.
+    """
+    return slim.distinct()
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each ``line_id`` once (copies carry the same values)."""
-    return lines.dropDuplicates(["line_id"])
+    """Each line once, whole rows, with the earliest ``ingested_at``.
+
+    A copy that arrives later carries another ``ingested_at`` and otherwise
+    the same values, so the line is grouped on every other column and keeps
+    the time it was first seen: a hash aggregation with a timestamp buffer,
+    deterministic whatever order the copies come in.
+    """
+    if "ingested_at" not in lines.columns:
+        return distinct_projection(lines)
+    keys = [c for c in lines.columns if c != "ingested_at"]
+    return lines.groupBy(*keys).agg(F.min("ingested_at").alias("ingested_at")).select(*lines.columns)
 
 
 def tenant_daily(lines: DataFrame, start=None, end=None) -> DataFrame:

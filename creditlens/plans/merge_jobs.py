@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.operators import contracts as ops_contracts
-from creditlens.operators.usage import MONEY, covered_days, distinct_lines
+from creditlens.operators.usage import MONEY, covered_days, distinct_lines, distinct_projection
 from creditlens.operators.versions import merge_register
 from creditlens.plans import defaults, storage
 from creditlens.session import work_path
@@ -87,8 +87,9 @@ def merge_batch(
     if batch in committed:
         return False
     slim = (
-        batch_lines.select("line_id", "tenant_id", F.to_date("usage_ts").alias("usage_date"), "amount")
-        .dropDuplicates(["line_id"])
+        distinct_projection(
+            batch_lines.select("line_id", "tenant_id", F.to_date("usage_ts").alias("usage_date"), "amount")
+        )
         .withColumn("usage_month", F.trunc("usage_date", "month"))
     )
     others = {b: r for b, r in committed.items() if b != batch}
