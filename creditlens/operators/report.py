@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions import calendar as cal
@@ -150,6 +150,99 @@ def overrun_contracts(contracts: DataFrame, lines: DataFrame, as_of: dt.date) ->
     )
 
 
+def _first_exhaustion_offset(balance: Column, in_week: Column, horizon: Column) -> Column:
+    """Smallest day offset ``t < horizon`` whose running forecast reaches ``balance``.
+
+    ``in_week`` holds the running forecast of the first seven days; its last
+    element is the weekly total ``S``. The running forecast through offset
+    ``7q + r`` is ``q * S + in_week[r]``, so for each ``r`` the first such
+    ``q`` is a ceiling division (none when ``S`` cannot close the gap); a
+    rounding error in the division is corrected by testing the neighbouring
+    week. The result is the least of the seven candidates inside the
+    horizon, or null.
+    """
+    week_total = F.element_at(in_week, 7)
+    weeks_left = F.floor(horizon / 7) + 1
+
+    def candidate(r: Column) -> Column:
+        reached = F.element_at(in_week, r + 1)
+        need = balance - reached
+        ratio = F.when(week_total > 0, need / week_total)
+        q0 = F.when(ratio <= weeks_left, F.ceil(ratio))
+        q = (
+            F.when(need <= 0, F.lit(0).cast("bigint"))
+            .when((q0 >= 1) & ((q0 - 1) * week_total + reached >= balance), q0 - 1)
+            .when(q0 * week_total + reached < balance, q0 + 1)
+            .otherwise(q0)
+        )
+        return F.when(q * 7 + r < horizon, q * 7 + r)
+
+    return F.array_min(F.transform(F.sequence(F.lit(0), F.lit(6)), candidate))
+
+
+def projected_exhaustion(contracts: DataFrame, parts: ReportParts, as_of: dt.date) -> DataFrame:
+    """The day the weekday forecast is expected to use up each contract's credit.
+
+    From ``as_of`` through ``end_date`` each day is forecast to spend the mean
+    of its weekday (nothing for a weekday without history), the same days
+    and means the statistics' forecast adds up. ``runs_out`` contracts reach
+    their balance on ``exhaustion_date``, ``days_early`` days before the end;
+    ``lasts`` contracts keep credit to the end; ``exhausted`` ones have none
+    left at ``as_of``. Works on seven means per contract, not on a calendar
+    of remaining days.
+    """
+    bal = balance_frame(contracts, parts.consumed)
+    means = parts.detail.groupBy("contract_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("weekday_no", "mean_amount"))).alias("means")
+    )
+    first_weekday = as_of.isoweekday() % 7 + 1
+    day_means = [
+        F.coalesce(F.element_at(F.col("means"), F.lit((first_weekday - 1 + i) % 7 + 1)), F.lit(0.0))
+        for i in range(7)
+    ]
+    in_week, running = [], None
+    for m in day_means:
+        running = m if running is None else running + m
+        in_week.append(running)
+    staged = (
+        contracts.select("contract_id", "client", "end_date")
+        .join(bal.select("contract_id", "balance"), "contract_id")
+        .join(means, "contract_id", "left")
+        .select(
+            "contract_id",
+            "client",
+            "end_date",
+            "balance",
+            F.array(*in_week).alias("in_week"),
+            F.greatest(F.datediff("end_date", F.lit(as_of)) + 1, F.lit(0)).alias("horizon"),
+        )
+    )
+    balance = F.col("balance")
+    with_offset = staged.withColumn(
+        "offset", _first_exhaustion_offset(balance, F.col("in_week"), F.col("horizon"))
+    )
+    runs_out = (balance > 0) & F.col("offset").isNotNull()
+    exhaustion = F.when(runs_out, F.date_add(F.lit(as_of), F.col("offset").cast("int")))
+    status = (
+        F.when(balance.isNull(), F.lit(None).cast("string"))
+        .when(balance <= 0, "exhausted")
+        .when(runs_out, "runs_out")
+        .otherwise("lasts")
+    )
+    rows = with_offset.select(
+        "contract_id", "client", "end_date", "balance", status.alias("status"), exhaustion.alias("exhaustion_date")
+    )
+    return rows.select(
+        "contract_id",
+        "client",
+        "end_date",
+        "balance",
+        "status",
+        "exhaustion_date",
+        F.datediff("end_date", "exhaustion_date").alias("days_early"),
+    )
+
+
 def portfolio_consumption(contracts: DataFrame, lines: DataFrame) -> DataFrame:
     """Every contract's monthly rows, tagged with its client name."""
     monthly = monthly_consumption(contracts, lines)

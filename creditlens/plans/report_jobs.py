@@ -216,6 +216,17 @@ def overrun_contracts(
     return ops_report.overrun_contracts(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir), as_of)
 
 
+def projected_exhaustion_date(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = defaults.AS_OF,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    contracts = _active(spark, tables_dir)
+    parts = ops_report.report_parts(contracts, _lines(spark, tables_dir, clean_dir), as_of)
+    return ops_report.projected_exhaustion(contracts, parts, as_of)
+
+
 def portfolio_consumption(
     spark: SparkSession,
     tables_dir: str,

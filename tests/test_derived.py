@@ -122,3 +122,65 @@ def test_method_backtest_equals_forecasts_recomputed_per_month(spark, data_root)
         for r in rows:
             if r.as_of == as_of:
                 assert r.error == r.actual - r.forecast
+
+
+def test_projected_exhaustion_matches_day_by_day_running_sum(spark):
+    # Made-up contracts and lines: steady, alternating, sign-changing and
+    # missing history, a tie on the last day, expiry and a null credit.
+    as_of = D(2023, 11, 15)  # Wednesday; lookback [2023-09-01, 2023-11-01)
+    stamp = dt.datetime(2023, 12, 1)
+    contracts = [
+        ("X1", "Steady", "t1", Decimal("1000.00"), D(2023, 9, 1), D(2024, 6, 30), "false", stamp),
+        ("X2", "Tie on the end", "t1", Decimal("1000.00"), D(2023, 9, 1), D(2023, 12, 23), "false", stamp),
+        ("X3", "One day short", "t1", Decimal("1000.00"), D(2023, 9, 1), D(2023, 12, 22), "false", stamp),
+        ("X4", "Spent", "t1", Decimal("100.00"), D(2023, 9, 1), D(2024, 6, 30), "false", stamp),
+        ("X5", "Zero week", "t2", Decimal("30.00"), D(2023, 11, 1), D(2024, 6, 30), "false", stamp),
+        ("X6", "Signs", "t3", Decimal("250.00"), D(2023, 11, 1), D(2024, 3, 31), "false", stamp),
+        ("X7", "No history", "t4", Decimal("10.00"), D(2023, 1, 1), D(2024, 6, 30), "false", stamp),
+        ("X8", "Expired", "t1", Decimal("5000.00"), D(2023, 1, 1), D(2023, 10, 31), "false", stamp),
+        ("X9", "No credit", "t1", None, D(2023, 9, 1), D(2024, 6, 30), "false", stamp),
+    ]
+    raw = []
+    day = D(2023, 9, 1)
+    while day < D(2023, 11, 1):
+        ts = dt.datetime(day.year, day.month, day.day, 12)
+        raw.append(("t1", ts, "10"))
+        weekday = day.isoweekday() % 7 + 1  # Sunday = 1
+        if weekday == 2:
+            raw.append(("t2", ts, "50"))
+        if weekday == 3:
+            raw.append(("t2", ts, "-50"))
+        raw.append(("t3", ts, {1: "-40", 2: "95", 4: "-5"}.get(weekday, "1.5")))
+        day += dt.timedelta(days=1)
+    lines = [
+        (i + 1, t, ts, Decimal(a), "compute", ts + dt.timedelta(hours=1)) for i, (t, ts, a) in enumerate(raw)
+    ]
+    cdf = spark.createDataFrame(contracts, P.CONTRACT_SCHEMA)
+    ldf = spark.createDataFrame(lines, P.LINE_SCHEMA)
+    got = {r.contract_id: r for r in R.projected_exhaustion(cdf, R.report_parts(cdf, ldf, as_of), as_of).collect()}
+
+    means = {}
+    for r in FC.forecast_detail(cdf, ldf, as_of).collect():
+        means.setdefault(r.contract_id, {})[r.weekday_no] = r.mean_amount
+    balance = {r.contract_id: r.balance for r in R.credit_balance(cdf, ldf).collect()}
+    for cid, _, _, _, _, end, _, _ in contracts:
+        b = balance[cid]
+        status, when = None, None
+        if b is not None:
+            status = "exhausted" if b <= 0 else "lasts"
+            total, d = 0.0, as_of
+            while b > 0 and d <= end:
+                total += means.get(cid, {}).get(d.isoweekday() % 7 + 1, 0.0)
+                if total >= b:
+                    status, when = "runs_out", d
+                    break
+                d += dt.timedelta(days=1)
+        assert (got[cid].status, got[cid].exhaustion_date) == (status, when), cid
+        assert got[cid].days_early == ((end - when).days if when else None)
+
+    # 61 days of 10 consumed leave 390; 10 a day from Nov 15 reach it on day 39.
+    assert got["X1"].exhaustion_date == D(2023, 12, 23) and got["X2"].days_early == 0
+    assert got["X3"].status == "lasts" and got["X4"].status == "exhausted"
+    # The weekly total is zero, but the first Monday alone covers the 30 left.
+    assert got["X5"].exhaustion_date == D(2023, 11, 20)
+    assert got["X7"].status == "lasts" and got["X8"].status == "lasts" and got["X9"].status is None

@@ -29,6 +29,7 @@ def test_every_report_job_stays_on_the_jvm(spark, sf001):
         "shared_tenant_contracts",
         "statistics_history",
         "alternative_forecast",
+        "projected_exhaustion_date",
     ):
         plan = _plan(getattr(report_jobs, name)(spark, sf001))
         assert "EvalPython" not in plan and "CartesianProduct" not in plan, name

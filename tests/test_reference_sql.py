@@ -27,6 +27,7 @@ JOBS = {
     "portfolio_consumption": (report_jobs.portfolio_consumption, "portfolio_consumption"),
     "portfolio_forecast": (report_jobs.portfolio_forecast, "portfolio_forecast"),
     "overrun_contracts": (report_jobs.overrun_contracts, "overrun_contracts"),
+    "projected_exhaustion_date": (report_jobs.projected_exhaustion_date, "projected_exhaustion_date"),
     "credit_exhaustion_date": (report_jobs.credit_exhaustion_date, "credit_exhaustion_date"),
     "usage_summary_hourly": (report_jobs.usage_summary_hourly, "usage_summary_hourly"),
     "usage_summary_daily": (report_jobs.usage_summary_daily, "usage_summary_daily"),
