@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -85,3 +86,12 @@ def slices(
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for lo, hi in zip(cuts, cuts[1:]):
             yield batch.slice(lo, hi - lo)
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A vocabulary file of ``folder``, by default the one that TOKENIZER_DIR names.
+
+    Read where the job is started; tasks get the content.
+    """
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()

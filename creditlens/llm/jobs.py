@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import exact_dedup, near_dedup, substring_dedup
+from creditlens.llm import exact_dedup, html_text, near_dedup, packing, substring_dedup, top_k
+from creditlens.llm.common import tokenizer_file
 from creditlens.sources.tables import table_path
 
 
@@ -27,3 +28,22 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document: its number of shingles and its component of near duplicates."""
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a training sequence and a digest of its ids."""
+    definition = tokenizer_file("word_bpe_49k.json").decode()
+    pieces = packing.pack_documents(_table(spark, tables_dir, "documents"), definition)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by exact inner product."""
+    return top_k.exact_top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages"))
