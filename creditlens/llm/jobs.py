@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import exact_dedup, html_text, near_dedup, packing, substring_dedup, top_k
+from creditlens.llm import exact_dedup, html_text, near_dedup, packing, quality, substring_dedup, top_k, toxicity
 from creditlens.llm.common import tokenizer_file
+from creditlens.llm.labels import in_fold
 from creditlens.sources.tables import table_path
 
 
@@ -47,3 +48,34 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(_table(spark, tables_dir, "pages"))
+
+
+# One part in five of the labelled documents is held out, to measure classifiers on.
+FOLDS, HELD_OUT_FOLD = 5, 0
+
+
+def learnable_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labels that classifiers may learn from."""
+    return _table(spark, tables_dir, "labels").where(~in_fold("doc_id", FOLDS, HELD_OUT_FOLD))
+
+
+def _predicted(scores: DataFrame, least_score: float, *more: str) -> DataFrame:
+    return scores.select(
+        "doc_id",
+        in_fold("doc_id", FOLDS, HELD_OUT_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= least_score).cast("int").alias("predicted"),
+        *more,
+    )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: the probability that it is of good quality."""
+    scores = quality.score_quality(_table(spark, tables_dir, "documents"), learnable_labels(spark, tables_dir))
+    return _predicted(scores, quality.LEAST_SCORE)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: the probability that it is toxic, and the examples that say so."""
+    scores = toxicity.score_toxicity(_table(spark, tables_dir, "documents"), learnable_labels(spark, tables_dir))
+    return _predicted(scores, toxicity.LEAST_SCORE, "evidence")

@@ -13,8 +13,13 @@ import pyarrow.compute as pc
 
 SPACES = b" \t\n\x0b\x0c\r"
 
-_IS_WORD = np.ones(256, bool)
-_IS_WORD[list(SPACES)] = False
+# Kinds of bytes; words are runs of one kind, and kind 0 stands between words.
+NOT_SPACE = np.ones(256, np.uint8)
+NOT_SPACE[list(SPACES)] = 0
+_ALPHANUMERIC = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
+LETTERS = _ALPHANUMERIC.astype(np.uint8)
+LETTERS_AND_SIGNS = np.where(_ALPHANUMERIC, 1, 2 * NOT_SPACE).astype(np.uint8)
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -59,27 +64,24 @@ class Spans:
 
 
 class Words:
-    """The words of a column of texts; null texts have none.
+    """The words of a column of texts, as ``kinds`` tells them apart; null texts have none.
 
     ``first[i]`` to ``first[i + 1]`` number the words of text ``i``;
     ``start`` and ``end`` are byte positions in ``data``.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, kinds: np.ndarray = NOT_SPACE):
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
         self.data = _LOWER[data] if lower else data
-        inside = _IS_WORD[self.data]
-        before = np.zeros(len(data), bool)
-        before[1:] = inside[:-1]
-        before[offsets[offsets < len(data)]] = False
-        after = np.zeros(len(data), bool)
-        after[:-1] = inside[1:]
-        after[offsets[offsets > 0] - 1] = False
-        self.start = np.flatnonzero(inside & ~before)
-        self.end = np.flatnonzero(inside & ~after) + 1
+        kind = kinds[self.data]
+        edge = np.ones(len(data) + 1, bool)
+        edge[1:-1] = kind[1:] != kind[:-1]
+        edge[offsets] = True
+        self.start = np.flatnonzero((kind > 0) & edge[:-1])
+        self.end = np.flatnonzero((kind > 0) & edge[1:]) + 1
         self.first = np.searchsorted(self.start, offsets)
 
     def __len__(self) -> int:
