@@ -158,20 +158,45 @@ def duplicate_spans(
     )
 
 
-def _kept_words(text: str | None, spans, window: int) -> tuple[str, int, int]:
+def _repeated(n_words: int, spans: list | None, window: int) -> np.ndarray:
+    """Which of the words of a text are covered by its spans."""
+    change = np.zeros(n_words + 1, np.int64)
+    for span in spans or ():
+        start = min(span["start"], n_words)
+        change[start] += 1
+        change[min(start + span["n_windows"] + window - 1, n_words)] -= 1
+    return np.cumsum(change[:-1]) > 0
+
+
+def _kept_words(text: str | None, spans: list | None, window: int) -> tuple[str, int, int]:
     """The words outside all spans joined by one space, their former and removed number."""
     words = (text or "").encode().split()
-    if spans is None or not len(spans):
+    if not spans:
         return b" ".join(words).decode(), len(words), 0
-    change = np.zeros(len(words) + 1, np.int64)
-    for span in spans:
-        start = min(span["start"], len(words))
-        change[start] += 1
-        change[min(start + span["n_windows"] + window - 1, len(words))] -= 1
-    kept = np.flatnonzero(np.cumsum(change[:-1]) == 0)
+    kept = np.flatnonzero(~_repeated(len(words), spans, window))
     return b" ".join([words[i] for i in kept]).decode(), len(words), len(words) - len(kept)
 
 
+def _cut(text: str | None, spans: list | None, window: int) -> str | None:
+    """The text without the words inside its spans; all other characters stay."""
+    if not spans:
+        return text
+    words = Words(pa.array([text]))
+    gone = np.concatenate([[False], _repeated(len(words), spans, window), [False]])
+    begins, ends = np.flatnonzero(gone[1:] & ~gone[:-1]), np.flatnonzero(gone[:-1] & ~gone[1:])
+    data, starts = text.encode(), np.append(words.start, len(text.encode()))
+    borders = [0, *np.stack([starts[begins], starts[ends]], 1).ravel().tolist(), len(data)]
+    return b"".join(data[lo:hi] for lo, hi in zip(borders[::2], borders[1::2])).decode()
+
+
+def _spans_by_document(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
+    return (
+        duplicate_spans(docs, id_col, text_col, window)
+        .groupBy(F.col("doc_id").alias("__span_id"))
+        .agg(F.collect_set(F.struct("start", "n_windows")).alias("__spans"))
+    )
+
+
 def remove_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW
 ) -> DataFrame:
@@ -186,19 +211,15 @@ def remove_repeated_passages(
     reference for others; rows that repeat an id count as one document. Other
     columns are not read.
     """
-    spans = (
-        duplicate_spans(docs, id_col, text_col, window)
-        .groupBy(F.col("doc_id").alias("span_id"))
-        .agg(F.collect_set(F.struct("start", "n_windows")).alias("spans"))
-    )
+    spans = _spans_by_document(docs, id_col, text_col, window)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    joined = texts.join(spans, texts["doc_id"] == spans["span_id"], "left").select("doc_id", "text", "spans")
+    joined = texts.join(spans, texts["doc_id"] == spans["__span_id"], "left").select("doc_id", "text", "__spans")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             kept = [
                 _kept_words(text, found, window)
-                for text, found in zip(part.column("text").to_pylist(), part.column("spans").to_pylist())
+                for text, found in zip(part.column("text").to_pylist(), part.column("__spans").to_pylist())
             ]
             text, n_words, n_removed = zip(*kept)
             yield pa.RecordBatch.from_arrays(
@@ -212,3 +233,26 @@ def remove_repeated_passages(
             )
 
     return joined.mapInArrow(rows, "doc_id long, kept_text string, n_words long, n_removed long")
+
+
+def cut_repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW
+) -> DataFrame:
+    """``docs`` with the passages of :func:`remove_repeated_passages` cut out of their texts.
+
+    Rows, other columns and white space between kept words stay as they are. A
+    text that only repeats others becomes empty.
+    """
+    spans = _spans_by_document(docs, id_col, text_col, window)
+    joined = docs.join(spans, docs[id_col].cast("long") == spans["__span_id"], "left").select(docs["*"], "__spans")
+    names = docs.columns
+    at = names.index(text_col)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text_col):
+            texts = [_cut(t, s, window) for t, s in zip(part.column(at).to_pylist(), part.column("__spans").to_pylist())]
+            columns = part.columns[:-1]
+            columns[at] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return joined.mapInArrow(rows, docs.schema)

@@ -34,7 +34,7 @@ SAMPLE_ROWS = 50_000
 MOST_TERMS = 4096
 # How many times as frequent a term is in toxic examples, and how sure that must be (log-likelihood ratio).
 LEAST_LIFT = 3
-LEAST_EVIDENCE = 15.0
+LEAST_EVIDENCE = 30.0
 NEIGHBOURS = 10
 BLOCK = 64
 # Similarity given to the vote of the average example without terms.
