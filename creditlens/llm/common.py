@@ -8,19 +8,30 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.session import work_path
 
 # Text handled at a time inside a Python task; numpy temporaries take about
 # fifty times as much.
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 512 * 1024
 
 # Bits in one row of Spark's bitmap functions.
 BITMAP_BITS = 32768
 
 
+# Rows that Spark hands to a Python task at a time; texts make them large.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+
+
+def bound_batches(spark: SparkSession) -> SparkSession:
+    """Keep the batches of texts that Python tasks get small."""
+    for key, value in BATCH_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def work_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared work folder and read it back.
 

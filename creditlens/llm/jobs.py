@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm import exact_dedup, html_text, near_dedup, packing, quality, substring_dedup, top_k, toxicity
-from creditlens.llm.common import tokenizer_file
+from creditlens.llm.common import bound_batches, tokenizer_file
 from creditlens.llm.labels import in_fold
 from creditlens.sources.tables import table_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return bound_batches(spark).read.parquet(table_path(tables_dir, name))
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
