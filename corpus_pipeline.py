@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import tokenizer_file, work_table
+from creditlens.llm.common import bound_batches, tokenizer_file, work_table
 from creditlens.llm.exact_dedup import drop_exact_duplicates
 from creditlens.llm.jobs import learnable_labels
 from creditlens.llm.near_dedup import drop_near_duplicates
@@ -24,26 +24,31 @@ VOCABULARY = "word_bpe_49k.json"
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    bound_batches(spark)
     return drop_low_quality(docs, learnable_labels(spark, sf_dir))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
+    bound_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document has as well."""
+    bound_batches(spark)
     return cut_repeated_passages(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of all documents, packed into training sequences."""
+    bound_batches(spark)
     return pack_documents(docs, tokenizer_file(VOCABULARY).decode())
 
 
