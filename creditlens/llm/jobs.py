@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import exact_dedup, html_text, near_dedup, packing, quality, substring_dedup, top_k, toxicity
+from creditlens.llm import exact_dedup, html_text, language, near_dedup, packing, quality, substring_dedup, top_k, toxicity
 from creditlens.llm.common import bound_batches, tokenizer_file
 from creditlens.llm.labels import in_fold
 from creditlens.sources.tables import table_path
@@ -79,3 +79,16 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document: the probability that it is toxic, and the examples that say so."""
     scores = toxicity.score_toxicity(_table(spark, tables_dir, "documents"), learnable_labels(spark, tables_dir))
     return _predicted(scores, toxicity.LEAST_SCORE, "evidence")
+
+
+# One document in four is held out from learning languages.
+LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, told from its text alone."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = in_fold("doc_id", LANGUAGE_FOLDS, LANGUAGE_HELD_OUT)
+    model = language.fit_languages(docs.where(~held_out), tokenizer_file(PIECE_VOCABULARY))
+    return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
