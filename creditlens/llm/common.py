@@ -21,8 +21,11 @@ SLICE_BYTES = 512 * 1024
 BITMAP_BITS = 32768
 
 
-# Rows that Spark hands to a Python task at a time; texts make them large.
-BATCH_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+# Rows and bytes that Spark hands to a Python task at a time; texts make them large.
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def bound_batches(spark: SparkSession) -> SparkSession:

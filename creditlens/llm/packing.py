@@ -32,7 +32,7 @@ END_OF_DOCUMENT = 1
 # Tokens of the documents that are packed together.
 GROUP_TOKENS = 8_000_000
 # Distinct words whose ids a task remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 200_000
 # The most frequent lengths; combinations of three hold two of them.
 FREQUENT_LENGTHS = 64
 
