@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import exact_dedup, html_text, language, near_dedup, packing, quality, substring_dedup, top_k, toxicity
+from creditlens.llm import encoding, exact_dedup, html_text, language, near_dedup, packing, quality, substring_dedup, top_k, toxicity
 from creditlens.llm.common import bound_batches, tokenizer_file
 from creditlens.llm.labels import in_fold
 from creditlens.sources.tables import table_path
@@ -92,3 +92,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = in_fold("doc_id", LANGUAGE_FOLDS, LANGUAGE_HELD_OUT)
     model = language.fit_languages(docs.where(~held_out), tokenizer_file(PIECE_VOCABULARY))
     return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document, with a checksum of the text that they decode to."""
+    model = tokenizer_file(PIECE_VOCABULARY)
+    encoded = encoding.encode_documents(_table(spark, tables_dir, "documents"), model)
+    decoded = encoding.decode_documents(encoded, model)
+    return decoded.select("doc_id", "part", "n_tokens", "ids", F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
