@@ -42,12 +42,15 @@ def is_distinct(lines: DataFrame) -> bool:
     return lines in _DISTINCT
 
 
-def _ts(value: dt.datetime | dt.date | str) -> Column:
-    return F.lit(value).cast("timestamp")
+def utc_timestamp(value: dt.datetime | dt.date | str) -> Column:
+    """A UTC timestamp literal, whatever the zone of the Python process; no zone means UTC."""
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value if isinstance(value, str) else value.isoformat()).cast("timestamp")
 
 
 def _date(value) -> Column:
-    return F.to_date(_ts(value))
+    return F.to_date(utc_timestamp(value))
 
 
 def in_range(lines: DataFrame, start=None, end=None) -> DataFrame:
@@ -60,11 +63,11 @@ def in_range(lines: DataFrame, start=None, end=None) -> DataFrame:
     cond = F.lit(True)
     dated = "usage_date" in lines.columns
     if start is not None:
-        cond = cond & (F.col("usage_ts") >= _ts(start))
+        cond = cond & (F.col("usage_ts") >= utc_timestamp(start))
         if dated:
             cond = cond & (F.col("usage_date") >= _date(start))
     if end is not None:
-        cond = cond & (F.col("usage_ts") < _ts(end))
+        cond = cond & (F.col("usage_ts") < utc_timestamp(end))
         if dated:
             cond = cond & (F.col("usage_date") <= _date(end))
     return lines.filter(cond)
@@ -309,7 +312,7 @@ def late_usage_restatement(contracts: DataFrame, lines: DataFrame, cutoff) -> Da
         "tenant_id",
         F.to_date("usage_ts").alias("usage_date"),
         "amount",
-        (F.col("ingested_at") <= _ts(cutoff)).alias("on_time"),
+        (F.col("ingested_at") <= utc_timestamp(cutoff)).alias("on_time"),
     )
     if is_distinct(lines):
         per_line = slim.filter(F.col("amount").isNotNull())

@@ -4,20 +4,20 @@ Cost lines arrive in batches (cut by arrival time). Each batch is merged
 into a *ledger* kept in a state folder:
 
 ``lines/batch=<b>/run=<r>/usage_month=<m>/``
-    the batch's lines not seen in any other committed batch (one row per
+    the batch's lines not seen in any committed run (one row per
     ``line_id``), partitioned by usage month. A new batch lists the usage
-    months it touches (a handful: lines are at most 90 days late) and its
-    anti-join reads only those month partitions;
+    months it touches and its anti-join reads only those month partitions;
 ``delta/batch=<b>/run=<r>/``
-    the batch's contribution to the kept table (tenant-day or
-    contract-month sums), with a ``_COMMITTED`` marker written last.
-
-The kept table is the sum of the committed deltas (``compact_ledger`` folds
-them into a base snapshot so reads stay small). A batch already committed
-is skipped, so reprocessing it changes nothing; an attempt that died before
-its marker is ignored and redone. Late lines add to the day or month of their
-usage, and a copy of a line in a later batch is dropped by the anti-join.
-Nothing is ever deleted: runs are new folders.
+    the run's contribution to the kept table (tenant-day or contract-month
+    sums), with a ``_COMMITTED`` marker written last.
+
+The kept table is the sum of all committed deltas (``compact_ledger`` folds
+them into a base snapshot so reads stay small). What a batch is called does
+not matter: lines already in the ledger are dropped, wherever they came from,
+so merging a batch again adds only what is new in it. An attempt that died
+before its marker is ignored and redone. Late lines add to the day or month
+of their usage, however late they are. Nothing is ever deleted: runs are new
+folders.
 """
 
 from __future__ import annotations
@@ -29,15 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.operators import contracts as ops_contracts
-from creditlens.operators.usage import MONEY, covered_days, distinct_lines, distinct_projection
+from creditlens.operators.usage import MONEY, covered_days, distinct_lines, distinct_projection, utc_timestamp
 from creditlens.operators.versions import merge_register
 from creditlens.plans import defaults, storage
 from creditlens.session import work_path
 from creditlens.sources.contract_files import scan_contract_files
 from creditlens.sources.tables import read_contract_files, read_contracts, read_cost_lines
 
-LEDGER_LINE_COLUMNS = ["line_id", "tenant_id", "usage_date", "amount", "usage_month"]
-
 
 def arrival_batches(lines: DataFrame, cuts: Sequence[dt.datetime]) -> list[tuple[str, DataFrame]]:
     """Split lines at arrival-time cut points: ``[-inf, c1), [c1, c2), ... [cn, inf)``."""
@@ -47,32 +45,24 @@ def arrival_batches(lines: DataFrame, cuts: Sequence[dt.datetime]) -> list[tuple
         lo, hi = bounds[i], bounds[i + 1]
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (F.col("ingested_at") >= F.lit(lo).cast("timestamp"))
+            cond = cond & (F.col("ingested_at") >= utc_timestamp(lo))
         if hi is not None:
-            cond = cond & (F.col("ingested_at") < F.lit(hi).cast("timestamp"))
+            cond = cond & (F.col("ingested_at") < utc_timestamp(hi))
         out.append((f"b{i:05d}", lines.filter(cond)))
     return out
 
 
-def _committed(spark: SparkSession, state: str) -> dict[str, str]:
-    """Committed run per batch: ``{batch: run}`` (the newest when several)."""
-    found = {}
-    for batch_dir in storage.subfolders(spark, f"{state}/delta", "batch="):
-        runs = storage.committed_runs(spark, batch_dir)
-        if runs:
-            batch = batch_dir.rsplit("batch=", 1)[1]
-            found[batch] = runs[-1].rsplit("run=", 1)[1]
-    return found
+def _committed(spark: SparkSession, state: str) -> set[str]:
+    """Ids of all committed runs."""
+    return {
+        run.rsplit("run=", 1)[1]
+        for batch_dir in storage.subfolders(spark, f"{state}/delta", "batch=")
+        for run in storage.committed_runs(spark, batch_dir)
+    }
 
 
-def _read_committed(spark: SparkSession, root: str, committed: dict[str, str]) -> DataFrame | None:
-    if not committed:
-        return None
-    df = spark.read.parquet(root)
-    cond = F.lit(False)
-    for b, r in committed.items():
-        cond = cond | ((F.col("batch") == b) & (F.col("run") == r))
-    return df.filter(cond)
+def _read_runs(spark: SparkSession, root: str, runs: set[str]) -> DataFrame | None:
+    return spark.read.parquet(root).filter(F.col("run").isin(sorted(runs))) if runs else None
 
 
 def merge_batch(
@@ -81,79 +71,78 @@ def merge_batch(
     batch: str,
     batch_lines: DataFrame,
     derive: Callable[[DataFrame], DataFrame],
+    whole_rows: bool = False,
 ) -> bool:
-    """Merge one batch of raw lines into the ledger; False if already merged."""
-    committed = _committed(spark, state)
-    if batch in committed:
-        return False
-    slim = (
-        distinct_projection(
-            batch_lines.select("line_id", "tenant_id", F.to_date("usage_ts").alias("usage_date"), "amount")
-        )
-        .withColumn("usage_month", F.trunc("usage_date", "month"))
-    )
-    others = {b: r for b, r in committed.items() if b != batch}
-    prior = _read_committed(spark, f"{state}/lines", others)
+    """Merge raw lines into the ledger; False if it held all of them already.
+
+    With ``whole_rows`` the ledger keeps every column of the lines.
+    """
+    day = F.to_date("usage_ts").alias("usage_date")
+    if whole_rows:
+        new = distinct_lines(batch_lines).select("*", day)
+    else:
+        new = distinct_projection(batch_lines.select("line_id", "tenant_id", day, "amount"))
+    new = new.withColumn("usage_month", F.trunc("usage_date", "month"))
+    prior = _read_runs(spark, f"{state}/lines", _committed(spark, state))
     if prior is not None:
         # The months of this batch: a list bounded by the calendar, turned
         # into a literal filter so only those ledger partitions are read.
-        months = [
-            r[0]
-            for r in batch_lines.select(F.trunc(F.to_date("usage_ts"), "month").alias("m")).distinct().collect()
-        ]
+        months = [r[0] for r in batch_lines.select(F.trunc(day, "month").alias("m")).distinct().collect()]
         prior = prior.filter(F.col("usage_month").isin(months))
-        slim = slim.join(prior.select("usage_month", "line_id"), ["usage_month", "line_id"], "left_anti")
+        new = new.join(prior.select("usage_month", "line_id"), ["usage_month", "line_id"], "left_anti")
     run = f"r{storage.new_run_id()}"
     lines_path = f"{state}/lines/batch={batch}/run={run}"
-    slim.select(*LEDGER_LINE_COLUMNS).hint("rebalance", "usage_month").write.partitionBy(
-        "usage_month"
-    ).parquet(lines_path)
-    new_lines = spark.read.parquet(lines_path).select(*LEDGER_LINE_COLUMNS)
+    new.hint("rebalance", "usage_month").write.partitionBy("usage_month").parquet(lines_path)
+    new_lines = spark.read.schema(new.schema).parquet(lines_path)
+    if new_lines.isEmpty():
+        return False
     delta_path = f"{state}/delta/batch={batch}/run={run}"
     derive(new_lines).write.parquet(delta_path)
     storage.commit(spark, delta_path)
     return True
 
 
-def _base(spark: SparkSession, state: str) -> tuple[str | None, set[str]]:
-    """The newest committed base snapshot and the batches folded into it."""
-    run = storage.latest_run(spark, f"{state}/base")
-    if run is None:
-        return None, set()
-    return run, {r[0] for r in spark.read.parquet(f"{run}/batches").collect()}
+def ledger_lines(spark: SparkSession, state: str) -> DataFrame | None:
+    """All lines of the committed runs, each once; None before the first one."""
+    return _read_runs(spark, f"{state}/lines", _committed(spark, state))
 
 
-def ledger_deltas(spark: SparkSession, state: str) -> DataFrame | None:
-    """Rows to sum for the kept table: the base snapshot and newer deltas."""
-    base_run, folded = _base(spark, state)
-    pending = {b: r for b, r in _committed(spark, state).items() if b not in folded}
-    deltas = _read_committed(spark, f"{state}/delta", pending)
-    if deltas is not None:
-        deltas = deltas.drop("batch", "run")
+def _pending(spark: SparkSession, state: str) -> tuple[DataFrame | None, set[str]]:
+    """Rows to sum for the kept table, and the runs they cover."""
+    runs = _committed(spark, state)
+    base_run = storage.latest_run(spark, f"{state}/base")
     if base_run is None:
-        return deltas
+        deltas = _read_runs(spark, f"{state}/delta", runs)
+        return (deltas if deltas is None else deltas.drop("batch", "run")), runs
+    folded = {r[0] for r in spark.read.parquet(f"{base_run}/runs").collect()}
     base = spark.read.parquet(f"{base_run}/rows")
-    return base if deltas is None else base.unionByName(deltas)
+    deltas = _read_runs(spark, f"{state}/delta", runs - folded)
+    return (base if deltas is None else base.unionByName(deltas.drop("batch", "run"))), runs | folded
+
+
+def ledger_deltas(spark: SparkSession, state: str) -> DataFrame | None:
+    """Rows to sum for the kept table: the base snapshot and newer deltas."""
+    return _pending(spark, state)[0]
 
 
 def compact_ledger(spark: SparkSession, state: str, keys: list[str]) -> int:
-    """Fold the committed deltas into a new base snapshot; returns batches folded.
+    """Fold the committed deltas into a new base snapshot; returns the runs it covers.
 
     The snapshot holds one row per key (numeric columns summed) and the list
-    of batches it covers; readers switch to it once it is committed, so the
-    read cost stops growing with the number of batches. Nothing is deleted.
+    of runs it covers; readers switch to it once it is committed, so the read
+    cost stops growing with the number of merges. Safe while a merge runs:
+    the runs are listed once, and one without its marker is left for later.
+    Nothing is deleted.
     """
-    rows = ledger_deltas(spark, state)
+    rows, runs = _pending(spark, state)
     if rows is None:
         return 0
-    _, folded = _base(spark, state)
-    batches = sorted(folded | set(_committed(spark, state)))
     sums = [F.sum(c).alias(c) for c in rows.columns if c not in keys]
     run = f"{state}/base/run={storage.new_run_id()}"
     rows.groupBy(*keys).agg(*sums).write.parquet(f"{run}/rows")
-    spark.createDataFrame([(b,) for b in batches], "batch string").write.parquet(f"{run}/batches")
+    spark.createDataFrame([(r,) for r in sorted(runs)], "run string").write.parquet(f"{run}/runs")
     storage.commit(spark, run)
-    return len(batches)
+    return len(runs)
 
 
 def tenant_day_delta(new_lines: DataFrame) -> DataFrame:

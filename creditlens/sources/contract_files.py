@@ -71,8 +71,13 @@ def read_contract_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _strip(text: Column) -> Column:
+    """The text without blanks and tabs around it."""
+    return F.btrim(text, F.lit(" \t"))
+
+
 def _is_header(line: Column) -> Column:
-    return F.trim(line).rlike(r"^\[.*\]$")
+    return _strip(line).rlike(r"^\[.*\]$")
 
 
 def _value_of(entries: Column, key: str) -> Column:
@@ -90,14 +95,14 @@ def parse_contract_files(files: DataFrame) -> DataFrame:
     lines = F.split(F.coalesce(F.col("body"), F.lit("")), r"\r\n|\n|\r")
     meaningful = F.filter(
         lines,
-        lambda l: (F.trim(l) != "") & ~F.trim(l).startswith("#") & ~F.trim(l).startswith(";"),
+        lambda l: (_strip(l) != "") & ~_strip(l).startswith("#") & ~_strip(l).startswith(";"),
     )
     body_lines = F.filter(meaningful, lambda l: ~_is_header(l))
     entries = F.transform(
         body_lines,
         lambda l: F.struct(
-            F.lower(F.trim(F.regexp_extract(l, r"^([^=:]*)[=:]", 1))).alias("key"),
-            F.trim(F.regexp_extract(l, r"^[^=:]*[=:](.*)$", 1)).alias("value"),
+            F.lower(_strip(F.regexp_extract(l, r"^([^=:]*)[=:]", 1))).alias("key"),
+            _strip(F.regexp_extract(l, r"^[^=:]*[=:](.*)$", 1)).alias("value"),
             l.rlike(r"[=:]").alias("has_sep"),
         ),
     )
@@ -119,7 +124,7 @@ def parse_contract_files(files: DataFrame) -> DataFrame:
 
     checks = [
         F.when(
-            F.coalesce(F.trim(F.try_element_at(F.col("_lines"), F.lit(1))), F.lit("")) != "[DEFAULT]",
+            F.coalesce(_strip(F.try_element_at(F.col("_lines"), F.lit(1))), F.lit("")) != "[DEFAULT]",
             F.lit("missing [DEFAULT] header"),
         ),
         F.when(

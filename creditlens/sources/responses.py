@@ -5,7 +5,7 @@ range_start, range_end, fetched_at`` and the JSON ``payload``
 ``{"tenant_id": ..., "items": [...]}``; each item is one bucket
 ``{computed_amount, time_usage_started, time_usage_ended}``.
 
-JSON is validated and parsed on the JVM (``try_parse_json``, ``from_json``)
+JSON is validated and parsed on the JVM (``json_object_keys``, ``from_json``)
 one row at a time, so a malformed payload never fails the job: it is routed
 to the quarantine frame.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +52,16 @@ class ItemsResult:
     quarantine: DataFrame
 
 
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value; repeated keys are allowed.
+
+    The text is put between two keys of an object: only if nothing is missing
+    or left over does the object have exactly these keys.
+    """
+    framed = F.json_object_keys(F.concat(F.lit('{"p":'), text, F.lit(',"end":1}')))
+    return framed.eqNullSafe(F.array(F.lit("p"), F.lit("end")))
+
+
 def flatten_responses(responses: DataFrame) -> ItemsResult:
     """One row per bucket item of every valid response.
 
@@ -60,7 +70,7 @@ def flatten_responses(responses: DataFrame) -> ItemsResult:
     valid JSON is quarantined with its ``response_id``; an empty or missing
     items list gives no rows.
     """
-    valid = F.try_parse_json("payload").isNotNull()
+    valid = is_json(F.col("payload"))
     checked = responses.withColumn("_valid", valid)
     parsed = checked.filter("_valid").select(
         "response_id",
@@ -126,7 +136,7 @@ def read_response_files(spark, path: str) -> ItemsResult:
         spark.read.text(path)
         .select(F.col("value").alias("payload"), F.col("_metadata.file_name").alias("file_name"))
         .filter(F.trim("payload") != "")
-        .withColumn("_valid", F.try_parse_json("payload").isNotNull())
+        .withColumn("_valid", is_json(F.col("payload")))
     )
     parsed = lines.filter("_valid").select("file_name", F.from_json("payload", PAYLOAD_TYPE).alias("doc"))
     items = parsed.select(

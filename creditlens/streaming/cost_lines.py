@@ -1,34 +1,28 @@
 """Structured Streaming over cost lines landing as parquet files.
 
-Lines arrive in arrival order, may come up to 90 days after their usage and
-may arrive more than once. Every job here:
-
-- reads the landing folder with the file source, oldest file first;
-- drops copies with a streaming ``dropDuplicates`` on ``(line_id,
-  usage_ts)`` under a watermark on ``usage_ts``. A copy of a line has the
-  same usage time, so a copy can only arrive while its line is still within
-  the lateness bound, and the dedup state holds only the last
-  ``LATENESS`` of line ids instead of all of them;
-- keeps state and progress in a checkpoint folder (RocksDB state store), so
-  a stopped query restarts where it stopped without losing or doubling rows.
-
-Sinks are exactly-once: the file sink through its own commit log, and the
-aggregate sinks by writing each micro-batch's *new values* (not increments)
-under its epoch id, so a replayed epoch rewrites the same values and the
-reader takes the newest value per key. ``compact`` folds the epochs so far
-into a snapshot, so reads do not grow with the stream's age.
+Lines arrive in any order, any time after their usage, and may arrive more
+than once. Every micro-batch is merged into a ledger (see
+:mod:`creditlens.plans.merge_jobs`): lines that the ledger holds are dropped,
+the others are reduced to sums per day or month and added. So a line counts
+once however late it comes, no state grows with the lateness allowed, and a
+line with a wrong date far in the future affects nothing but its own day.
+
+A query that stops restarts from its checkpoint folder. A micro-batch that
+is repeated after a crash finds its lines in the ledger and adds nothing; one
+that died before its commit marker is ignored and redone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from creditlens.functions.calendar import covered_end
 from creditlens.operators.usage import MONEY
-from creditlens.plans import storage
+from creditlens.plans import merge_jobs
 
 COST_LINE_SCHEMA = T.StructType(
     [
@@ -41,36 +35,33 @@ COST_LINE_SCHEMA = T.StructType(
     ]
 )
 
-# Lines arrive at most 90 days after usage; two more days cover lines whose
-# arrival time is slightly before their usage time.
-LATENESS = "92 days"
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _use_rocksdb(spark: SparkSession) -> None:
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
-        spark.conf.set(key, ROCKSDB)
 
-
-def cost_line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of landed cost lines, oldest file first."""
-    reader = spark.readStream.schema(COST_LINE_SCHEMA).option("latestFirst", False)
+def _start(
+    spark: SparkSession,
+    landing_dir: str,
+    state_dir: str,
+    checkpoint_dir: str,
+    derive: Callable[[DataFrame], DataFrame],
+    whole_rows: bool,
+    available_now: bool,
+    interval: str | None,
+    files_per_trigger: int | None,
+) -> StreamingQuery:
+    """Merge every micro-batch of landed files into the ledger at ``state_dir``."""
+    reader = spark.readStream.schema(COST_LINE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing_dir)
 
+    def merge(batch: DataFrame, epoch: int) -> None:
+        merge_jobs.merge_batch(batch.sparkSession, state_dir, f"e{epoch:09d}", batch, derive, whole_rows)
 
-def distinct_stream(lines: DataFrame) -> DataFrame:
-    """Each line once, with state bounded by the lateness watermark."""
-    return lines.withWatermark("usage_ts", LATENESS).dropDuplicates(["line_id", "usage_ts"])
+    writer = reader.parquet(landing_dir).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
+    when = {"availableNow": True} if available_now else {"processingTime": interval or "1 minute"}
+    return writer.trigger(**when).start()
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=interval or "1 minute")
+def _lines_per_month(new_lines: DataFrame) -> DataFrame:
+    return new_lines.groupBy("usage_month").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
 def start_clean_line_stream(
@@ -82,36 +73,18 @@ def start_clean_line_stream(
     interval: str | None = None,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each arriving line once to a clean parquet table.
-
-    The table is partitioned by usage month. The file sink's commit log makes
-    the appends exactly-once across restarts.
-    """
-    _use_rocksdb(spark)
-    lines = distinct_stream(cost_line_stream(spark, landing_dir, files_per_trigger))
-    out = lines.withColumn("usage_month", F.trunc(F.to_date("usage_ts"), "month"))
-    writer = (
-        out.writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .partitionBy("usage_month")
-        .outputMode("append")
+    """Append each arriving line once to a clean table, partitioned by usage month."""
+    return _start(
+        spark, landing_dir, out_dir, checkpoint_dir, _lines_per_month, True, available_now, interval, files_per_trigger
     )
-    return _trigger(writer, available_now, interval).start()
 
 
 def read_clean_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean table written by :func:`start_clean_line_stream`."""
-    return spark.read.parquet(out_dir).select(*COST_LINE_SCHEMA.fieldNames())
-
-
-def _epoch_writer(sink_dir: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        # The epoch id is the partition folder; a replayed epoch appends the
-        # same values again, which the reader collapses.
-        batch.write.mode("append").parquet(f"{sink_dir}/epoch={epoch_id}")
-
-    return write
+    lines = merge_jobs.ledger_lines(spark, out_dir)
+    if lines is None:
+        return spark.createDataFrame([], COST_LINE_SCHEMA)
+    return lines.select(*COST_LINE_SCHEMA.fieldNames())
 
 
 def start_daily_usage_stream(
@@ -123,97 +96,19 @@ def start_daily_usage_stream(
     interval: str | None = None,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep tenant-day spend totals current as lines arrive.
-
-    A tumbling one-day event-time window (UTC midnights) under the lateness
-    watermark: a late line updates the day it belongs to, and a day's state
-    is dropped once no more lines can arrive for it.
-    """
-    _use_rocksdb(spark)
-    lines = distinct_stream(cost_line_stream(spark, landing_dir, files_per_trigger))
-    totals = lines.groupBy("tenant_id", F.window("usage_ts", "1 day").alias("day")).agg(
-        F.sum("amount").cast(MONEY).alias("computed_amount")
-    )
-    out = totals.select(
-        "tenant_id",
-        F.col("day.start").alias("time_usage_started"),
-        F.col("day.end").alias("time_usage_ended"),
-        "computed_amount",
-    )
-    writer = (
-        out.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_epoch_writer(sink_dir))
-    )
-    return _trigger(writer, available_now, interval).start()
-
-
-def _snapshots(sink_dir: str) -> str:
-    return f"{sink_dir.rstrip('/')}_snapshots"
-
+    """Keep tenant-day spend totals current as lines arrive."""
+    derive = merge_jobs.tenant_day_delta
+    return _start(spark, landing_dir, sink_dir, checkpoint_dir, derive, False, available_now, interval, files_per_trigger)
 
-def _epochs(spark: SparkSession, sink_dir: str) -> list[int]:
-    return [int(p.rsplit("epoch=", 1)[1]) for p in storage.subfolders(spark, sink_dir, "epoch=")]
 
-
-def _latest(spark: SparkSession, sink_dir: str, keys: list[str], values: list[str], upto: int | None = None) -> DataFrame:
-    """Newest value per key: the last compacted snapshot plus later epochs.
-
-    With ``upto``, only epochs up to it are read (used to build a snapshot).
-    Epoch folders at or below the snapshot's bound are pruned, so a read
-    costs the snapshot plus the epochs since, not the whole history.
-    """
-    snap_run = storage.latest_run(spark, _snapshots(sink_dir))
-    floor = -1
-    parts = []
-    if snap_run is not None:
-        floor = int(snap_run.rsplit("run=", 1)[1].split("-", 1)[0])
-        parts.append(spark.read.parquet(snap_run).select(*keys, *values, "epoch"))
-    newer = [e for e in _epochs(spark, sink_dir) if e > floor and (upto is None or e <= upto)]
-    if newer:
-        updates = spark.read.parquet(sink_dir).filter(F.col("epoch").between(floor + 1, max(newer)))
-        parts.append(updates.select(*keys, *values, F.col("epoch").cast("long")))
-    if not parts:
-        raise FileNotFoundError(f"no committed output below {sink_dir}")
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, "epoch"), "epoch").alias("v"))
-    return best.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values], F.col("v.epoch").alias("epoch"))
-
-
-def compact(spark: SparkSession, sink_dir: str, keys: list[str], values: list[str]) -> int | None:
-    """Fold every committed epoch so far into a new snapshot; returns its bound.
-
-    Safe to run while the stream writes: only epochs up to the bound taken at
-    the start are folded, and readers switch to the snapshot once its commit
-    marker exists. Epoch folders are kept (nothing is deleted).
-    """
-    epochs = _epochs(spark, sink_dir)
-    if not epochs:
-        return None
-    upto = max(epochs)
-    run = f"{_snapshots(sink_dir)}/run={upto:012d}-{storage.new_run_id()}"
-    _latest(spark, sink_dir, keys, values, upto).write.parquet(run)
-    storage.commit(spark, run)
-    return upto
-
-
-DAILY_KEYS = ["tenant_id", "time_usage_started"]
-DAILY_VALUES = ["time_usage_ended", "computed_amount"]
-
-
-def compact_daily_usage(spark: SparkSession, sink_dir: str) -> int | None:
-    """Compact the sink of :func:`start_daily_usage_stream`."""
-    return compact(spark, sink_dir, DAILY_KEYS, DAILY_VALUES)
-
-
-def compact_contract_consumption(spark: SparkSession, sink_dir: str) -> int | None:
-    """Compact the sink of :func:`start_contract_consumption_stream`."""
-    return compact(spark, sink_dir, ["contract_id"], ["consumed"])
+def read_daily_usage(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Current tenant-day totals."""
+    return merge_jobs.current_daily_totals(spark, sink_dir)
 
 
-def read_daily_usage(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Current tenant-day totals: the newest value of each tenant and day."""
-    return _latest(spark, sink_dir, DAILY_KEYS, DAILY_VALUES).drop("epoch")
+def compact_daily_usage(spark: SparkSession, sink_dir: str) -> int:
+    """Fold the sink of :func:`start_daily_usage_stream` so that reads stay small."""
+    return merge_jobs.compact_ledger(spark, sink_dir, ["tenant_id", "usage_date"])
 
 
 def start_contract_consumption_stream(
@@ -228,44 +123,26 @@ def start_contract_consumption_stream(
 ) -> StreamingQuery:
     """Running consumed amount of each contract as lines arrive.
 
-    ``contracts`` is a static table (the active register). Lines are joined
-    to it on ``tenant_id`` within the covered days; the running sum per
-    contract is state of one row per contract.
+    ``contracts`` is a static table (the active register). Lines are summed
+    per tenant and day before they meet it, so a tenant with a large share of
+    the lines brings one row a day to the join.
     """
-    _use_rocksdb(spark)
-    cov = (
-        contracts.select(
-            "contract_id",
-            F.col("tenant_id").alias("c_tenant"),
-            "start_date",
-            covered_end("start_date", "end_date").alias("covered_end"),
-        )
-        .filter(F.col("covered_end").isNotNull())
-    )
-    lines = distinct_stream(cost_line_stream(spark, landing_dir, files_per_trigger)).filter(
-        F.col("amount").isNotNull()
-    )
-    day = F.to_date("usage_ts")
-    joined = lines.join(
-        cov,
-        (lines["tenant_id"] == cov["c_tenant"]) & day.between(cov["start_date"], cov["covered_end"]),
-    )
-    sums = joined.groupBy("contract_id").agg(F.sum("amount").cast(MONEY).alias("consumed"))
-    writer = (
-        sums.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_epoch_writer(sink_dir))
-    )
-    return _trigger(writer, available_now, interval).start()
+    derive = merge_jobs.contract_month_delta(contracts)
+    return _start(spark, landing_dir, sink_dir, checkpoint_dir, derive, False, available_now, interval, files_per_trigger)
 
 
-def read_contract_consumption(spark: SparkSession, sink_dir: str, contracts: DataFrame) -> DataFrame:
-    """Consumed and remaining credit of each contract from the stream's sink.
+def compact_contract_consumption(spark: SparkSession, sink_dir: str) -> int:
+    """Fold the sink of :func:`start_contract_consumption_stream` so that reads stay small."""
+    return merge_jobs.compact_ledger(spark, sink_dir, ["contract_id", "month"])
 
-    Contracts without usage so far have consumed 0.
-    """
-    latest = _latest(spark, sink_dir, ["contract_id"], ["consumed"]).drop("epoch")
-    joined = contracts.select("contract_id", "credit").join(latest, "contract_id", "left")
+
+def read_contract_consumption(spark: SparkSession, sink_dir: str, contracts: DataFrame) -> DataFrame:
+    """Consumed and remaining credit of each contract; without usage so far, 0 is consumed."""
+    deltas = merge_jobs.ledger_deltas(spark, sink_dir)
+    if deltas is None:
+        deltas = spark.createDataFrame([], "contract_id string, amount decimal(38,6)")
+    sums = deltas.groupBy("contract_id").agg(F.sum("amount").cast(MONEY).alias("consumed"))
+    joined = contracts.select("contract_id", "credit").join(sums, "contract_id", "left")
     credit = F.col("credit").cast("double")
     consumed = F.coalesce(F.col("consumed").cast("double"), F.lit(0.0))
     return joined.select(

@@ -130,3 +130,44 @@ def test_streams_survive_restart_and_drop_copies(spark, tmp_path):
     S.compact_daily_usage(spark, daily)
     got = oracle.rows_of_spark(S.read_daily_usage(spark, daily))
     assert not oracle.diff(got, oracle.rows_of_spark(U.usage_summary(all_lines, None, None, "DAILY")))
+
+
+def test_merges_continue_with_new_lines(spark, tmp_path):
+    """Lines that arrive after a merge count on the next one, whatever the cut points."""
+    lines = made_up_lines(spark)
+    state = str(tmp_path / "ledger")
+
+    def merge(arrived, cuts):
+        for batch, part in M.arrival_batches(arrived, cuts):
+            M.merge_batch(spark, state, batch, part, M.tenant_day_delta)
+        want = oracle.rows_of_spark(U.usage_summary(arrived, None, None, "DAILY"))
+        assert not oracle.diff(oracle.rows_of_spark(M.current_daily_totals(spark, state)), want)
+
+    merge(lines.filter("line_id < 4"), [T(2024, 1, 2)])
+    merge(lines, [T(2024, 1, 2)])
+    M.compact_ledger(spark, state, ["tenant_id", "usage_date"])
+    late = spark.createDataFrame([(77, "t1", T(2023, 2, 1), Decimal("9"), None, T(2024, 1, 1))], P.LINE_SCHEMA)
+    merge(lines.unionByName(late), [T(2024, 1, 1), T(2024, 2, 1)])
+
+
+def test_very_late_and_future_lines_count_in_the_stream(spark, tmp_path):
+    # Made-up lines: one far in the future, then a normal one and one 134 days late.
+    days = [[T(2024, 5, 1), T(2999, 1, 1)], [T(2024, 5, 2), T(2023, 12, 20)]]
+    landing, sink, ckpt = (str(tmp_path / n) for n in ("landing", "sink", "ckpt"))
+    for i, part in enumerate(days):
+        rows = [(10 * i + k, "t1", day, Decimal("1"), None, T(2024, 5, 2)) for k, day in enumerate(part)]
+        _land(spark, spark.createDataFrame(rows, P.LINE_SCHEMA), landing, f"part-{i}")
+        S.start_daily_usage_stream(spark, landing, sink, ckpt, available_now=True).awaitTermination()
+    assert S.read_daily_usage(spark, sink).count() == 4
+
+
+def test_compaction_leaves_an_open_run_for_later(spark, tmp_path):
+    state = str(tmp_path / "ledger")
+    M.merge_batch(spark, state, "a", made_up_lines(spark), M.tenant_day_delta)
+    before = M.current_daily_totals(spark, state).count()
+    open_run = f"{state}/delta/batch=b/run=r1"
+    M.ledger_deltas(spark, state).selectExpr("'new' as tenant_id", "usage_date", "amount", "n_lines").limit(1).write.parquet(open_run)
+    M.compact_ledger(spark, state, ["tenant_id", "usage_date"])
+    assert M.current_daily_totals(spark, state).count() == before
+    M.storage.commit(spark, open_run)
+    assert M.current_daily_totals(spark, state).count() == before + 1

@@ -203,3 +203,24 @@ def test_scan_matches_configparser_on_generated_files(spark, bodies):
         [(f"config_{i:03d}", b, dt.datetime(2025, 1, 1)) for i, b in enumerate(bodies)], FILE_SCHEMA
     )
     _check(spark, files)
+
+
+def test_only_whole_json_documents_are_valid(spark):
+    # Made-up payloads: valid ones first, then text left over or missing.
+    valid = ['{"items":[]}', '{"a":1,"a":2}', " [1] ", "null"]
+    invalid = ['{"items":[]} x', "{}{}", '{"items":[', "", None, "1,2"]
+    from creditlens.sources.responses import is_json
+
+    rows = spark.createDataFrame([(t,) for t in valid + invalid], "payload string")
+    assert [r[0] for r in rows.select(is_json(rows["payload"])).collect()] == [True] * 4 + [False] * 6
+
+
+def test_tabs_around_config_values_are_dropped(spark):
+    from creditlens.sources.contract_files import scan_contract_files
+
+    # A made-up contract file with tabs around keys and values.
+    body = "[DEFAULT]\n\ttenancy\t=\tt1\t\ncredito =\t5.00\ninicio_contrato=2024-01-01T00:00:00Z\t\nfim_contrato=\t2024-12-31T00:00:00Z\ncliente=\tAn A\n"
+    files = spark.createDataFrame([("config_a_1", body, None)], "file_name string, body string, landed_at timestamp")
+    found = scan_contract_files(files)
+    assert found.quarantine.count() == 0
+    assert found.contracts.first()["client"] == "An A"
