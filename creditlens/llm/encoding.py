@@ -202,10 +202,9 @@ def encode_documents(
 ) -> DataFrame:
     """Token ids of every whole text: ``doc_id``, ``part``, ``n_tokens`` and ``ids``.
 
-    ``ids`` are little-endian unsigned 32-bit numbers. Texts up to
-    ``part_characters`` long give one row, part 0; longer ones are cut at
-    words and encoded by several tasks, and their ids are those of their parts
-    in order. Null and empty texts give a row with the space that begins every
+    Texts up to ``part_characters`` long give one row, part 0; longer ones are
+    cut at words and encoded by several tasks, and their ids are those of
+    their parts in order. Null and empty texts give a row with the space that begins every
     document. Other columns are not read.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(model))
@@ -213,7 +212,9 @@ def encode_documents(
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             ids = encoder.value.encode(batch.column("text"), batch.column("part").to_numpy() == 0)
-            columns = [batch.column("doc_id"), batch.column("part"), pa.array([len(i) for i in ids], pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())]
+            ends = np.cumsum([0, *map(len, ids)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
+            columns = [batch.column("doc_id"), batch.column("part"), pa.array(np.diff(ends)), lists]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "n_tokens", "ids"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -221,7 +222,7 @@ def encode_documents(
     parts = texts.where(giant).mapInArrow(_part_rows(part_characters), "doc_id long, part int, text string")
     spread = parts.repartition("doc_id", "part")
     whole = texts.where(~giant).select("doc_id", F.lit(0).alias("part"), "text")
-    return whole.union(spread).mapInArrow(rows, "doc_id long, part int, n_tokens long, ids binary")
+    return whole.union(spread).mapInArrow(rows, "doc_id long, part int, n_tokens long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -229,12 +230,12 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     encoder = encoded.sparkSession.sparkContext.broadcast(Encoder(model))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "ids"):
+        for batch in batches:
             texts = [
-                encoder.value.decode(np.frombuffer(ids, "<u4"), part == 0)
-                for ids, part in zip(batch.column("ids").to_pylist(), batch.column("part").to_pylist())
+                encoder.value.decode(ids.values.to_numpy(), part == 0)
+                for ids, part in zip(batch.column("ids"), batch.column("part").to_pylist())
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     columns = encoded.select("doc_id", "part", "n_tokens", "ids")
-    return columns.mapInArrow(rows, "doc_id long, part int, n_tokens long, ids binary, text string")
+    return columns.mapInArrow(rows, "doc_id long, part int, n_tokens long, ids array<int>, text string")

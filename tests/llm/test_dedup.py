@@ -165,3 +165,13 @@ def test_a_chain_of_near_copies_is_one_component(spark):
         rows.append((i, " ".join(base)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert by_id(near_duplicates(docs)) == expected_components(rows)
+
+
+def test_cutting_leaves_everything_else_in_place(spark):
+    from creditlens.llm.substring_dedup import cut_repeated_passages
+
+    # Made-up texts: a shared passage between own lines.
+    shared = " ".join(f"s{i}" for i in range(60))
+    rows = [(1, shared, "x"), (2, f"own\tfirst line\n{shared}\nown  last", "y"), (3, None, "z"), (4, shared, None)]
+    kept = cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, spans string"))
+    assert sorted(map(tuple, kept.collect())) == [rows[0], (2, "own\tfirst line\nown  last", "y"), rows[2], (4, "", None)]
