@@ -93,7 +93,7 @@ class LanguageModel:
 
     def learn(self, rows: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> None:
         """One step of expectation maximisation from words and how often each language has them."""
-        expected = np.full_like(self.probability, 0.0)
+        expected = np.zeros_like(self.probability)
         expected[self.tree.node_of] = 0.01
         for lo in range(0, len(rows), 8192):
             part = slice(lo, lo + 8192)
