@@ -15,7 +15,11 @@ smallest shingle hashes. Two similar documents share most of their sketch.
 4. The exact Jaccard similarity of the full sets confirms a link. First each
    document is tried with its best partner; after that only pairs that would
    still join two components.
-5. A document at the edge of a large group may be linked to few of its
+5. Short texts may share all their values with many others and never stand
+   side by side. A sketch holds a small set whole, so similar ones must share
+   one of their rarest values: every pair from different components that does
+   is compared as well. Pairs of larger sets are found by their neighbours only.
+6. A document at the edge of a large group may be linked to few of its
    members and have met none of them. Components with a pair of at least half
    similarity between them are therefore searched for a link, set by set.
 """
@@ -44,6 +48,8 @@ ESTIMATE_MARGIN = 0.35
 # Sets compared with each other at a time when components are searched.
 PACK_SIZE = 64
 
+LIST_ROW = "value long, next1 long, next2 long, next3 long, doc_id long"
+
 _END = np.uint64(2**64 - 1)
 
 
@@ -200,6 +206,38 @@ def _with_roots(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     return pairs.where("root_a <> root_b")
 
 
+def _pairs_apart(classes: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs in different components that may be similar, if one set fits into its sketch.
+
+    Of such a pair, each sketch lacks at most a third of the other's values.
+    So the two share a value among the rarest third, and one more, of each.
+    """
+    size = F.least("n_shingles", F.lit(SKETCH_SIZE))
+    small = classes.where(f"{SIMILARITY_PERCENT} * n_shingles <= {100 * SKETCH_SIZE}")
+    values = small.select("doc_id", "sketch").mapInArrow(_list_rows, LIST_ROW).select("value", "doc_id")
+    counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("held_by"))
+    rarest = work_table(
+        values.join(counts, "value")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("held_by", "value"))).alias("held"))
+        .join(small.select("doc_id", "n_shingles"), "doc_id")
+        .select("doc_id", "n_shingles", F.explode(F.slice("held", F.lit(1), F.floor(size / 3).cast("int") + 1)["value"]).alias("value"))
+        .join(roots.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left")
+        .withColumn("root", F.coalesce("root", "doc_id")),
+        "rarest-values",
+    )
+    held = work_table(rarest.select("value", "root").distinct(), "components-of-values")
+    apart = held.withColumnRenamed("root", "root_a").join(held.withColumnRenamed("root", "root_b"), "value").where("root_a < root_b")
+    for side in ("a", "b"):
+        members = rarest.select("value", F.col("root").alias(f"root_{side}"), F.col("doc_id").alias(side), F.col("n_shingles").alias(f"size_{side}"))
+        apart = apart.join(members, ["value", f"root_{side}"])
+    return (
+        apart.where(f"100 * least(size_a, size_b) >= {SIMILARITY_PERCENT} * greatest(size_a, size_b)")
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+
+
 def _links_to_members(near: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
     """Search whole components for a link that the neighbour lists left out.
 
@@ -273,26 +311,32 @@ def near_duplicates(
     order = ["value", "next1", "next2", "next3", "doc_id"]
     pairs = (
         classes.select("doc_id", "sketch")
-        .mapInArrow(_list_rows, "value long, next1 long, next2 long, next3 long, doc_id long")
+        .mapInArrow(_list_rows, LIST_ROW)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(_neighbour_rows, "a long, b long, shared long")
         .groupBy("a", "b")
         .agg(F.sum("shared").alias("shared"))
     )
-    pairs = work_table(
-        _with_both(pairs, classes, "sketch", "sketch").mapInArrow(_estimated, "a long, b long, shared long"),
-        "similar-pairs",
-    )
 
-    paired = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
-    wanted = KeyFilter(
-        key_bitmap(paired.mapInArrow(_mixed_ids, "key long"), "key", filter_log2_bits), filter_log2_bits
-    )
-    sets = work_table(
-        texts.where("doc_id is not null").mapInArrow(_set_rows(wanted), "doc_id long, shingles binary").dropDuplicates(["doc_id"]),
-        "shingle-sets",
-    )
+    def similar(pairs: DataFrame) -> DataFrame:
+        return work_table(
+            _with_both(pairs, classes, "sketch", "sketch").mapInArrow(_estimated, "a long, b long, shared long"),
+            "similar-pairs",
+        )
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        wanted = KeyFilter(
+            key_bitmap(ids.mapInArrow(_mixed_ids, "key long"), "key", filter_log2_bits), filter_log2_bits
+        )
+        found = texts.where("doc_id is not null").mapInArrow(_set_rows(wanted), "doc_id long, shingles binary")
+        return work_table(found.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingle-sets")
+
+    def documents_of(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+
+    pairs = similar(pairs)
+    sets = sets_of(documents_of(pairs))
 
     def compared(tried: DataFrame) -> DataFrame:
         return work_table(
@@ -306,6 +350,11 @@ def near_duplicates(
     near = compared(best)
     roots = connected_components(near.where("linked"))
     near = near.union(compared(_with_roots(pairs, roots).join(best, ["a", "b"], "left_anti")))
+    apart = similar(_pairs_apart(classes, connected_components(near.where("linked"))))
+    apart = apart.join(pairs, ["a", "b"], "left_anti")
+    if not apart.isEmpty():
+        sets = sets.union(sets_of(documents_of(apart).join(sets, "doc_id", "left_anti")))
+        near = near.union(compared(apart))
     links = near.where("linked").select("a", "b")
     while True:
         roots = connected_components(links)

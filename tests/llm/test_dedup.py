@@ -167,6 +167,19 @@ def test_a_chain_of_near_copies_is_one_component(spark):
     assert by_id(near_duplicates(docs)) == expected_components(rows)
 
 
+def test_short_texts_with_a_common_opening_find_each_other(spark):
+    # Made-up texts: per opening two that add one word, among many that add seven.
+    rows = []
+    for k in range(10):
+        opening = " ".join(f"o{k}_{i}" for i in range(10))
+        for i in range(300):
+            own = 1 if i in (100, 200) else 7
+            rows.append((k * 300 + i, opening + "".join(f" w{k}_{i}_{j}" for j in range(own))))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    dropped = {r["doc_id"]: r["component_id"] for r in found.where("not kept").collect()}
+    assert dropped == {k * 300 + 200: k * 300 + 100 for k in range(10)}
+
+
 def test_cutting_leaves_everything_else_in_place(spark):
     from creditlens.llm.substring_dedup import cut_repeated_passages
 
