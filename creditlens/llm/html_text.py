@@ -194,12 +194,13 @@ def main_text(html: str | None) -> str:
     """The text blocks of a page that are its article, joined by empty lines."""
     page = [block for block in blocks(html or "") if not block.boilerplate or not block.article]
     labels = [_decide(block) for block in page]
-    # Without an article element or a clear block of text, what is undecided is the text.
-    border = not any(labels) and not any(block.article for block in page)
+    if not any(labels) and not any(block.article for block in page):
+        # Without an article element or a clear block of text, what is undecided is the text.
+        labels = [label is None for label in labels]
     kept: list[str] = []
     for article, group in groupby(range(len(page)), key=lambda i: page[i].article):
         at = list(group)
-        found = _nearest([labels[i] for i in at], [page[i].heading for i in at], border or article > 0)
+        found = _nearest([labels[i] for i in at], [page[i].heading for i in at], article > 0)
         kept += [page[i].text for i, label in zip(at, found) if label]
     return "\n\n".join(kept)
 

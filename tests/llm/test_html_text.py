@@ -39,6 +39,8 @@ def test_article_elements_are_taken_whole(spark, sf001):
         (f"<p>{LONG}</p><div class='comments'><p>{LONG}</p></div>", LONG),
         (f"<p>{LONG}</p><form>{LONG}<input></form><aside>{LONG}</aside>", LONG),
         ("<style>p{}</style><title>t</title>", ""),
+        ("<nav>Home</nav><h1>Title</h1><p>One line.</p><p>Another.</p><footer>Imprint</footer>", "Title\n\nOne line.\n\nAnother."),
+        (f"<nav>Меню</nav><p>{'Это текст страницы. ' * 20}</p><footer>Адрес</footer>", ("Это текст страницы. " * 20).strip()),
     ],
 )
 def test_blocks_of_one_page(html, text):
