@@ -11,7 +11,7 @@ paragraphs stays, and a short line between menus goes.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from itertools import groupby
@@ -86,14 +86,44 @@ class Block(NamedTuple):
     heading: bool
 
 
-def _marked(attributes: str) -> tuple[bool, bool]:
-    """Whether attributes mark boilerplate, and whether they mark an article."""
+def _marked(attributes: str) -> tuple[bool, bool, bool]:
+    """Whether attributes hide an element, mark it as boilerplate, or mark it as an article."""
     words: set[str] = set()
     for _, value, hidden in _MARK.findall(attributes):
         if hidden:
-            return True, False
+            return True, False, False
         words.update(re.findall("[a-z]+", value.lower()))
-    return bool(words & _BOILERPLATE_MARKS), bool(words & _ARTICLE)
+    return False, bool(words & _BOILERPLATE_MARKS), bool(words & _ARTICLE)
+
+
+def _without_wrappers(found: list[Block], marks: list[int], outer: list[int], holders: set[int]) -> list[Block]:
+    """Make blocks in marked elements boilerplate, but not for the mark of a wrapper around the text.
+
+    ``marks`` numbers the innermost marked element around each block, 0 for
+    none; ``outer`` has the one around each marked element, and ``holders``
+    those right around an article. While no text is in sight, the largest
+    marked element with an article, or on pages without articles the one with
+    most of the text, is a wrapper (``has-sidebar``).
+    """
+    sizes, telling, inner = [0] * len(outer), set(), defaultdict(list)
+    for block, mark in zip(found, marks):
+        if not block.boilerplate:
+            sizes[mark] += len(block.text)
+            if block.article or _decide(block):
+                telling.add(mark)
+    for mark in range(len(outer) - 1, 0, -1):
+        sizes[outer[mark]] += sizes[mark]
+        inner[outer[mark]].append(mark)
+        if mark in holders:
+            holders.add(outer[mark])
+    at, wrappers = 0, {0}
+    while at not in telling:
+        likely = [m for m in inner[at] if (m in holders if holders else 2 * sizes[m] > sizes[0])]
+        if not likely:
+            break
+        at = max(likely, key=sizes.__getitem__)
+        wrappers.add(at)
+    return [b if m in wrappers else b._replace(boilerplate=True) for b, m in zip(found, marks)]
 
 
 def blocks(html: str) -> list[Block]:
@@ -101,15 +131,18 @@ def blocks(html: str) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
     links: list[str] = []
-    # Open elements: tag, whether they are boilerplate, the number of their article.
-    open_tags: list[tuple[str, bool, int]] = []
+    # Open elements: tag, whether they are boilerplate, the numbers of their article and marked element.
+    open_tags: list[tuple[str, bool, int, int]] = []
+    marks: list[int] = []
+    outer, holders = [0], set()
     n_open: Counter[str] = Counter()
     articles, in_link, heading, at = 0, False, False, 0
 
     def flush() -> None:
         if text := " ".join("".join(parts).split()):
-            bad, article = open_tags[-1][1:] if open_tags else (False, 0)
+            bad, article, mark = open_tags[-1][1:] if open_tags else (False, 0, 0)
             found.append(Block(text, len(" ".join("".join(links).split())), bad, article, heading))
+            marks.append(mark)
         parts.clear()
         links.clear()
 
@@ -143,21 +176,25 @@ def blocks(html: str) -> list[Block]:
         elif tag not in _VOID and (tag in _BLOCKS or tag in _BOILERPLATE or token["attributes"]):
             if tag in _BLOCKS and open_tags and open_tags[-1][0] == "p":
                 n_open[open_tags.pop()[0]] -= 1
-            bad, article = open_tags[-1][1:] if open_tags else (False, 0)
-            mark_bad, mark_article = _marked(token["attributes"]) if token["attributes"] else (False, False)
+            bad, article, mark = open_tags[-1][1:] if open_tags else (False, 0, 0)
+            hidden, mark_bad, mark_article = _marked(token["attributes"]) if token["attributes"] else (False, False, False)
             if tag in _ARTICLE or mark_article:
                 articles += 1
                 article = articles
+                holders.add(mark)
             elif tag not in ("html", "body"):
-                bad = bad or mark_bad or tag in _BOILERPLATE or tag == "header" and not article
-            if bad and (not open_tags or not open_tags[-1][1]):
+                bad = bad or hidden or tag in _BOILERPLATE or tag == "header" and not article
+                if mark_bad and not bad:
+                    outer.append(mark)
+                    mark = len(outer) - 1
+            if (bad, mark) != ((open_tags[-1][1], open_tags[-1][3]) if open_tags else (False, 0)):
                 flush()
-            open_tags.append((tag, bad, article))
+            open_tags.append((tag, bad, article, mark))
             n_open[tag] += 1
     if at < len(html):
         add(html[at:])
     flush()
-    return found
+    return _without_wrappers(found, marks, outer, holders)
 
 
 def _decide(block: Block) -> bool | None:

@@ -47,6 +47,14 @@ def test_blocks_of_one_page(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("mark", ["class='layout has-sidebar'", "class=no-sidebar", "id=page class='with-cookie-notice'"])
+def test_marks_of_wrappers_do_not_decide(mark):
+    rest = f"<div class=sidebar>{LONG}</div><div class=comments><article>{LONG}</article><p>{LONG}</p></div>"
+    assert main_text(f"<div {mark}><nav>Home</nav><article><p>{LONG}</p><p>Short.</p></article>{rest}</div>") == f"{LONG}\n\nShort."
+    assert main_text(f"<div {mark}><p>{LONG}</p></div><div class=ad>{LONG[:90]}</div>") == LONG
+    assert main_text(f"<article>{LONG}</article><div class=related><article>{LONG}</article></div>") == LONG
+
+
 def test_odd_rows(spark):
     rows = [("a", None, None, 1), ("a", "u", "<p>&#xD800;</p>", 2), (None, None, "<div>" * 20000 + "x", 3)]
     pages = spark.createDataFrame(rows, "page_id string, url string, html string, text int")
