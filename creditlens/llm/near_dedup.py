@@ -5,23 +5,16 @@ smallest shingle hashes. Two similar documents share most of their sketch.
 
 1. Documents with equal sets collapse to one representative.
 2. Every retained value is an inverted list of the representatives that hold
-   it. A list is kept in the order of the values that follow in the sketch,
-   so documents that share a run of values stand side by side. Each one is
-   paired with its neighbours only: a list of any length gives pairs in
-   proportion to its length, and lists are split over tasks by range.
-   Similar documents share dozens of lists and meet in many of them.
-3. The sketch of the union of both sets estimates their similarity and
-   filters the pairs.
-4. The exact Jaccard similarity of the full sets confirms a link. First each
-   document is tried with its best partner; after that only pairs that would
-   still join two components.
-5. Short texts may share all their values with many others and never stand
-   side by side. A sketch holds a small set whole, so similar ones must share
-   one of their rarest values: every pair from different components that does
-   is compared as well. Pairs of larger sets are found by their neighbours only.
-6. A document at the edge of a large group may be linked to few of its
-   members and have met none of them. Components with a pair of at least half
-   similarity between them are therefore searched for a link, set by set.
+   it. A document enters the lists of its rarest values only. Two sketches
+   that must overlap in ``c`` of ``k`` values share one of their ``k - c + 1``
+   rarest ones, so no similar pair is lost, while a common opening or a
+   frequent passage brings nobody together. Lists with the same members
+   count once.
+3. Inside a list the sketches of the unions estimate all similarities at
+   once. A list longer than a block is cut into blocks, and every two blocks
+   meet in a task of their own. What leaves a task is a tree for each group
+   of similar members, never all their pairs.
+4. The exact Jaccard similarity of the full sets confirms every link.
 """
 
 from __future__ import annotations
@@ -39,16 +32,19 @@ from creditlens.llm.words import Spans, Words, mix
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-SKETCH_SIZE = 32
-# Neighbours on one side that a document is paired with in each list.
-NEIGHBOURS = 4
-# The estimate has a standard error below 0.09; pairs this far under the
-# threshold are ruled out by it.
-ESTIMATE_MARGIN = 0.35
-# Sets compared with each other at a time when components are searched.
-PACK_SIZE = 64
-
-LIST_ROW = "value long, next1 long, next2 long, next3 long, doc_id long"
+# Values of a sketch that serve as inverted lists, and how many of them two
+# similar documents have in common at least. 48 are expected at the threshold;
+# fewer than 32 come once in a million such pairs.
+LIST_VALUES = 64
+LEAST_COMMON = 32
+# Values of a sketch that estimates compare. Sets of up to this size are
+# compared whole; for larger ones the standard error is below 0.014.
+SKETCH_SIZE = 1024
+ESTIMATE_MARGIN = 0.06
+# Members of a list that are compared with each other in one task.
+BLOCK_SIZE = 1024
+# Values of a block that are counted at a time.
+COLUMNS = 2048
 
 _END = np.uint64(2**64 - 1)
 
@@ -74,51 +70,27 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
                 pa.array([int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
-                pa.array([s[:SKETCH_SIZE].tobytes() for s in sets], pa.binary()),
+                pa.array([s[:LIST_VALUES].tobytes() for s in sets], pa.binary()),
             ],
             ["doc_id", "n_shingles", "set_sum", "set_check", "sketch"],
         )
 
 
-def _list_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per retained value: the value and, packed, the seven values after it."""
-    for batch in batches:
-        sketches = [np.frombuffer(s, np.uint64) for s in batch.column("sketch").to_pylist()]
-        sizes = np.array([len(s) for s in sketches], np.int64)
-        padded = np.full((len(sketches), SKETCH_SIZE + 8), _END, np.uint64)
-        for row, sketch in zip(padded, sketches):
-            row[: len(sketch)] = sketch
-        doc, at = np.nonzero(np.arange(SKETCH_SIZE) < sizes[:, None])
-        low = padded & np.uint64(0xFFFFFFFF)
-        packed = [
-            ((low[doc, at + i] << np.uint64(32)) | low[doc, at + i + 1]).view(np.int64) for i in (1, 3, 5)
-        ]
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[doc]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(padded[doc, at].view(np.int64)), *map(pa.array, packed), pa.array(ids)],
-            ["value", "next1", "next2", "next3", "doc_id"],
-        )
+def _list_rows(shared: KeyFilter | None):
+    """One row per retained value, or per value that ``shared`` may hold."""
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches = batch.column("sketch")
+            sizes = np.array([len(s) // 8 for s in sketches.to_pylist()], np.int64)
+            values = np.frombuffer(b"".join(sketches.to_pylist()), np.int64)
+            ids = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), sizes)
+            if shared is not None:
+                keep = shared.may_contain(values)
+                values, ids = values[keep], ids[keep]
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(ids)], ["value", "doc_id"])
 
-def _neighbour_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of nearby documents in sorted lists that share two values in a row."""
-    value, following, ids = (np.zeros(0, np.int64) for _ in range(3))
-    for batch in batches:
-        # The last rows of a batch are neighbours of the first rows of the next.
-        value, following, ids = (
-            np.concatenate([old[-NEIGHBOURS:], batch.column(name).to_numpy()])
-            for old, name in ((value, "value"), (following, "next1"), (ids, "doc_id"))
-        )
-        pairs = []
-        for step in range(1, NEIGHBOURS + 1):
-            same = (value[step:] == value[:-step]) & (following[step:] >> 32 == following[:-step] >> 32)
-            same &= ids[step:] != ids[:-step]
-            a, b = ids[:-step][same], ids[step:][same]
-            pairs.append(np.stack([np.minimum(a, b), np.maximum(a, b)], 1))
-        found, count = np.unique(np.concatenate(pairs), axis=0, return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(count)], ["a", "b", "shared"]
-        )
+    return rows
 
 
 def _set_rows(wanted: KeyFilter):
@@ -139,144 +111,181 @@ def _mixed_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(mix(ids).view(np.int64))], ["key"])
 
 
-def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep pairs whose union sketch holds enough common values."""
-    least = SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN
+def _common_values(sketches: list[np.ndarray]) -> np.ndarray:
+    """How many values every two sketches have in common."""
+    n = len(sketches)
+    owner = np.repeat(np.arange(n), [len(s) for s in sketches])
+    _, column, count = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
+    rank = np.cumsum(count > 1) - 1  # values of a single document are in no pair
+    shared = count[column] > 1
+    owner, column = owner[shared], rank[column[shared]]
+    common = np.zeros((n, n), np.float32)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    for lo in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [lo, lo + COLUMNS])
+        held = np.zeros((n, min(COLUMNS, int(column[b - 1]) - lo + 1)), np.float32)
+        held[owner[a:b], column[a:b] - lo] = 1
+        common += held @ held.T
+    return common
+
+
+def _union_values(sketches: list[np.ndarray], whole: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Distinct values of every two sketches up to the point that both sketches reach."""
+    reach = np.array([_END if all_of_it else s[-1] for s, all_of_it in zip(sketches, whole)])
+    within = np.array([np.searchsorted(s, reach, "right") for s in sketches])
+    return within + within.T - common
+
+
+def _trees(linked: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """The group of each member of a graph, and one tree of links for each group."""
+    group, links = np.full(len(linked), -1), []
+    for root in np.flatnonzero(linked.any(axis=1)).tolist():
+        if group[root] >= 0:
+            continue
+        group[root], reached = root, [root]
+        while reached:
+            node = reached.pop()
+            new = np.flatnonzero(linked[node] & (group < 0))
+            group[new] = root
+            links += [(node, other) for other in new.tolist()]
+            reached += new.tolist()
+    return np.where(group < 0, np.arange(len(group)), group), links
+
+
+def _similar_members(ids: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray]) -> list[tuple[int, int, bool]]:
+    """Pairs that connect all similar members of a list; the flag tells whether whole sets were compared."""
+    if len(ids) < 2:
+        return []
+    whole = sizes <= SKETCH_SIZE
+    exact = whole[:, None] & whole
+    common = _common_values(sketches)
+    similarity = common / _union_values(sketches, whole, common)
+    # Whole sets need no estimate, and 0.75 is a binary fraction, so their comparison is exact.
+    margin = np.where(exact, 0, ESTIMATE_MARGIN)
+    least = SIMILARITY_PERCENT / 100
+    linked = similarity >= least + margin
+    np.fill_diagonal(linked, False)
+    group, links = _trees(linked)
+    unsure = np.triu((similarity >= least - margin) & (group[:, None] != group), 1)
+    links += np.argwhere(unsure).tolist()
+    return [(int(ids[a]), int(ids[b]), bool(exact[a, b])) for a, b in links]
+
+
+def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the members of each list; the rows of a list (or of two blocks of it) follow each other."""
+
+    def pairs_of(rows: pa.Table) -> list[tuple[int, int, bool]]:
+        sketches = [np.frombuffer(s, np.uint64) for s in rows.column("sketch").to_pylist()]
+        return _similar_members(rows.column("doc_id").to_numpy(), rows.column("n_shingles").to_numpy(), sketches)
+
+    def result(pairs: list[tuple[int, int, bool]]) -> pa.RecordBatch:
+        a, b, exact = zip(*pairs) if pairs else ((), (), ())
+        low, high = np.minimum(a, b).astype(np.int64), np.maximum(a, b).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(low), pa.array(high), pa.array(exact, pa.bool_())], ["a", "b", "exact"])
+
+    open_list = None
     for batch in batches:
-        keep = []
-        for a, b in zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist()):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            union, count = np.unique(np.concatenate([a, b]), return_counts=True)
-            size = min(len(union), SKETCH_SIZE)
-            keep.append(np.count_nonzero(count[:size] == 2) >= least * size)
-        yield batch.select(["a", "b", "shared"]).filter(pa.array(keep, pa.bool_()))
-
-
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare full sets; keep pairs of at least half similarity and tell which are links."""
+        rows = pa.Table.from_batches([batch])
+        if open_list is not None:
+            rows = pa.concat_tables([open_list, rows])
+        keys = np.stack([rows.column(c).to_numpy() for c in ("value", "block_a", "block_b")], 1)
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()]
+        yield result([pair for lo, hi in zip(cuts, cuts[1:]) for pair in pairs_of(rows.slice(lo, hi - lo))])
+        open_list = rows.slice(cuts[-1])
+    if open_list is not None:
+        yield result(pairs_of(open_list))
+
+
+def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose full sets are similar."""
     for batch in batches:
-        near, linked = [], []
+        keep = []
         for a, b in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
-            size = (len(a) + len(b)) // 8
             union = len(np.unique(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])))
-            near.append(2 * (size - union) >= union)
-            linked.append(100 * (size - union) >= SIMILARITY_PERCENT * union)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())], ["a", "b", "linked"]
-        ).filter(pa.array(near, pa.bool_()))
-
-
-def _links_between_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare every set of one pack with every set of the other; one link per document is enough."""
-    for batch in batches:
-        links = []
-        for searched, members in zip(batch.column("searched").to_pylist(), batch.column("members").to_pylist()):
-            sets = [np.frombuffer(m["shingles"], np.uint64) for m in members]
-            sizes = np.array([len(s) for s in sets])
-            begins, values = np.cumsum(sizes) - sizes, np.concatenate(sets)
-            for doc in searched:
-                own = np.frombuffer(doc["shingles"], np.uint64)
-                at = np.minimum(np.searchsorted(own, values), len(own) - 1)
-                common = np.add.reduceat((own[at] == values).astype(np.int64), begins)
-                similar = 100 * common >= SIMILARITY_PERCENT * (sizes + len(own) - common)
-                if similar.any():
-                    links.append((doc["doc_id"], members[int(similar.argmax())]["doc_id"]))
-        a, b = zip(*links) if links else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-
-def _packs(rows: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-    """Sets of the documents of each component, about ``PACK_SIZE`` to a row."""
-    counts = rows.groupBy("root").count()
-    return (
-        rows.join(counts, "root")
-        .join(sets, "doc_id")
-        .groupBy("root", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("count") / PACK_SIZE)).alias("pack"))
-        .agg(F.collect_list(F.struct("doc_id", "shingles")).alias(name))
-        .drop("pack")
-    )
-
-
-def _with_roots(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of documents in different components, with both components."""
-    for side in ("a", "b"):
-        pairs = pairs.join(
-            roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left"
-        ).withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
-    return pairs.where("root_a <> root_b")
+            common = (len(a) + len(b)) // 8 - union
+            keep.append(100 * common >= SIMILARITY_PERCENT * union)
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _pairs_apart(classes: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs in different components that may be similar, if one set fits into its sketch.
+def _rarest_values(classes: DataFrame, filter_log2_bits: int) -> DataFrame:
+    """The lists that each document enters, as ``(value, doc_id)``: its rarest values that others hold too.
 
-    Of such a pair, each sketch lacks at most a third of the other's values.
-    So the two share a value among the rarest third, and one more, of each.
+    A set of up to 48 shingles and all sets similar to it lie whole in their
+    sketches, so their overlap is known exactly.
     """
-    size = F.least("n_shingles", F.lit(SKETCH_SIZE))
-    small = classes.where(f"{SIMILARITY_PERCENT} * n_shingles <= {100 * SKETCH_SIZE}")
-    values = small.select("doc_id", "sketch").mapInArrow(_list_rows, LIST_ROW).select("value", "doc_id")
-    counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("held_by"))
-    rarest = work_table(
-        values.join(counts, "value")
+    held = classes.select("doc_id", "sketch")
+    counts = work_table(
+        held.mapInArrow(_list_rows(None), "value long, doc_id long")
+        .groupBy("value")
+        .agg(F.count(F.lit(1)).alias("held_by"))
+        .where("held_by > 1"),
+        "shared-values",
+    )
+    shared = KeyFilter(key_bitmap(counts, "value", filter_log2_bits), filter_log2_bits)
+    size = F.least("n_shingles", F.lit(LIST_VALUES))
+    whole = F.col("n_shingles") * 100 <= LIST_VALUES * SIMILARITY_PERCENT
+    entered = F.when(whole, F.floor(size * (100 - SIMILARITY_PERCENT) / 100)).otherwise(size - LEAST_COMMON) + 1
+    own = (
+        held.mapInArrow(_list_rows(shared), "value long, doc_id long")
+        .join(counts, "value")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("held_by", "value"))).alias("held"))
-        .join(small.select("doc_id", "n_shingles"), "doc_id")
-        .select("doc_id", "n_shingles", F.explode(F.slice("held", F.lit(1), F.floor(size / 3).cast("int") + 1)["value"]).alias("value"))
-        .join(roots.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left")
-        .withColumn("root", F.coalesce("root", "doc_id")),
-        "rarest-values",
     )
-    held = work_table(rarest.select("value", "root").distinct(), "components-of-values")
-    apart = held.withColumnRenamed("root", "root_a").join(held.withColumnRenamed("root", "root_b"), "value").where("root_a < root_b")
-    for side in ("a", "b"):
-        members = rarest.select("value", F.col("root").alias(f"root_{side}"), F.col("doc_id").alias(side), F.col("n_shingles").alias(f"size_{side}"))
-        apart = apart.join(members, ["value", f"root_{side}"])
-    return (
-        apart.where(f"100 * least(size_a, size_b) >= {SIMILARITY_PERCENT} * greatest(size_a, size_b)")
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("shared"))
+    # Values that nobody else holds are the rarest; they bring nobody together.
+    rest = F.greatest(entered - (size - F.size("held")), F.lit(0)).cast("int")
+    return own.join(classes.select("doc_id", "n_shingles"), "doc_id").select(
+        "doc_id", "n_shingles", F.explode(F.slice("held", F.lit(1), rest)["value"]).alias("value")
     )
 
 
-def _links_to_members(near: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
-    """Search whole components for a link that the neighbour lists left out.
-
-    ``near`` holds pairs of at least half similarity. By the triangle
-    inequality of the Jaccard distance, whoever is linked to a direct partner
-    of a document is at least half similar to that document. So only members
-    of components with such a pair between them are compared.
-    """
-    sizes = roots.groupBy("root").count()
-    apart = _with_roots(near, roots)
-    for side in ("a", "b"):
-        apart = apart.join(
-            sizes.select(F.col("root").alias(f"root_{side}"), F.col("count").alias(f"size_{side}")), f"root_{side}", "left"
-        ).withColumn(f"size_{side}", F.coalesce(f"size_{side}", F.lit(1)))
-    first = F.col("size_a") <= F.col("size_b")
-    searched = (
-        apart.where("size_a > 1 or size_b > 1")
-        .select(F.when(first, F.col("root_a")).otherwise(F.col("root_b")).alias("small"), F.when(first, F.col("root_b")).otherwise(F.col("root_a")).alias("root"))
-        .distinct()
-    )
-    members = roots.select("root", F.col("node").alias("doc_id"))
-    small = members.withColumnRenamed("root", "small")
-    asked = searched.join(small, "small", "left").select("root", F.coalesce("doc_id", "small").alias("doc_id")).distinct()
-    wanted = members.join(asked.select("root").distinct(), "root", "left_semi")
+def _blocks(members: DataFrame) -> DataFrame:
+    """Rows of long lists once for each pair of blocks that they take part in."""
+    blocks = F.ceil(F.col("members") / BLOCK_SIZE).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("own")) | (F.col("blocks") == 1))
     return (
-        _packs(asked, sets, "searched")
-        .join(_packs(wanted, sets, "members"), "root")
-        .select("searched", "members")
-        .mapInArrow(_links_between_packs, "a long, b long")
+        members.withColumn("blocks", blocks)
+        .withColumn("own", own)
+        .withColumn("other", F.explode(others))
+        .select("value", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"), "doc_id", "n_shingles")
     )
 
 
-def _with_both(pairs: DataFrame, values: DataFrame, column: str, name: str) -> DataFrame:
-    """Add ``column`` of both documents of each pair."""
+def _links(texts: DataFrame, classes: DataFrame, filter_log2_bits: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all documents whose sets are similar."""
+    entered = work_table(_rarest_values(classes, filter_log2_bits), "list-members")
+    lists = work_table(
+        entered.groupBy("value")
+        .agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("together"))
+        .where("members > 1")
+        .groupBy("members", "together")
+        .agg(F.min("value").alias("value"))
+        .drop("together"),
+        "distinct-lists",
+    )
+    members = work_table(entered.join(lists, "value"), "distinct-list-members")
+
+    ids = members.select("doc_id").distinct()
+    wanted = KeyFilter(key_bitmap(ids.mapInArrow(_mixed_ids, "key long"), "key", filter_log2_bits), filter_log2_bits)
+    found = texts.where("doc_id is not null").mapInArrow(_set_rows(wanted), "doc_id long, shingles binary")
+    sets = work_table(found.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingle-sets")
+
+    key = ["value", "block_a", "block_b"]
+    sketches = sets.select("doc_id", F.substring("shingles", 1, 8 * SKETCH_SIZE).alias("sketch"))
+    pairs = work_table(
+        _blocks(members)
+        .join(sketches, "doc_id")
+        .repartition(*key)
+        .sortWithinPartitions(*key, "doc_id")
+        .mapInArrow(_similar_pairs, "a long, b long, exact boolean")
+        .distinct(),
+        "similar-pairs",
+    )
+    estimated = pairs.where("not exact").select("a", "b")
     for side in ("a", "b"):
-        pairs = pairs.join(
-            values.select(F.col("doc_id").alias(side), F.col(column).alias(f"{name}_{side}")), side
-        )
-    return pairs
+        estimated = estimated.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    return pairs.where("exact").select("a", "b").union(estimated.mapInArrow(_confirmed, "a long, b long"))
 
 
 def near_duplicates(
@@ -291,7 +300,12 @@ def near_duplicates(
 
     Null, empty and blank texts have no shingles and no links. Rows that
     repeat an id count as one document. Rows without an id have no links and
-    stay. Other columns are not read.
+    stay. An empty table gives an empty result. Other columns are not read.
+
+    Work grows with the number of documents, and for documents that resemble
+    many others with the length of their lists. ``filter_log2_bits`` bounds
+    the bitmaps that tell tasks which values and documents matter (8 MB by
+    default); a fuller one lets more rows through and never changes the result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = work_table(
@@ -307,64 +321,13 @@ def near_duplicates(
         .agg(F.min_by("sketch", "doc_id").alias("sketch"), F.min("doc_id").alias("doc_id")),
         "text-classes",
     )
-
-    order = ["value", "next1", "next2", "next3", "doc_id"]
-    pairs = (
-        classes.select("doc_id", "sketch")
-        .mapInArrow(_list_rows, LIST_ROW)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(_neighbour_rows, "a long, b long, shared long")
-        .groupBy("a", "b")
-        .agg(F.sum("shared").alias("shared"))
-    )
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        return work_table(
-            _with_both(pairs, classes, "sketch", "sketch").mapInArrow(_estimated, "a long, b long, shared long"),
-            "similar-pairs",
-        )
-
-    def sets_of(ids: DataFrame) -> DataFrame:
-        wanted = KeyFilter(
-            key_bitmap(ids.mapInArrow(_mixed_ids, "key long"), "key", filter_log2_bits), filter_log2_bits
-        )
-        found = texts.where("doc_id is not null").mapInArrow(_set_rows(wanted), "doc_id long, shingles binary")
-        return work_table(found.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingle-sets")
-
-    def documents_of(pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
-
-    pairs = similar(pairs)
-    sets = sets_of(documents_of(pairs))
-
-    def compared(tried: DataFrame) -> DataFrame:
-        return work_table(
-            _with_both(tried.select("a", "b"), sets, "shingles", "set").mapInArrow(
-                _compared, "a long, b long, linked boolean"
-            ),
-            "compared-pairs",
-        )
-
-    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
-    near = compared(best)
-    roots = connected_components(near.where("linked"))
-    near = near.union(compared(_with_roots(pairs, roots).join(best, ["a", "b"], "left_anti")))
-    apart = similar(_pairs_apart(classes, connected_components(near.where("linked"))))
-    apart = apart.join(pairs, ["a", "b"], "left_anti")
-    if not apart.isEmpty():
-        sets = sets.union(sets_of(documents_of(apart).join(sets, "doc_id", "left_anti")))
-        near = near.union(compared(apart))
-    links = near.where("linked").select("a", "b")
-    while True:
-        roots = connected_components(links)
-        found = work_table(_links_to_members(near, roots, sets), "links-to-members")
-        if found.isEmpty():
-            break
-        links = links.union(found)
-
-    by_class = classes.join(roots, classes["doc_id"] == roots["node"], "left").select(
-        *same_set, F.coalesce("root", "doc_id").alias("component_id")
+    roots = connected_components(_links(texts, classes, filter_log2_bits))
+    # Written first, so that Spark can split the join where one text has very many copies.
+    by_class = work_table(
+        classes.join(roots, classes["doc_id"] == roots["node"], "left").select(
+            *same_set, F.coalesce("root", "doc_id").alias("component_id")
+        ),
+        "components-of-classes",
     )
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return sketches.select("doc_id", *same_set).join(by_class, same_set, "left").select(

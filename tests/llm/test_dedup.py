@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from creditlens.llm import jobs
@@ -180,6 +182,44 @@ def test_short_texts_with_a_common_opening_find_each_other(spark):
     assert dropped == {k * 300 + 200: k * 300 + 100 for k in range(10)}
 
 
+def test_similar_texts_with_a_common_opening_find_each_other(spark):
+    # Made-up texts: 5,000 share their first 60 words; two of them most of the rest as well.
+    opening = " ".join(f"o{i}" for i in range(60))
+    rows = [(i, opening + "".join(f" w{i}_{j}" for j in range(60 + i % 70))) for i in range(5000)]
+    twin = rows[1234][1].split()
+    twin[70] = "other"
+    rows[4321] = (4321, " ".join(twin))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [(r["doc_id"], r["component_id"]) for r in found.where("not kept").collect()] == [(4321, 1234)]
+
+
+def test_long_lists_are_compared_block_by_block(spark, monkeypatch):
+    from creditlens.llm import near_dedup
+
+    # Made-up texts: copies of one text, each with zero to six words of its own, and sketches that hold no set whole.
+    monkeypatch.setattr(near_dedup, "BLOCK_SIZE", 16)
+    rng, rows = random.Random(5), []
+    for i in range(150):
+        text = [f"a{k}" for k in range(90)]
+        for at in rng.sample(range(90), i % 7):
+            text[at] = f"b{rng.randrange(40)}"
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert by_id(near_duplicates(docs)) == expected_components(rows)
+
+
+def test_estimates_never_decide_alone(spark):
+    from creditlens.llm.near_dedup import _similar_members
+
+    # Sets larger than a sketch: clear pairs, unclear pairs and strangers.
+    rng = np.random.default_rng(1)
+    base = rng.integers(0, 2**63, 6000).astype(np.uint64)
+    sets = [np.unique(np.concatenate([base[cut:], rng.integers(0, 2**63, cut).astype(np.uint64)])) for cut in (0, 100, 780, 3000)]
+    pairs = _similar_members(np.arange(4), np.array([len(s) for s in sets]), [s[:1024] for s in sets])
+    assert (0, 1, False) in pairs and not any(exact for *_, exact in pairs)
+    assert any(2 in pair[:2] for pair in pairs) and not any(3 in pair[:2] for pair in pairs)
+
+
 def test_cutting_leaves_everything_else_in_place(spark):
     from creditlens.llm.substring_dedup import cut_repeated_passages
 
