@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import encoding, exact_dedup, html_text, language, near_dedup, packing, quality, substring_dedup, top_k, toxicity
+from creditlens.llm import (
+    encoding,
+    exact_dedup,
+    html_text,
+    language,
+    lexical_search,
+    licenses,
+    near_dedup,
+    packing,
+    quality,
+    resampling,
+    substring_dedup,
+    top_k,
+    toxicity,
+)
 from creditlens.llm.common import bound_batches, tokenizer_file
 from creditlens.llm.labels import in_fold
 from creditlens.sources.tables import table_path
@@ -100,3 +114,18 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = encoding.encode_documents(_table(spark, tables_dir, "documents"), model)
     decoded = encoding.decode_documents(encoded, model)
     return decoded.select("doc_id", "part", "n_tokens", "ids", F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, by rare words."""
+    return lexical_search.search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A draw of every tenth document, in favour of those that resemble the benchmark texts."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: the licenses that it names or whose notices it holds."""
+    return licenses.find_licenses(_table(spark, tables_dir, "documents"))

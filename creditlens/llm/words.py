@@ -7,6 +7,8 @@ total, so the hash of any span of words costs two array look-ups.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -104,3 +106,15 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
         span *= 2
     rest = width - span
     return np.minimum(low[: len(low) - rest], low[rest:]) if rest else low
+
+
+def text_pieces(text: str, max_bytes: int, kinds: np.ndarray = NOT_SPACE) -> Iterator[str]:
+    """Cut a long text between words, into parts of about ``max_bytes``."""
+    data = text.encode()
+    done = 0
+    while done < len(data):
+        end = done + max_bytes
+        while end < len(data) and kinds[data[end]]:
+            end += 1
+        yield data[done:end].decode()
+        done = end
