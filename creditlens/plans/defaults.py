@@ -27,3 +27,6 @@ BATCH_CUTS = (
     dt.datetime(2025, 1, 1),
     dt.datetime(2025, 7, 1),
 )
+
+# How many times its usual amount a day must cost to be reported as a spike.
+SPIKE_FACTOR = 3.0

@@ -23,6 +23,7 @@ DEFAULT_PARAMS = {
     "cutoff": defaults.RESTATEMENT_CUTOFF,
     "first": defaults.HISTORY_FIRST,
     "last": defaults.HISTORY_LAST,
+    "factor": defaults.SPIKE_FACTOR,
 }
 
 

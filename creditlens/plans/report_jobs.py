@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.calendar import lookback_window
 from creditlens.operators import contracts as ops_contracts
+from creditlens.operators import drawdown as ops_drawdown
+from creditlens.operators import fetching as ops_fetching
 from creditlens.operators import forecast as ops_forecast
 from creditlens.operators import history as ops_history
 from creditlens.operators import report as ops_report
+from creditlens.operators import risk as ops_risk
+from creditlens.operators import spikes as ops_spikes
 from creditlens.operators import usage as ops_usage
 from creditlens.plans import defaults
-from creditlens.sources.tables import read_clean_cost_lines, read_contracts, read_cost_lines
+from creditlens.sources.tables import read_clean_cost_lines, read_contracts, read_cost_lines, read_responses
 
 
 def _lines(spark: SparkSession, tables_dir: str, clean_dir: str | None) -> DataFrame:
@@ -304,3 +308,29 @@ def forecast_method_backtest(
     lines = _lines(spark, tables_dir, clean_dir)
     data_end = lines.agg(F.max(F.to_date("usage_ts"))).first()[0]
     return ops_history.forecast_method_backtest(_active(spark, tables_dir), lines, first, last, data_end)
+
+
+def credit_drawdown(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
+    return ops_drawdown.credit_drawdown(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir))
+
+
+def overrun_probability(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = defaults.AS_OF,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_risk.overrun_probability(_active(spark, tables_dir), _lines(spark, tables_dir, clean_dir), as_of)
+
+
+def usage_fetch_plan(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
+    return ops_fetching.usage_fetch_plan(_active(spark, tables_dir), read_responses(spark, tables_dir), as_of)
+
+
+def spend_spikes(
+    spark: SparkSession,
+    tables_dir: str,
+    factor: float = defaults.SPIKE_FACTOR,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    return ops_spikes.spend_spikes(_lines(spark, tables_dir, clean_dir), factor)

@@ -41,6 +41,8 @@ JOBS = {
     "statistics_history": (report_jobs.statistics_history, "statistics_history"),
     "forecast_backtest": (report_jobs.forecast_backtest, "forecast_backtest"),
     "forecast_accuracy": (report_jobs.forecast_accuracy, "forecast_accuracy"),
+    "spend_spikes": (report_jobs.spend_spikes, "spend_spikes"),
+    "usage_fetch_plan": (report_jobs.usage_fetch_plan, "usage_fetch_plan"),
     "contract_scan": (source_jobs.contract_scan, "contract_scan"),
     "quarantine_report": (source_jobs.quarantine_report, "quarantine_report"),
     "contract_versions": (source_jobs.contract_versions, "contract_versions"),
