@@ -3,27 +3,34 @@
 Cost lines arrive in batches (cut by arrival time). Each batch is merged
 into a *ledger* kept in a state folder:
 
-``lines/batch=<b>/run=<r>/usage_month=<m>/``
-    the batch's lines not seen in any committed run (one row per
-    ``line_id``), partitioned by usage month. A new batch lists the usage
-    months it touches and its anti-join reads only those month partitions;
-``delta/batch=<b>/run=<r>/``
+``since=<snapshot>/lines/run=<r>/usage_month=<m>/``
+    the batch's lines that the ledger did not hold (one row per ``line_id``);
+``since=<snapshot>/delta/run=<r>/``
     the run's contribution to the kept table (tenant-day or contract-month
-    sums), with a ``_COMMITTED`` marker written last.
-
-The kept table is the sum of all committed deltas (``compact_ledger`` folds
-them into a base snapshot so reads stay small). What a batch is called does
-not matter: lines already in the ledger are dropped, wherever they came from,
-so merging a batch again adds only what is new in it. An attempt that died
-before its marker is ignored and redone. Late lines add to the day or month
-of their usage, however late they are. Nothing is ever deleted: runs are new
-folders.
+    sums), with a ``_COMMITTED`` marker written last;
+``base/run=<snapshot>/``
+    a snapshot of everything before: the summed rows, the lines of the months
+    that changed, and where the lines of every month lie.
+
+The kept table is the sum of the snapshot and the runs since. A merge looks
+at these runs and at the snapshot's lines of the batch's own usage months and
+ids, so its cost does not grow with the age of the ledger; ``compact_ledger``
+makes a new snapshot.
+
+What a batch is called does not matter: lines already in the ledger are
+dropped, wherever they came from, so merging a batch again adds only what is
+new in it. An attempt that died before its marker is ignored and redone. Late
+lines add to the day or month of their usage, however late they are. Nothing
+is ever deleted: runs are new folders.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,17 +59,59 @@ def arrival_batches(lines: DataFrame, cuts: Sequence[dt.datetime]) -> list[tuple
     return out
 
 
-def _committed(spark: SparkSession, state: str) -> set[str]:
-    """Ids of all committed runs."""
-    return {
-        run.rsplit("run=", 1)[1]
-        for batch_dir in storage.subfolders(spark, f"{state}/delta", "batch=")
-        for run in storage.committed_runs(spark, batch_dir)
-    }
-
-
-def _read_runs(spark: SparkSession, root: str, runs: set[str]) -> DataFrame | None:
-    return spark.read.parquet(root).filter(F.col("run").isin(sorted(runs))) if runs else None
+@dataclass(frozen=True)
+class _Ledger:
+    """What a ledger consists of at one moment: its snapshot and the runs that are not in it."""
+
+    state: str
+    base: str | None
+    runs: dict[str, list[str]]  # committed runs by the folder that they lie in
+    open_runs: list[tuple[str, str]]  # runs without a marker: dead, or still being written
+
+    @property
+    def since(self) -> str:
+        return f"since={self.base.rsplit('run=', 1)[1] if self.base else 'start'}"
+
+    def read_runs(self, spark: SparkSession, table: str) -> DataFrame | None:
+        found = None
+        for folder, runs in self.runs.items():
+            rows = spark.read.parquet(f"{self.state}/{folder}/{table}").filter(F.col("run").isin(runs)).drop("run")
+            found = rows if found is None else found.unionByName(rows)
+        return found
+
+
+def _ledger(spark: SparkSession, state: str) -> _Ledger:
+    base = storage.latest_run(spark, f"{state}/base")
+    ledger = _Ledger(state, base, {}, [])
+    folder = f"{state}/{ledger.since}/delta"
+    found = [(ledger.since, run.rsplit("run=", 1)[1]) for run in storage.subfolders(spark, folder, "run=")]
+    if base:
+        found += [tuple(row) for row in spark.read.parquet(f"{base}/open").select("folder", "run").collect()]
+    for where, run in found:
+        if storage.exists(spark, f"{state}/{where}/delta/run={run}/{storage.MARKER}"):
+            ledger.runs.setdefault(where, []).append(run)
+        else:
+            ledger.open_runs.append((where, run))
+    return ledger
+
+
+def _snapshot_lines(spark: SparkSession, ledger: _Ledger, months: Sequence[dt.date] | None = None) -> DataFrame | None:
+    """The snapshot's lines, of all usage months or of some."""
+    if not ledger.base:
+        return None
+    folders: dict[str, list[dt.date]] = {}
+    for month, folder in spark.read.parquet(f"{ledger.base}/months").select("usage_month", "folder").collect():
+        if months is None or month in months:
+            folders.setdefault(folder, []).append(month)
+    found = None
+    for folder, held in folders.items():
+        rows = spark.read.parquet(f"{ledger.state}/{folder}").filter(F.col("usage_month").isin(held))
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
+def _both(a: DataFrame | None, b: DataFrame | None) -> DataFrame | None:
+    return b if a is None else a if b is None else a.unionByName(b)
 
 
 def merge_batch(
@@ -75,7 +124,9 @@ def merge_batch(
 ) -> bool:
     """Merge raw lines into the ledger; False if it held all of them already.
 
-    With ``whole_rows`` the ledger keeps every column of the lines.
+    With ``whole_rows`` the ledger keeps every column of the lines. ``derive``
+    makes the run's contribution to the kept table out of the new lines; it
+    may read what the ledger held before them.
     """
     day = F.to_date("usage_ts").alias("usage_date")
     if whole_rows:
@@ -83,66 +134,77 @@ def merge_batch(
     else:
         new = distinct_projection(batch_lines.select("line_id", "tenant_id", day, "amount"))
     new = new.withColumn("usage_month", F.trunc("usage_date", "month"))
-    prior = _read_runs(spark, f"{state}/lines", _committed(spark, state))
-    if prior is not None:
-        # The months of this batch: a list bounded by the calendar, turned
-        # into a literal filter so only those ledger partitions are read.
-        months = [r[0] for r in batch_lines.select(F.trunc(day, "month").alias("m")).distinct().collect()]
-        prior = prior.filter(F.col("usage_month").isin(months))
-        new = new.join(prior.select("usage_month", "line_id"), ["usage_month", "line_id"], "left_anti")
-    run = f"r{storage.new_run_id()}"
-    lines_path = f"{state}/lines/batch={batch}/run={run}"
+    ledger = _ledger(spark, state)
+    if ledger.base or ledger.runs:
+        # The usage months of this batch and their line ids: a list bounded by the
+        # calendar, turned into literal filters on the folders and row groups to read.
+        month = F.trunc(day, "month").alias("month")
+        spans = batch_lines.groupBy(month).agg(F.min("line_id"), F.max("line_id")).collect()
+        prior = _both(_snapshot_lines(spark, ledger, [m for m, *_ in spans]), ledger.read_runs(spark, "lines"))
+        if prior is not None and spans:
+            of_batch = [(F.col("usage_month") == m) & F.col("line_id").between(low, high) for m, low, high in spans]
+            prior = prior.filter(reduce(or_, of_batch)).select("usage_month", "line_id")
+            new = new.join(prior, ["usage_month", "line_id"], "left_anti")
+    run = f"{storage.new_run_id()}-{batch}"
+    lines_path = f"{state}/{ledger.since}/lines/run={run}"
     new.hint("rebalance", "usage_month").write.partitionBy("usage_month").parquet(lines_path)
     new_lines = spark.read.schema(new.schema).parquet(lines_path)
     if new_lines.isEmpty():
         return False
-    delta_path = f"{state}/delta/batch={batch}/run={run}"
+    delta_path = f"{state}/{ledger.since}/delta/run={run}"
     derive(new_lines).write.parquet(delta_path)
     storage.commit(spark, delta_path)
     return True
 
 
 def ledger_lines(spark: SparkSession, state: str) -> DataFrame | None:
-    """All lines of the committed runs, each once; None before the first one."""
-    return _read_runs(spark, f"{state}/lines", _committed(spark, state))
+    """All lines of the ledger, each once; None before the first one."""
+    ledger = _ledger(spark, state)
+    return _both(_snapshot_lines(spark, ledger), ledger.read_runs(spark, "lines"))
 
 
-def _pending(spark: SparkSession, state: str) -> tuple[DataFrame | None, set[str]]:
-    """Rows to sum for the kept table, and the runs they cover."""
-    runs = _committed(spark, state)
-    base_run = storage.latest_run(spark, f"{state}/base")
-    if base_run is None:
-        deltas = _read_runs(spark, f"{state}/delta", runs)
-        return (deltas if deltas is None else deltas.drop("batch", "run")), runs
-    folded = {r[0] for r in spark.read.parquet(f"{base_run}/runs").collect()}
-    base = spark.read.parquet(f"{base_run}/rows")
-    deltas = _read_runs(spark, f"{state}/delta", runs - folded)
-    return (base if deltas is None else base.unionByName(deltas.drop("batch", "run"))), runs | folded
+def _rows_to_sum(spark: SparkSession, ledger: _Ledger) -> DataFrame | None:
+    base = spark.read.parquet(f"{ledger.base}/rows") if ledger.base else None
+    return _both(base, ledger.read_runs(spark, "delta"))
 
 
 def ledger_deltas(spark: SparkSession, state: str) -> DataFrame | None:
-    """Rows to sum for the kept table: the base snapshot and newer deltas."""
-    return _pending(spark, state)[0]
+    """Rows to sum for the kept table: the snapshot and newer deltas; None before the first merge."""
+    return _rows_to_sum(spark, _ledger(spark, state))
 
 
-def compact_ledger(spark: SparkSession, state: str, keys: list[str]) -> int:
-    """Fold the committed deltas into a new base snapshot; returns the runs it covers.
+def compact_ledger(spark: SparkSession, state: str, keys: list[str], least_runs: int = 1) -> int:
+    """Fold the runs since the last snapshot into a new one; returns how many there were.
 
-    The snapshot holds one row per key (numeric columns summed) and the list
-    of runs it covers; readers switch to it once it is committed, so the read
-    cost stops growing with the number of merges. Safe while a merge runs:
-    the runs are listed once, and one without its marker is left for later.
-    Nothing is deleted.
+    The snapshot holds one row per key (numeric columns summed). Lines are
+    rewritten for the usage months that the runs touched, in the order of
+    their ids; those of other months stay where they are. With fewer than
+    ``least_runs`` runs nothing happens. Safe while a merge runs: a run
+    without its marker is remembered and counts once it has it. Nothing is
+    deleted.
     """
-    rows, runs = _pending(spark, state)
-    if rows is None:
+    ledger = _ledger(spark, state)
+    n_runs = sum(map(len, ledger.runs.values()))
+    if n_runs < max(least_runs, 1):
         return 0
+    rows = _rows_to_sum(spark, ledger)
     sums = [F.sum(c).alias(c) for c in rows.columns if c not in keys]
-    run = f"{state}/base/run={storage.new_run_id()}"
-    rows.groupBy(*keys).agg(*sums).write.parquet(f"{run}/rows")
-    spark.createDataFrame([(r,) for r in sorted(runs)], "run string").write.parquet(f"{run}/runs")
-    storage.commit(spark, run)
-    return len(runs)
+    name = f"base/run={storage.new_run_id()}"
+    rows.groupBy(*keys).agg(*sums).write.parquet(f"{state}/{name}/rows")
+    new = ledger.read_runs(spark, "lines")
+    months = [row[0] for row in new.select("usage_month").distinct().collect()]
+    lines = _both(_snapshot_lines(spark, ledger, months), new)
+    lines.hint("rebalance", "usage_month").sortWithinPartitions("usage_month", "line_id").write.partitionBy("usage_month").parquet(
+        f"{state}/{name}/lines"
+    )
+    places = [(month, f"{name}/lines") for month in months]
+    if ledger.base:
+        kept = spark.read.parquet(f"{ledger.base}/months").select("usage_month", "folder").collect()
+        places += [(month, folder) for month, folder in kept if month not in months]
+    spark.createDataFrame(places, "usage_month date, folder string").write.parquet(f"{state}/{name}/months")
+    spark.createDataFrame(ledger.open_runs, "folder string, run string").write.parquet(f"{state}/{name}/open")
+    storage.commit(spark, f"{state}/{name}")
+    return n_runs
 
 
 def tenant_day_delta(new_lines: DataFrame) -> DataFrame:
@@ -154,6 +216,8 @@ def tenant_day_delta(new_lines: DataFrame) -> DataFrame:
 def current_daily_totals(spark: SparkSession, state: str) -> DataFrame:
     """The kept tenant-day table: sum of all committed deltas."""
     deltas = ledger_deltas(spark, state)
+    if deltas is None:
+        deltas = spark.createDataFrame([], f"tenant_id string, usage_date date, amount {MONEY}")
     totals = deltas.groupBy("tenant_id", "usage_date").agg(F.sum("amount").cast(MONEY).alias("amount"))
     return totals.select(
         "tenant_id",
@@ -190,6 +254,8 @@ def contract_month_delta(contracts: DataFrame) -> Callable[[DataFrame], DataFram
 
 def current_monthly_consumption(spark: SparkSession, state: str) -> DataFrame:
     deltas = ledger_deltas(spark, state)
+    if deltas is None:
+        deltas = spark.createDataFrame([], f"contract_id string, month date, amount {MONEY}")
     totals = deltas.groupBy("contract_id", "month").agg(F.sum("amount").cast(MONEY).alias("amount"))
     return totals.select(
         "contract_id",

@@ -165,9 +165,45 @@ def test_compaction_leaves_an_open_run_for_later(spark, tmp_path):
     state = str(tmp_path / "ledger")
     M.merge_batch(spark, state, "a", made_up_lines(spark), M.tenant_day_delta)
     before = M.current_daily_totals(spark, state).count()
-    open_run = f"{state}/delta/batch=b/run=r1"
+    open_run = f"{state}/since=start/delta/run=r1"
     M.ledger_deltas(spark, state).selectExpr("'new' as tenant_id", "usage_date", "amount", "n_lines").limit(1).write.parquet(open_run)
     M.compact_ledger(spark, state, ["tenant_id", "usage_date"])
     assert M.current_daily_totals(spark, state).count() == before
     M.storage.commit(spark, open_run)
     assert M.current_daily_totals(spark, state).count() == before + 1
+
+
+def test_merges_after_compaction_read_only_the_snapshot_and_newer_runs(spark, tmp_path):
+    state, lines = str(tmp_path / "ledger"), made_up_lines(spark)
+    keys = ["tenant_id", "usage_date"]
+
+    def files_read():
+        frames = [M.ledger_lines(spark, state), M.ledger_deltas(spark, state)]
+        return {path for df in frames for path in df.inputFiles()}
+
+    for i in range(1, 7):
+        M.merge_batch(spark, state, f"b{i}", lines.filter(f"line_id = {i}"), M.tenant_day_delta)
+    assert M.compact_ledger(spark, state, keys, least_runs=7) == 0
+    assert M.compact_ledger(spark, state, keys) == 6
+    assert not any("since=" in path for path in files_read())
+    assert not M.merge_batch(spark, state, "again", lines, M.tenant_day_delta)
+    late = spark.createDataFrame([(8, "t1", T(2024, 2, 3), Decimal("5"), None, T(2024, 5, 1))], P.LINE_SCHEMA)
+    assert M.merge_batch(spark, state, "late", late, M.tenant_day_delta)
+    assert not any("since=start" in path for path in files_read())
+    # The second snapshot rewrites the month that changed and refers to the first for the other.
+    assert M.compact_ledger(spark, state, keys) == 1
+    assert M.ledger_lines(spark, state).count() == 7
+    snapshots = {path.split("/run=")[1].split("/")[0] for path in M.ledger_lines(spark, state).inputFiles()}
+    assert len(snapshots) == 2
+    want = oracle.rows_of_spark(U.usage_summary(lines.unionByName(late), None, None, "DAILY"))
+    assert not oracle.diff(oracle.rows_of_spark(M.current_daily_totals(spark, state)), want)
+
+
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    contracts, lines = P.frames(spark)
+    folder = str(tmp_path / "tables")
+    contracts.write.parquet(f"{folder}/credit_contracts.parquet")
+    lines.filter("false").write.parquet(f"{folder}/cost_lines.parquet")
+    assert M.daily_usage_upsert(spark, folder).count() == 0
+    assert M.monthly_consumption_upsert(spark, folder).count() == 0
+    assert S.read_daily_usage(spark, str(tmp_path / "no-sink")).count() == 0
