@@ -58,6 +58,14 @@ def forecast_detail(contracts: DataFrame, lines: DataFrame, as_of: dt.date) -> D
     return detail_rows(rows, F.lit(as_of))
 
 
+def detail_from_history(contracts: DataFrame, history: DataFrame, as_of: dt.date) -> DataFrame:
+    """Forecast detail from the contracts' daily history (rows of ``trailing_daily_usage``)."""
+    means = history.groupBy("contract_id", cal.weekday_no(F.to_date("time_usage_started")).alias("weekday_no")).agg(
+        (F.sum("computed_amount").cast("double") / F.count(F.lit(1))).alias("mean_amount")
+    )
+    return detail_rows(means.join(contracts.select("contract_id", "end_date"), "contract_id"), F.lit(as_of))
+
+
 def detail_rows(rows: DataFrame, as_of) -> DataFrame:
     """Forecast detail from rows holding ``weekday_no``, ``mean_amount``, ``end_date``."""
     day_count = cal.remaining_weekday_count(as_of, "end_date", "weekday_no")

@@ -29,6 +29,23 @@ def _expand(buckets: DataFrame, unit: str) -> DataFrame:
     )
 
 
+def _uneven_totals(buckets: DataFrame, lines: DataFrame) -> DataFrame:
+    """Amounts of the lines inside each bucket, met by tenant and day."""
+    last = F.greatest(F.col("time_usage_ended") - F.expr("INTERVAL 1 MICROSECOND"), F.col("time_usage_started"))
+    spans = buckets.withColumn("day", F.explode(F.sequence(F.to_date("time_usage_started"), F.to_date(last))))
+    slim = lines.select("line_id", F.col("tenant_id").alias("spender"), "usage_ts", "amount")
+    once = slim if is_distinct(lines) else distinct_projection(slim)
+    inside = (
+        (F.col("tenant_id") == F.col("spender"))
+        & (F.col("day") == F.to_date("usage_ts"))
+        & (F.col("usage_ts") >= F.col("time_usage_started"))
+        & (F.col("usage_ts") < F.col("time_usage_ended"))
+    )
+    return spans.join(once, inside, "left").select(
+        "tenant_id", "granularity", "time_usage_started", "computed_amount", F.col("day").cast("timestamp").alias("slot"), "amount"
+    )
+
+
 def response_reconciliation(buckets: DataFrame, lines: DataFrame) -> DataFrame:
     """Buckets whose saved amount differs from the total rebuilt from lines.
 
@@ -38,9 +55,17 @@ def response_reconciliation(buckets: DataFrame, lines: DataFrame) -> DataFrame:
     and the others tenant-hour totals. The join key includes the slot, so a
     tenant with most of the lines is spread over many tasks instead of one
     range join per tenant. Day totals are summed from the hour totals, so the
-    lines are deduplicated once.
+    lines are deduplicated once. Buckets that do not start and end on full
+    hours are compared with single lines; one without any length holds none.
     """
     known = buckets.filter(F.col("computed_amount").isNotNull())
+    on_hours = (
+        (F.col("time_usage_started") == F.date_trunc("hour", "time_usage_started"))
+        & (F.col("time_usage_ended") == F.date_trunc("hour", "time_usage_ended"))
+        & (F.col("time_usage_started") < F.col("time_usage_ended"))
+    )
+    uneven = known.filter(~F.coalesce(on_hours, F.lit(False)))
+    known = known.filter(on_hours)
     midnight = (F.col("time_usage_started") == F.date_trunc("day", "time_usage_started")) & (
         F.col("time_usage_ended") == F.date_trunc("day", "time_usage_ended")
     )
@@ -51,6 +76,8 @@ def response_reconciliation(buckets: DataFrame, lines: DataFrame) -> DataFrame:
     by_day = _expand(known.filter(midnight), "day").join(daily, ["tenant_id", "slot"], "left")
     by_hour = _expand(known.filter(~midnight), "hour").join(hourly, ["tenant_id", "slot"], "left")
     totals = by_day.unionByName(by_hour)
+    if not uneven.isEmpty():
+        totals = totals.unionByName(_uneven_totals(uneven, lines))
     per_bucket = totals.groupBy("tenant_id", "granularity", "time_usage_started", "computed_amount").agg(
         F.sum("amount").cast(MONEY).alias("line_amount")
     )

@@ -70,7 +70,8 @@ def in_range(lines: DataFrame, start=None, end=None) -> DataFrame:
         cond = cond & (F.col("usage_ts") < utc_timestamp(end))
         if dated:
             cond = cond & (F.col("usage_date") <= _date(end))
-    return lines.filter(cond)
+    inside = lines.filter(cond)
+    return mark_distinct(inside) if is_distinct(lines) else inside
 
 
 def _once(source: DataFrame, slim: DataFrame) -> DataFrame:
@@ -318,12 +319,11 @@ def late_usage_restatement(contracts: DataFrame, lines: DataFrame, cutoff) -> Da
         per_line = slim.filter(F.col("amount").isNotNull())
     else:
         # A line counts at the cutoff if any copy of it had arrived by then.
-        per_line = slim.groupBy("line_id").agg(
-            F.first("tenant_id").alias("tenant_id"),
-            F.first("usage_date").alias("usage_date"),
-            F.first("amount").alias("amount"),
-            F.max("on_time").alias("on_time"),
-        ).filter(F.col("amount").isNotNull())
+        per_line = (
+            slim.filter(F.col("amount").isNotNull())
+            .groupBy("line_id", "tenant_id", "usage_date", "amount")
+            .agg(F.max("on_time").alias("on_time"))
+        )
     cut_amount = F.when(F.col("on_time"), F.col("amount"))
     daily = per_line.groupBy("tenant_id", "usage_date").agg(
         F.sum(cut_amount).alias("amount_cut"),

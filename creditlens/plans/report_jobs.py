@@ -227,7 +227,9 @@ def projected_exhaustion_date(
     clean_dir: str | None = None,
 ) -> DataFrame:
     contracts = _active(spark, tables_dir)
-    parts = ops_report.report_parts(contracts, _lines(spark, tables_dir, clean_dir), as_of)
+    # Later usage is what the forecast stands for; counting it as well would use the credit twice.
+    before = ops_usage.in_range(_lines(spark, tables_dir, clean_dir), end=as_of)
+    parts = ops_report.report_parts(contracts, before, as_of)
     return ops_report.projected_exhaustion(contracts, parts, as_of)
 
 

@@ -10,9 +10,9 @@ marker per run. A rerun for the same date writes a new run that replaces the
 earlier one for readers (:func:`read_report`); nothing is appended to or
 deleted from an earlier run.
 
-The statistics are computed from the monthly and forecast tables *as
-written*, so the cost lines are scanned once in full (monthly) and twice over
-the two-month lookback, never again for the statistics.
+The forecast detail is computed from the daily usage, and the statistics from
+the monthly and forecast tables, all *as written*. So the cost lines are
+scanned once in full (monthly) and once over the two-month lookback.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.calendar import lookback_window
 from creditlens.operators.contracts import active_contracts
-from creditlens.operators.forecast import forecast_detail
+from creditlens.operators.forecast import detail_from_history, forecast_detail
 from creditlens.operators.report import ReportParts, consumed_totals, statistics_from_parts
 from creditlens.operators.usage import monthly_consumption, trailing_daily_usage
 from creditlens.plans import defaults, storage
@@ -73,7 +73,8 @@ def write_report_tables(
     trailing_daily_usage(contracts, lines, lower, upper).sortWithinPartitions("contract_id").write.parquet(
         f"{run}/trailing_daily_usage"
     )
-    forecast_detail(contracts, lines, as_of).sortWithinPartitions("contract_id").write.parquet(
+    history = spark.read.parquet(f"{run}/trailing_daily_usage")
+    detail_from_history(contracts, history, as_of).sortWithinPartitions("contract_id").write.parquet(
         f"{run}/forecast_detail"
     )
     parts = ReportParts(
@@ -146,6 +147,22 @@ def first_active_contract(spark: SparkSession, tables_dir: str) -> str | None:
     return row[0]
 
 
+def _client(
+    spark: SparkSession, tables_dir: str, contract_id: str, clean_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The active contract with this id, if any, and the lines of its tenant.
+
+    The tenant is read first (one row) and becomes a literal filter on the
+    cost lines, so the scan reads only that tenant's lines (pushed to
+    parquet) instead of joining all of them.
+    """
+    contracts = active_contracts(read_contracts(spark, tables_dir)).filter(F.col("contract_id") == contract_id)
+    tenants = [r[0] for r in contracts.select("tenant_id").limit(1).collect()]
+    lines = _lines(spark, tables_dir, clean_dir)
+    # No such active contract: an empty report (a false filter, no row cap).
+    return contracts, lines.filter(F.col("tenant_id") == tenants[0]) if tenants else lines.filter(F.lit(False))
+
+
 def client_report_parts(
     spark: SparkSession,
     tables_dir: str,
@@ -153,17 +170,8 @@ def client_report_parts(
     as_of: dt.date = defaults.AS_OF,
     clean_dir: str | None = None,
 ) -> ClientReport:
-    """The report of one contract (exact id match), as four DataFrames.
-
-    The contract's tenant is read first (one row) and becomes a literal
-    filter on the cost lines, so the scan reads only that tenant's lines
-    (pushed to parquet) instead of joining all of them.
-    """
-    contracts = active_contracts(read_contracts(spark, tables_dir)).filter(F.col("contract_id") == contract_id)
-    tenants = [r[0] for r in contracts.select("tenant_id").limit(1).collect()]
-    lines = _lines(spark, tables_dir, clean_dir)
-    # No such active contract: an empty report (a false filter, no row cap).
-    lines = lines.filter(F.col("tenant_id") == tenants[0]) if tenants else lines.filter(F.lit(False))
+    """The report of one contract (exact id match), as four DataFrames."""
+    contracts, lines = _client(spark, tables_dir, contract_id, clean_dir)
     lower, upper = lookback_window(as_of)
     monthly = monthly_consumption(contracts, lines)
     detail = forecast_detail(contracts, lines, as_of)
@@ -182,7 +190,15 @@ def client_report(
     contract_id: str | None = None,
     as_of: dt.date = defaults.AS_OF,
     clean_dir: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Statistics row of one contract; defaults to the lowest active id."""
+    """Write one client's report; return its statistics row.
+
+    The monthly consumption, daily usage and forecast detail of the contract
+    are written beside the statistics (:func:`read_report` reads all four).
+    Defaults to the lowest active id.
+    """
     contract_id = contract_id if contract_id is not None else first_active_contract(spark, tables_dir)
-    return client_report_parts(spark, tables_dir, contract_id or "", as_of, clean_dir).statistics
+    contracts, lines = _client(spark, tables_dir, contract_id or "", clean_dir)
+    out_dir = out_dir or work_path(spark, "client-report")
+    return write_report_tables(spark, contracts, lines, as_of, out_dir).contract_statistics

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from creditlens.operators.responses import response_reconciliation as reconcile
 from creditlens.operators.versions import contract_versions as versions
+from creditlens.plans import storage
+from creditlens.session import work_path
 from creditlens.sources import contract_files, responses
 from creditlens.sources.tables import (
     read_clean_cost_lines,
@@ -17,14 +19,28 @@ from creditlens.sources.tables import (
 )
 
 
-def contract_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed contract rows of the valid landed config files."""
-    return contract_files.contract_scan(read_contract_files(spark, tables_dir))
+def _write_quarantine(spark: SparkSession, rows: DataFrame, out_dir: str) -> None:
+    run = f"{out_dir.rstrip('/')}/quarantine/run={storage.new_run_id()}"
+    rows.write.parquet(run)
+    storage.commit(spark, run)
 
 
-def contract_scan_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed config files that failed to parse, with the reasons."""
-    return contract_files.scan_contract_files(read_contract_files(spark, tables_dir)).quarantine
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """What the newest run of a job set aside below ``out_dir``, or None."""
+    run = storage.latest_run(spark, f"{out_dir.rstrip('/')}/quarantine")
+    return spark.read.parquet(run) if run else None
+
+
+def contract_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed contract rows of the valid landed config files.
+
+    Config files that failed to parse are written below ``out_dir`` with the
+    reasons; see :func:`read_quarantine`.
+    """
+    files = read_contract_files(spark, tables_dir)
+    quarantine = contract_files.scan_contract_files(files).quarantine
+    _write_quarantine(spark, quarantine, out_dir or work_path(spark, "contract-scan"))
+    return contract_files.contract_scan(files)
 
 
 def contract_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,13 +48,16 @@ def contract_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions(read_contracts(spark, tables_dir), parsed)
 
 
-def usage_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return responses.usage_items(read_responses(spark, tables_dir))
-
+def usage_items(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per bucket of the saved responses.
 
-def usage_items_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Saved responses whose payload is not valid JSON."""
-    return responses.flatten_responses(read_responses(spark, tables_dir)).quarantine
+    Responses whose payload is not valid JSON are written below ``out_dir``;
+    see :func:`read_quarantine`.
+    """
+    saved = read_responses(spark, tables_dir)
+    quarantine = responses.flatten_responses(saved).quarantine
+    _write_quarantine(spark, quarantine, out_dir or work_path(spark, "usage-items"))
+    return responses.usage_items(saved)
 
 
 def response_usage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

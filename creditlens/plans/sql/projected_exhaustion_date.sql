@@ -31,6 +31,7 @@ lines AS (
   SELECT DISTINCT ON (line_id) line_id, tenant_id, timezone('UTC', usage_ts) AS ts,
          CAST(timezone('UTC', usage_ts) AS DATE) AS d, amount, timezone('UTC', ingested_at) AS arrived
   FROM cost_lines
+  WHERE timezone('UTC', usage_ts) < ${as_of}
 ),
 monthly AS (
   SELECT c.contract_id, CAST(date_trunc('month', l.d) AS DATE) AS month, sum(l.amount) AS computed_amount

@@ -36,24 +36,37 @@ COST_LINE_SCHEMA = T.StructType(
 )
 
 
-def _start(
+DAILY_KEYS = ["tenant_id", "usage_date"]
+CONTRACT_KEYS = ["contract_id", "month"]
+
+# Merged micro-batches after which a stream folds its ledger into a new snapshot.
+SNAPSHOT_AFTER = 60
+
+
+def start_merging(
     spark: SparkSession,
     landing_dir: str,
     state_dir: str,
     checkpoint_dir: str,
     derive: Callable[[DataFrame], DataFrame],
+    keys: list[str],
     whole_rows: bool,
     available_now: bool,
     interval: str | None,
     files_per_trigger: int | None,
 ) -> StreamingQuery:
-    """Merge every micro-batch of landed files into the ledger at ``state_dir``."""
+    """Merge every micro-batch of landed files into the ledger at ``state_dir``.
+
+    ``derive`` makes rows with ``keys`` and numbers to add up; see
+    :func:`creditlens.plans.merge_jobs.merge_batch`.
+    """
     reader = spark.readStream.schema(COST_LINE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         merge_jobs.merge_batch(batch.sparkSession, state_dir, f"e{epoch:09d}", batch, derive, whole_rows)
+        merge_jobs.compact_ledger(batch.sparkSession, state_dir, keys, SNAPSHOT_AFTER)
 
     writer = reader.parquet(landing_dir).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
     when = {"availableNow": True} if available_now else {"processingTime": interval or "1 minute"}
@@ -74,8 +87,17 @@ def start_clean_line_stream(
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append each arriving line once to a clean table, partitioned by usage month."""
-    return _start(
-        spark, landing_dir, out_dir, checkpoint_dir, _lines_per_month, True, available_now, interval, files_per_trigger
+    return start_merging(
+        spark,
+        landing_dir,
+        out_dir,
+        checkpoint_dir,
+        _lines_per_month,
+        ["usage_month"],
+        True,
+        available_now,
+        interval,
+        files_per_trigger,
     )
 
 
@@ -98,7 +120,9 @@ def start_daily_usage_stream(
 ) -> StreamingQuery:
     """Keep tenant-day spend totals current as lines arrive."""
     derive = merge_jobs.tenant_day_delta
-    return _start(spark, landing_dir, sink_dir, checkpoint_dir, derive, False, available_now, interval, files_per_trigger)
+    return start_merging(
+        spark, landing_dir, sink_dir, checkpoint_dir, derive, DAILY_KEYS, False, available_now, interval, files_per_trigger
+    )
 
 
 def read_daily_usage(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -108,7 +132,7 @@ def read_daily_usage(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def compact_daily_usage(spark: SparkSession, sink_dir: str) -> int:
     """Fold the sink of :func:`start_daily_usage_stream` so that reads stay small."""
-    return merge_jobs.compact_ledger(spark, sink_dir, ["tenant_id", "usage_date"])
+    return merge_jobs.compact_ledger(spark, sink_dir, DAILY_KEYS)
 
 
 def start_contract_consumption_stream(
@@ -128,12 +152,14 @@ def start_contract_consumption_stream(
     the lines brings one row a day to the join.
     """
     derive = merge_jobs.contract_month_delta(contracts)
-    return _start(spark, landing_dir, sink_dir, checkpoint_dir, derive, False, available_now, interval, files_per_trigger)
+    return start_merging(
+        spark, landing_dir, sink_dir, checkpoint_dir, derive, CONTRACT_KEYS, False, available_now, interval, files_per_trigger
+    )
 
 
 def compact_contract_consumption(spark: SparkSession, sink_dir: str) -> int:
     """Fold the sink of :func:`start_contract_consumption_stream` so that reads stay small."""
-    return merge_jobs.compact_ledger(spark, sink_dir, ["contract_id", "month"])
+    return merge_jobs.compact_ledger(spark, sink_dir, CONTRACT_KEYS)
 
 
 def read_contract_consumption(spark: SparkSession, sink_dir: str, contracts: DataFrame) -> DataFrame:

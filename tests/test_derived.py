@@ -16,6 +16,7 @@ from creditlens.operators import forecast as FC
 from creditlens.operators import history as H
 from creditlens.operators import report as R
 from creditlens.operators import usage as U
+from creditlens.plans import report_jobs
 from creditlens.sources.tables import read_contracts, read_cost_lines
 
 D = dt.date
@@ -184,3 +185,36 @@ def test_projected_exhaustion_matches_day_by_day_running_sum(spark):
     # The weekly total is zero, but the first Monday alone covers the 30 left.
     assert got["X5"].exhaustion_date == D(2023, 11, 20)
     assert got["X7"].status == "lasts" and got["X8"].status == "lasts" and got["X9"].status is None
+
+
+def test_credit_spent_after_the_report_date_is_not_exhausted(spark, tmp_path):
+    # Made-up rows: 10 a day; the last credit goes after the report date.
+    folder, as_of = str(tmp_path), D(2023, 11, 15)
+    contract = ("Y", "Late", "t", Decimal("900.00"), D(2023, 9, 1), D(2024, 6, 30), None, dt.datetime(2023, 9, 1))
+    start = dt.datetime(2023, 9, 1, 12)
+    days = [start + dt.timedelta(days=i) for i in range(120)]
+    lines = [(i, "t", day, Decimal(10), "s", day) for i, day in enumerate(days)]
+    spark.createDataFrame([contract], P.CONTRACT_SCHEMA).write.parquet(f"{folder}/credit_contracts.parquet")
+    spark.createDataFrame(lines, P.LINE_SCHEMA).write.parquet(f"{folder}/cost_lines.parquet")
+    row = report_jobs.projected_exhaustion_date(spark, folder, as_of).first()
+    # 75 days are spent; 150 last for 15 more days from the 15th on.
+    assert (row["status"], row["balance"], row["exhaustion_date"]) == ("runs_out", 150.0, D(2023, 11, 29))
+
+
+def test_buckets_between_full_hours_are_compared_with_lines(spark):
+    from creditlens.operators.responses import response_reconciliation
+
+    # Made-up buckets: one of 90 minutes that agrees, one that does not, one without length.
+    t = dt.datetime
+    lines = [(i, "t", t(2024, 1, 1, 23, 15) + dt.timedelta(minutes=30 * i), Decimal(1), "s", t(2024, 1, 2)) for i in range(6)]
+    buckets = [
+        ("t", "HOURLY", t(2024, 1, 1, 23, 10), t(2024, 1, 2, 0, 40), Decimal(3)),
+        ("t", "HOURLY", t(2024, 1, 1, 23, 30), t(2024, 1, 2, 0, 15), Decimal(5)),
+        ("t", "HOURLY", t(2024, 1, 1, 23, 0), t(2024, 1, 1, 23, 0), Decimal(7)),
+    ]
+    schema = "tenant_id string, granularity string, time_usage_started timestamp, time_usage_ended timestamp, computed_amount decimal(38,6)"
+    found = response_reconciliation(spark.createDataFrame(buckets, schema), spark.createDataFrame(lines, P.LINE_SCHEMA)).collect()
+    assert {(r["time_usage_started"], r["line_amount"], r["difference"]) for r in found} == {
+        (t(2024, 1, 1, 23, 30), Decimal(1), Decimal(4)),
+        (t(2024, 1, 1, 23, 0), None, Decimal(7)),
+    }

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import oracle
-from creditlens.plans import defaults, report_jobs, report_writer
+from creditlens.plans import defaults, report_jobs, report_writer, source_jobs
 
 
 def test_report_round_trip_and_rerun(spark, sf001, tmp_path):
@@ -36,3 +36,23 @@ def test_client_report_side_outputs(spark, sf001):
         everyone = [r for r in oracle.rows_of_spark(getattr(report_jobs, name)(spark, sf001)) if r[0] == cid]
         assert not oracle.diff(mine, everyone), name
     assert report_writer.client_report(spark, sf001, contract_id="no such contract").count() == 0
+
+
+def test_client_report_writes_its_side_tables(spark, sf001, tmp_path):
+    out = str(tmp_path / "client")
+    row = report_writer.client_report(spark, sf001, out_dir=out).collect()
+    written = report_writer.read_report(spark, out, defaults.AS_OF)
+    parts = report_writer.client_report_parts(spark, sf001, row[0]["contract_id"])
+    for name in report_writer.REPORT_TABLES:
+        want = parts.statistics if name == "contract_statistics" else getattr(parts, name)
+        assert not oracle.diff(oracle.rows_of_spark(getattr(written, name)), oracle.rows_of_spark(want)), name
+
+
+def test_scans_write_what_they_set_aside(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.1"
+    everything = {(r["source"], r["item"], r["reason"]) for r in source_jobs.quarantine_report(spark, folder).collect()}
+    found = set()
+    for job, source in ((source_jobs.contract_scan, "contract_files"), (source_jobs.usage_items, "usage_responses")):
+        assert job(spark, folder, out_dir=str(tmp_path / source)).count()
+        found |= {(source, str(r[0]), r["reason"]) for r in source_jobs.read_quarantine(spark, str(tmp_path / source)).collect()}
+    assert found == everything and len({source for source, *_ in found}) == 2
