@@ -77,7 +77,8 @@ def exact_duplicates(
     )
     hashed = work_table(hashed, "exact-hashes")
 
-    groups = (
+    # Written first, so that Spark can split the join where one text has very many copies.
+    groups = work_table(
         hashed.where("full_hash is not null")
         .groupBy("full_hash")
         .agg(
@@ -85,7 +86,8 @@ def exact_duplicates(
             F.min(F.struct((-F.col("n_chars")).alias("longest"), "doc_id")).alias("best"),
         )
         .where("group_size > 1")
-        .select(F.col("full_hash").alias("join_key"), "group_size", F.col("best.doc_id").alias("keep_id"), F.lit(True).alias("found"))
+        .select(F.col("full_hash").alias("join_key"), "group_size", F.col("best.doc_id").alias("keep_id"), F.lit(True).alias("found")),
+        "exact-groups",
     )
     # Rows without candidates get keys of their own, so that they spread over all tasks.
     keyed = hashed.withColumn("join_key", F.coalesce("full_hash", F.xxhash64("doc_id").cast("string")))

@@ -16,11 +16,13 @@ own, so no task holds more than one group and nothing is shuffled.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,22 +43,76 @@ PIECE_SCHEMA = (
 )
 
 
+def _token_bytes(token: str) -> bytes:
+    """The bytes that a token of a byte-level vocabulary stands for."""
+    return bytes(_BYTE_OF[sign] for sign in token)
+
+
+# Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_OTHERS = [byte for byte in range(256) if byte not in _PRINTABLE]
+_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {chr(256 + i): byte for i, byte in enumerate(_OTHERS)}
+
+# Signs that stand for the end of a run and of a word while words are encoded together.
+END_OF_RUN, END_OF_WORD = "\x01", "\x02"
+# Latin, Greek and Cyrillic; words with later signs are left to the tokenizer itself.
+LAST_SIMPLE_SIGN = "\u052f"
+# Stands for the empty word: white space beyond ASCII has no tokens either.
+EMPTY = "\xa0"
+# Bytes of text that are split into words at a time.
+SPLIT_BYTES = 2 << 20
+
+
 class WordTokenizer:
     """Token ids of many texts at once, for vocabularies that ignore white space and case.
 
     Such a tokenizer never joins words, so each distinct word is encoded once.
+    New words are encoded together: a run of letters or signs ends with a mark
+    that takes the place of the vocabulary's end-of-word suffix, so the merges
+    of bytes give the same tokens as the tokenizer.
     """
 
     def __init__(self, definition: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, np.ndarray] = {}
+        parsed = json.loads(definition)
+        suffix = parsed["model"]["end_of_word_suffix"]
+        ranks = {
+            _token_bytes(token.removesuffix(suffix)) + END_OF_RUN.encode() * token.endswith(suffix): number
+            for token, number in parsed["model"]["vocab"].items()
+        }
+        self._merge = Encoding(
+            "words", pat_str=f"[^{END_OF_RUN}{END_OF_WORD}]+{END_OF_RUN}|{END_OF_WORD}", mergeable_ranks=ranks, special_tokens={}
+        )
+        self._end_of_word = ranks[END_OF_WORD.encode()]
+        runs = parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        # The normalizer has turned all white space into spaces.
+        self._runs = regex.compile(runs.replace(r"\s", f" {END_OF_WORD}"))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        self._ids, self._sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, np.uint32) for x in found]
 
+    def _learn(self, words: list[str]) -> None:
+        simple = [w for w in words if max(w) <= LAST_SIMPLE_SIGN and min(w) > END_OF_WORD]
+        joined = self._tokenizer.normalizer.normalize_str("".join([w + END_OF_WORD for w in simple]))
+        marked = self._runs.sub(f"\\g<0>{END_OF_RUN}", joined).replace(" ", "")
+        ids = np.array(self._merge.encode_ordinary(marked), np.uint32)
+        ends = np.flatnonzero(ids == self._end_of_word)
+        sizes = np.diff(ends, prepend=-1) - 1
+        others = sorted(set(words).difference(simple)) if len(simple) < len(words) else []
+        by_word = self._encode(others)
+        self._known.update(zip([*simple, *others], range(len(self._known), len(self._known) + len(words))))
+        self._ids = np.concatenate([self._ids, ids[ids != self._end_of_word], *by_word])
+        self._sizes = np.concatenate([self._sizes, sizes, np.array([len(x) for x in by_word], np.int64)])
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text; a null text has none."""
         texts = pc.fill_null(texts, "")
@@ -65,18 +121,20 @@ class WordTokenizer:
         split = pc.ascii_split_whitespace(pc.ascii_lower(pc.if_else(pa.array(special), "", texts)))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
+        if "" in words:
+            # Leading and trailing white space leave empty words.
+            words[words.index("")] = EMPTY
         new = [w for w in words if w not in self._known]
         if len(self._known) + len(new) > KNOWN_WORDS:
-            self._known, new = {}, words
-        self._known.update(zip(new, self._encode(new)))
-
-        by_word = [self._known[w] for w in words]
-        sizes = np.array([len(x) for x in by_word], np.int64)
-        flat = np.concatenate([*by_word, np.zeros(0, np.uint32)])
-        begins = np.cumsum(sizes) - sizes
-        at = coded.indices.to_numpy()
-        ends = np.concatenate([[0], np.cumsum(sizes[at])])
-        ids = flat[np.repeat(begins[at] - ends[:-1], sizes[at]) + np.arange(ends[-1])]
+            self._forget()
+            new = words
+        if new:
+            self._learn(new)
+
+        number = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
+        begins, sizes = (np.cumsum(self._sizes) - self._sizes)[number], self._sizes[number]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self._ids[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
         offsets = np.asarray(split.offsets)
         cuts = ends[offsets - offsets[0]]
         out = [ids[lo:hi] for lo, hi in zip(cuts[:-1], cuts[1:])]
@@ -221,7 +279,7 @@ def pack_documents(
         encoder, end = WordTokenizer(tokenizer), np.array([END_OF_DOCUMENT], np.uint32)
         # Sequence numbers are unique across tasks: the task, then a running number.
         ids, tokens, held, first = [], [], 0, TaskContext.get().partitionId() << 40
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SPLIT_BYTES):
             ids += part.column("doc_id").to_pylist()
             tokens += [np.concatenate([t, end]) for t in encoder.encode(part.column("text"))]
             held += sum(map(len, tokens[-part.num_rows :]))

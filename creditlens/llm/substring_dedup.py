@@ -1,11 +1,11 @@
-"""Removal of passages that repeat across documents, by relative Lempel-Ziv parsing.
+"""Removal of passages that repeat across documents, by reference blocks.
 
 Every document is cut into blocks of overlapping windows at content-defined
-anchors, and the first document that holds a block becomes its reference. A
-document is parsed against all reference blocks, left to right: a factor that
-copies a whole block of an earlier document is a duplicate at once. Where a
-factor ends inside a block, the windows of that block are looked up one by
-one, so a passage is found to the exact word however it is embedded.
+anchors, and the first document that holds a block becomes its reference. All
+documents are compared with all reference blocks in one join: what copies a
+whole block of an earlier document is a duplicate at once. Where a copied
+passage begins or ends inside a block, the windows of that block are looked
+up one by one, so a passage is found to the exact word however it is embedded.
 
 A block is the stretch of neighbouring windows with the same anchor, the
 smallest hash of a few words inside the window. Equal windows have equal
@@ -132,9 +132,9 @@ def duplicate_spans(
     reference = blocks.groupBy("block").agg(
         F.min("doc_id").alias("source"), F.max("doc_id").alias("last"), F.min("anchor").alias("anchor")
     )
-    copied = blocks.join(reference.where("source < last").select("block", "source"), "block").where(
-        "source < doc_id"
-    )
+    # Written first, so that Spark can split the join where very many documents share a passage.
+    repeated = work_table(reference.where("source < last").select("block", "source"), "repeated-blocks")
+    copied = blocks.join(repeated, "block").where("source < doc_id")
 
     # Different blocks with one anchor may still share some of their windows.
     disputed = reference.groupBy("anchor").count().where("count > 1").select("anchor")
@@ -146,11 +146,12 @@ def duplicate_spans(
         texts.mapInArrow(_window_rows(window, unclear), "block long, doc_id long, start int"),
         "text-windows",
     )
-    first = (
+    first = work_table(
         windows.groupBy("block")
         .agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
         .where("source < last")
-        .select("block", "source")
+        .select("block", "source"),
+        "repeated-windows",
     )
     boundary = windows.join(first, "block").where("source < doc_id")
     return copied.select("doc_id", "start", "n_windows").unionByName(

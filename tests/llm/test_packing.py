@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from creditlens.llm import jobs
 from creditlens.llm.common import tokenizer_file
-from creditlens.llm.packing import pack, pack_documents
+from creditlens.llm.packing import WordTokenizer, pack, pack_documents
 
 WINDOW = 2048
 # Made-up texts: nulls, blanks, special names, contractions, rare scripts and one very long text.
@@ -79,3 +84,30 @@ def test_combinations_fill_most_windows_without_cuts():
     sizes = np.repeat([1000, 1048, 700, 648], [40, 40, 60, 30])
     pieces = pack(sizes)
     assert len(pieces) == len(sizes)
+
+
+def test_every_token_is_made_by_its_own_merges():
+    """Then merging bytes by the rank of the result is the same as merging them by the rank of the pair."""
+    model = json.loads(tokenizer_file("word_bpe_49k.json"))["model"]
+    rank = {tuple(pair): number for number, pair in enumerate(model["merges"])}
+    for first, second in rank:
+        text, suffix = (first + second).removesuffix("</w>"), "</w>" * (first + second).endswith("</w>")
+        parts = [*text[:-1], text[-1] + suffix]
+        while len(parts) > 1:
+            at = min(range(len(parts) - 1), key=lambda i: rank.get((parts[i], parts[i + 1]), len(rank)))
+            assert (parts[at], parts[at + 1]) in rank, text
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.characters(blacklist_categories=["Cs"]), max_size=30), min_size=1, max_size=5))
+def test_ids_are_those_of_the_tokenizer(texts):
+    definition = tokenizer_file("word_bpe_49k.json").decode()
+    plain = Tokenizer.from_str(definition)
+    for ids, text in zip(_words(definition).encode(pa.array(texts)), texts):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+@lru_cache
+def _words(definition):
+    return WordTokenizer(definition)
