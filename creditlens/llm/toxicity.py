@@ -1,17 +1,14 @@
-"""Toxicity by the nearest labelled examples, with votes weighted by similarity.
-
-1. Words that are much more frequent in toxic examples than in others become
-   the terms. Near copies among the examples count once, so that a text
-   copied many times does not turn its own words into terms.
-2. Every document is a vector of its terms, weighted by TF-IDF with document
-   frequencies of the whole table.
-3. The most similar examples by exact cosine are found with an inverted index
+"""Toxicity by the nearest labelled examples, with votes weighted by distance.
+
+1. Every document is a TF-IDF vector of all its words, with document
+   frequencies of the whole table. Words that are more frequent in toxic
+   examples weigh more, the surer that is; no word is left out.
+2. The most similar examples by exact cosine are found with an inverted index
    in blocks: the largest weight of each term in a block bounds every score in
    it, and blocks that cannot reach the best scores so far are skipped.
-4. The votes of the neighbours, weighted by similarity, are calibrated on the
-   examples, each one without its own vote.
-
-Documents without any term are nowhere near a toxic example.
+3. The nearer an example, the more its vote counts: a copy of a labelled text
+   is decided by that text, however rare its words are. Votes are calibrated
+   on the examples, each one without its own vote.
 """
 
 from __future__ import annotations
@@ -28,16 +25,17 @@ from creditlens.llm.common import slices, work_table
 from creditlens.llm.labels import labelled_sample
 from creditlens.llm.words import LETTERS, Spans, Words
 
-# Labelled documents that examples are taken from, at most.
-SAMPLE_ROWS = 50_000
-# Terms, at most; those that tell most are taken.
-MOST_TERMS = 4096
-# How many times as frequent a term is in toxic examples, and how sure that must be (log-likelihood ratio).
-LEAST_LIFT = 3
-LEAST_EVIDENCE = 30.0
+# Labelled documents that serve as examples, at most.
+SAMPLE_ROWS = 12_000
+# Weight of a word that does not mark toxic examples, beside 1 for one that surely does,
+# and the evidence (log-likelihood ratio) that makes a word half sure.
+PLAIN_WEIGHT = 0.02
+HALF_SURE = 30.0
 NEIGHBOURS = 10
-BLOCK = 64
-# Similarity given to the vote of the average example without terms.
+BLOCK = 256
+# Added to the distance of each neighbour; a copy has none.
+LEAST_DISTANCE = 0.02
+# Vote of the average example.
 PRIOR_WEIGHT = 0.2
 LEAST_SCORE = 0.5
 
@@ -48,130 +46,135 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.first
 
 
-def _copy_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The smallest hash of five words in a row: near copies mostly share it."""
-    for part in slices(batches, "text"):
-        hashes, first = _words(part.column("text"))
-        spans, keys = Spans(hashes), []
-        for lo, hi in zip(first[:-1], first[1:]):
-            at = np.arange(lo, max(hi - 4, lo + 1))
-            keys.append(int(spans.hash(at, np.minimum(at + 5, hi)).min().view(np.int64)))
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(keys, pa.int64())], ["doc_id", "copy"])
+def _vectors(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct words of each text and how often they occur."""
+    hashes, first = _words(texts)
+    for lo, hi in zip(first[:-1], first[1:]):
+        yield np.unique(hashes[lo:hi], return_counts=True)
 
 
-def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other examples each word occurs."""
+def _example_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word vectors of the examples, with one hash of the whole text and one that near copies mostly share."""
     for part in slices(batches, "text"):
         hashes, first = _words(part.column("text"))
-        toxic = part.column("label").to_numpy()
-        doc = np.repeat(np.arange(len(toxic)), np.diff(first))
-        order = np.lexsort((doc, hashes))
-        hashes, doc = hashes[order], doc[order]
-        once = np.ones(len(doc), bool)
-        once[1:] = (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1])
-        word, of = np.unique(hashes[once], return_inverse=True)
-        label = toxic[doc[once]]
-        counts = [np.bincount(of, label == i, len(word)).astype(np.int64) for i in (1, 0)]
-        yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), *map(pa.array, counts)], ["word", "toxic", "other"])
-
-
-def _terms(examples: DataFrame) -> np.ndarray:
-    """Sorted hashes of the words that mark toxic examples."""
-    total = examples.agg(F.sum("label").alias("toxic"), F.count("label").alias("all")).first()
-    toxic, other = float(total["toxic"] or 0), float(total["all"] - (total["toxic"] or 0))
-    if not toxic or not other:
-        return np.zeros(0, np.int64)
-    counts = examples.mapInArrow(_word_rows, "word long, toxic long, other long").groupBy("word").agg(
-        F.sum("toxic").alias("t"), F.sum("other").alias("o")
-    )
-    expected = (F.col("t") + F.col("o")) / (toxic + other)
-
-    def part(n, size):
-        return F.when(n > 0, n * F.log(n / (expected * size))).otherwise(0.0)
-
-    marked = counts.where(F.col("t") / toxic >= LEAST_LIFT * F.col("o") / other)
-    marked = marked.withColumn("evidence", 2 * (part(F.col("t"), toxic) + part(F.col("o"), other))).where(F.col("evidence") >= LEAST_EVIDENCE)
-    chosen = marked.orderBy(F.desc("evidence"), "word").limit(MOST_TERMS).select("word").collect()
-    return np.sort(np.array([r["word"] for r in chosen], np.int64))
+        spans, whole, near, terms, counts = Spans(hashes), [], [], [], []
+        for lo, hi in zip(first[:-1], first[1:]):
+            term, count = np.unique(hashes[lo:hi], return_counts=True)
+            at = np.arange(lo, max(hi - 4, lo + 1))
+            whole.append(int(spans.hash(np.array([lo]), np.array([hi]))[0].view(np.int64)))
+            near.append(int(spans.hash(at, np.minimum(at + 5, hi)).min().view(np.int64)))
+            terms.append(term.tobytes())
+            counts.append(count.astype(np.int32).tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), part.column("label"), pa.array(whole), pa.array(near), pa.array(terms), pa.array(counts)],
+            ["doc_id", "label", "whole", "near", "terms", "counts"],
+        )
 
 
-def _vector_rows(terms: np.ndarray):
-    # Most words are ruled out by their last bits alone.
-    possible = np.zeros(1 << 16, bool)
-    possible[terms & 0xFFFF] = True
+def _frequency_rows(vocabulary: np.ndarray):
+    """In how many texts of a task each word of the vocabulary occurs; number -1 counts the texts."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_by, texts = np.zeros(len(vocabulary), np.int64), 0
         for part in slices(batches, "text"):
             hashes, first = _words(part.column("text"))
-            hashes = hashes.view(np.int64)
-            at = np.flatnonzero(possible[hashes & 0xFFFF])
-            term = np.searchsorted(terms, hashes[at])
-            found = terms[np.minimum(term, len(terms) - 1)] == hashes[at] if len(terms) else np.zeros(0, bool)
-            doc = np.searchsorted(first, at[found], "right") - 1
-            pairs, counts = np.unique(doc * max(len(terms), 1) + term[found], return_counts=True)
-            ends = np.searchsorted(pairs, np.arange(part.num_rows + 1) * max(len(terms), 1)).astype(np.int32)
-            lists = [
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32)))
-                for values in (pairs % max(len(terms), 1), counts)
-            ]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *lists], ["doc_id", "terms", "counts"])
+            at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+            known = np.flatnonzero(vocabulary[at] == hashes)
+            doc = np.searchsorted(first, known, "right") - 1
+            held_by += np.bincount(np.unique(doc << 32 | at[known]) & 0xFFFFFFFF, minlength=len(vocabulary))
+            texts += part.num_rows
+        word = np.flatnonzero(held_by)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(word, -1)), pa.array(np.append(held_by[word], texts))], ["word", "held_by"]
+        )
 
     return rows
 
 
+def _telling(terms: list[np.ndarray], labels: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """How surely each word marks toxic examples, from 0 to 1."""
+    n = [max(int((labels == label).sum()), 1) for label in (1, 0)]
+    held = [
+        np.bincount(np.searchsorted(vocabulary, np.concatenate([*(t for t, own in zip(terms, labels) if own == label), vocabulary[:0]])), minlength=len(vocabulary))
+        for label in (1, 0)
+    ]
+    share = (held[0] + held[1]) / sum(n)
+    evidence = np.zeros(len(vocabulary))
+    for count, size in zip(held, n):
+        evidence += 2 * count * np.log(np.maximum(count, 1) / np.maximum(share * size, 1e-9))
+    evidence[held[0] / n[0] <= held[1] / n[1]] = 0
+    return (evidence / (evidence + HALF_SURE)) ** 2
+
+
 class ExampleIndex:
-    """Labelled vectors in blocks, with the largest weight of every term in each block."""
+    """Labelled vectors in blocks, with the largest weight of every term in each block.
+
+    ``vocabulary`` holds the sorted terms of all examples and ``weight`` theirs;
+    other terms have ``unknown_weight``. ``common`` tells how frequent each term
+    is: examples with the same frequent term share a language, hence a block.
+    """
 
-    def __init__(self, ids: list, vectors: list[tuple[np.ndarray, np.ndarray]], labels: list[int], idf: np.ndarray):
-        self.idf = idf
-        weighted = [(terms, self.weights(terms, counts)) for terms, counts in vectors]
-        # Examples with the same strongest term share blocks, which keeps the bounds tight.
-        order = sorted(range(len(ids)), key=lambda i: (int(weighted[i][0][weighted[i][1].argmax()]), -weighted[i][1].max(), ids[i]))
+    def __init__(self, ids, vectors, labels, vocabulary: np.ndarray, weight: np.ndarray, unknown_weight: float, common: np.ndarray):
+        self.vocabulary, self.weight, self.unknown_weight = vocabulary, weight.astype(np.float32), unknown_weight
+        weighted = [self.weights(terms, counts) for terms, counts in vectors]
+        strongest = [int(terms[values.argmax()]) if values.max() > 0.5 else -1 for terms, values in weighted]
+        usual = [int(terms[common[terms].argmax()]) for terms, _ in weighted]
+        order = sorted(range(len(ids)), key=lambda i: (strongest[i], usual[i], ids[i]))
         self.ids = np.array([ids[i] for i in order], np.int64)
         self.labels = np.array([labels[i] for i in order], float)
         sizes = [len(weighted[i][0]) for i in order]
         self.begins = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-        self.terms = np.concatenate([*(weighted[i][0] for i in order), np.zeros(0, np.int64)]).astype(np.int64)
-        self.values = np.concatenate([*(weighted[i][1] for i in order), np.zeros(0)])
+        self.terms = np.concatenate([*(weighted[i][0] for i in order), np.zeros(0, np.int64)]).astype(np.int32)
+        self.values = np.concatenate([*(weighted[i][1] for i in order), np.zeros(0)]).astype(np.float32)
         self.n_blocks = -(-len(ids) // BLOCK)
-        block = np.repeat(np.arange(len(order)) // BLOCK, sizes)
-        self.most: list[tuple[np.ndarray, np.ndarray]] = []
-        by_term = np.argsort(self.terms, kind="stable")
-        cuts = np.searchsorted(self.terms[by_term], np.arange(len(idf) + 1))
-        for lo, hi in zip(cuts[:-1], cuts[1:]):
-            at = by_term[lo:hi]
-            blocks, first = np.unique(block[at], return_index=True)
-            self.most.append((blocks, np.maximum.reduceat(self.values[at], first) if len(at) else np.zeros(0)))
-
-    def weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return weights / np.linalg.norm(weights)
+        # One entry for each term and block, by term.
+        cell = self.terms.astype(np.int64) * max(self.n_blocks, 1) + np.repeat(np.arange(len(order)) // BLOCK, sizes)
+        by_cell = np.argsort(cell, kind="stable")
+        cells, first = np.unique(cell[by_cell], return_index=True)
+        self.most = np.maximum.reduceat(self.values[by_cell], first) if len(first) else self.values
+        self.most_block = (cells % max(self.n_blocks, 1)).astype(np.int32)
+        self.most_first = np.searchsorted(cells, np.arange(len(vocabulary) + 1) * max(self.n_blocks, 1))
+        self._query = np.zeros(0, np.float32)
+
+    def weights(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The known terms of a text and their weights, in a vector of length one with the unknown ones."""
+        at = np.minimum(np.searchsorted(self.vocabulary, terms), max(len(self.vocabulary) - 1, 0))
+        known = self.vocabulary[at] == terms if len(self.vocabulary) else np.zeros(len(terms), bool)
+        weights = 1 + np.log(counts)
+        weights[~known] *= self.unknown_weight
+        weights[known] *= self.weight[at[known]]
+        return at[known], weights[known] / np.linalg.norm(weights)
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray, own: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Positions and similarities of the nearest examples other than ``own``."""
-        query, bounds = np.zeros(len(self.idf)), np.zeros(self.n_blocks)
-        query[terms] = self.weights(terms, counts)
-        for term in terms:
-            blocks, most = self.most[term]
-            bounds[blocks] += query[term] * most
+        terms, weights = self.weights(terms, counts)
+        if len(self._query) != len(self.vocabulary):
+            self._query = np.zeros(len(self.vocabulary), np.float32)
+        first = self.most_first[terms]
+        n = self.most_first[terms + 1] - first
+        cell = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        # A little more than the sum, as numbers of single precision are rounded.
+        bounds = np.bincount(self.most_block[cell], np.repeat(weights, n) * self.most[cell], self.n_blocks) * (1 + 1e-5)
+        self._query[terms] = weights
         best_at, best = np.zeros(0, np.int64), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= (best[-1] if len(best) == NEIGHBOURS else 0):
                 break
             lo, hi = block * BLOCK, min((block + 1) * BLOCK, len(self.ids))
             part = slice(self.begins[lo], self.begins[hi])
-            scores = np.add.reduceat(query[self.terms[part]] * self.values[part], self.begins[lo:hi] - self.begins[lo])
+            scores = np.add.reduceat(self._query[self.terms[part]] * self.values[part], self.begins[lo:hi] - self.begins[lo])
             at = np.arange(lo, hi)[(scores > 0) & (self.ids[lo:hi] != own)]
             best_at, best = np.concatenate([best_at, at]), np.concatenate([best, scores[at - lo]])
             order = np.argsort(-best, kind="stable")[:NEIGHBOURS]
             best_at, best = best_at[order], best[order]
+        self._query[terms] = 0
         return best_at, best
 
-
-def _vote(labels: np.ndarray, similarities: np.ndarray, prior: float) -> float:
-    """The log odds of the weighted vote."""
-    share = (similarities @ labels + PRIOR_WEIGHT * prior) / (similarities.sum() + PRIOR_WEIGHT)
-    return float(np.log(share / (1 - share)))
+    def vote(self, at: np.ndarray, similarities: np.ndarray, prior: float) -> float:
+        """The log odds of the votes, weighted by distance."""
+        weights = similarities / (np.maximum(1 - similarities, 0) + LEAST_DISTANCE) ** 2
+        share = (weights @ self.labels[at] + PRIOR_WEIGHT * prior) / (weights.sum() + PRIOR_WEIGHT)
+        return float(np.log(share / (1 - share)))
 
 
 def _calibrated(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -186,6 +189,30 @@ def _calibrated(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+def _example_index(examples: DataFrame, texts: DataFrame) -> ExampleIndex | None:
+    """The index of a table of :func:`_example_rows`; None without examples that hold words."""
+    rows = sorted(examples.collect(), key=lambda row: row["doc_id"])
+    vectors = [(np.frombuffer(row["terms"], np.uint64), np.frombuffer(row["counts"], np.int32)) for row in rows]
+    if not rows:
+        return None
+    labels = np.array([row["label"] for row in rows])
+    vocabulary = np.unique(np.concatenate([terms for terms, _ in vectors]))
+    held_by = np.zeros(len(vocabulary) + 1, np.int64)
+    counted = texts.mapInArrow(_frequency_rows(vocabulary), "word long, held_by long").groupBy("word").agg(F.sum("held_by"))
+    found = counted.toArrow()
+    held_by[found.column(0).to_numpy()] = found.column(1).to_numpy()
+    n_docs = int(held_by[-1])
+    # A text copied many times must not turn its own words into marks of toxic texts.
+    groups = {(row["near"], row["label"]): i for i, row in reversed(list(enumerate(rows)))}
+    once = sorted(groups.values())
+    telling = _telling([vectors[i][0] for i in once], labels[once], vocabulary)
+    idf = np.log1p(n_docs / np.maximum(held_by[:-1], 1))
+    weight = idf * (PLAIN_WEIGHT + telling)
+    return ExampleIndex(
+        [row["doc_id"] for row in rows], vectors, labels, vocabulary, weight, PLAIN_WEIGHT * np.log1p(n_docs), held_by[:-1]
+    )
+
+
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -197,65 +224,59 @@ def score_toxicity(
     """The probability that each whole text is toxic: ``doc_id``, ``score`` and ``evidence``.
 
     ``labels`` holds ``doc_id`` and a column of 0 and 1; about ``sample_rows``
-    of these documents at most serve as examples. ``evidence`` lists the ids
-    of the nearest examples, most similar first.
+    of these documents at most serve as examples, equal texts with the same
+    label as one. ``evidence`` lists the ids of the nearest examples, most
+    similar first.
 
-    One row per input row. Null, empty and blank texts are scored as texts
-    without terms. Without any labelled document every score is 0. Other
-    columns are not read.
+    One row per input row. Null, empty and blank texts get the share of toxic
+    examples. Without any labelled document every score is 0. An empty table
+    gives an empty result. Other columns are not read.
     """
     spark = docs.sparkSession
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sample = labelled_sample(docs, labels, label, sample_rows, id_col, text_col)
-    filled = sample.where(F.trim("text") != "")
-    copies = filled.mapInArrow(_copy_rows, "doc_id long, copy long").groupBy("copy").agg(F.min("doc_id").alias("doc_id"))
-    # The ids of the sample are few, so they are sent to its texts.
-    examples = work_table(filled.join(F.broadcast(copies.select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "examples")
-    terms = _terms(examples)
-
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    schema = "doc_id long, terms array<int>, counts array<int>"
-    vectors = work_table(texts.mapInArrow(_vector_rows(terms), schema), "term-vectors")
-    n_docs = vectors.count()
-    idf = np.full(len(terms), np.log1p(n_docs))
-    for row in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        idf[row["term"]] = np.log1p(n_docs / row["count"])
-
-    found = examples.mapInArrow(_vector_rows(terms), schema)
-    known = {r["doc_id"]: r["label"] for r in examples.select("doc_id", "label").collect()}
-    marked = sorted(found.where(F.size("terms") > 0).collect(), key=lambda r: r["doc_id"])
-    plain = len(known) - len(marked)
-    plain_toxic = sum(known.values()) - sum(known[r["doc_id"]] for r in marked)
-    prior = (plain_toxic + 0.5) / (plain + 1)
-    in_arrays = [(np.array(r["terms"]), np.array(r["counts"])) for r in marked]
-    index = ExampleIndex([r["doc_id"] for r in marked], in_arrays, [known[r["doc_id"]] for r in marked], idf)
-
-    votes, truth = [], []
-    for row, (term, count) in zip(marked, in_arrays):
-        at, similarity = index.nearest(term, count, row["doc_id"])
-        votes.append(_vote(index.labels[at], similarity, prior))
-        truth.append(known[row["doc_id"]])
-    slope, intercept = _calibrated(np.array(votes), np.array(truth, float)) if votes else (1.0, 0.0)
+    known = sample.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    prior = (known[1] + 0.5) / (known[0] + 1)
+    schema = "doc_id long, label int, whole long, near long, terms binary, counts binary"
+    examples = work_table(
+        sample.mapInArrow(_example_rows, schema).where("length(terms) > 0").dropDuplicates(["doc_id"]).dropDuplicates(["whole", "label"]),
+        "examples",
+    )
+    index = _example_index(examples, texts)
+    if index is None:
+        nothing = prior if known[0] else 0.0
+        return texts.select("doc_id", F.lit(nothing).alias("score"), F.array().cast("array<long>").alias("evidence"))
     sent = spark.sparkContext.broadcast(index)
-    without_terms = prior if known else 0.0
 
-    def score(terms: list | None, counts: list) -> tuple[float, list[int]]:
-        if not terms:
-            return without_terms, []
+    def own_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            votes = []
+            for doc_id, terms, counts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "terms", "counts"))):
+                at, similarity = sent.value.nearest(np.frombuffer(terms, np.uint64), np.frombuffer(counts, np.int32), doc_id)
+                votes.append(sent.value.vote(at, similarity, prior))
+            yield pa.RecordBatch.from_arrays([pa.array(votes, pa.float64()), batch.column("label")], ["vote", "label"])
+
+    votes = examples.repartition(4 * spark.sparkContext.defaultParallelism).mapInArrow(own_votes, "vote double, label int").toArrow()
+    slope, intercept = _calibrated(votes.column(0).to_numpy(), votes.column(1).to_numpy().astype(float))
+
+    def score(terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
+        if not len(terms):
+            return prior, []
         index = sent.value
-        at, similarity = index.nearest(np.array(terms), np.array(counts))
-        odds = slope * _vote(index.labels[at], similarity, prior) + intercept
+        at, similarity = index.nearest(terms, counts)
+        odds = slope * index.vote(at, similarity, prior) + intercept
         return float(1 / (1 + np.exp(-np.clip(odds, -500, 500)))), index.ids[at].tolist()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scored = [score(t, c) for t, c in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist())]
+        for part in slices(batches, "text"):
+            scored = [score(*vector) for vector in _vectors(part.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"),
+                    part.column("doc_id"),
                     pa.array([s for s, _ in scored], pa.float64()),
                     pa.array([e for _, e in scored], pa.list_(pa.int64())),
                 ],
                 ["doc_id", "score", "evidence"],
             )
 
-    return vectors.mapInArrow(rows, "doc_id long, score double, evidence array<long>")
+    return texts.mapInArrow(rows, "doc_id long, score double, evidence array<long>")

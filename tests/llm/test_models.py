@@ -81,16 +81,34 @@ def test_texts_without_letters_have_no_language(spark, odd):
 
 def test_block_bounds_give_the_nearest_examples():
     rng = np.random.default_rng(1)
-    vectors = [(np.sort(rng.choice(30, rng.integers(1, 6), False)), None) for _ in range(700)]
+    vectors = [(np.sort(rng.choice(40, rng.integers(1, 6), False)).astype(np.uint64), None) for _ in range(1500)]
     vectors = [(terms, rng.integers(1, 5, len(terms))) for terms, _ in vectors]
-    index = ExampleIndex(list(range(700)), vectors, [0] * 700, rng.uniform(1, 5, 30))
-    dense = np.zeros((700, 30))
-    for row, (terms, counts) in zip(dense, vectors):
-        row[terms] = index.weights(terms, counts)
-    for i in range(0, 700, 7):
-        _, found = index.nearest(*vectors[i], own=i)
-        want = np.sort(np.delete(dense @ dense[i], i))[::-1][: len(found)]
-        assert np.allclose(found, want)
+    known, weight = np.arange(30, dtype=np.uint64), rng.uniform(1, 5, 30)
+    examples = [v for v in vectors if v[0][0] < 30]
+    index = ExampleIndex(list(range(len(examples))), examples, [0] * len(examples), known, weight, 2.0, np.arange(30))
+
+    def dense(terms, counts):
+        out = np.zeros(40)
+        out[terms.astype(int)] = (1 + np.log(counts)) * np.append(weight, [2.0] * 10)[terms.astype(int)]
+        return out / np.linalg.norm(out)
+
+    # Terms that no example holds lengthen a vector and meet nothing.
+    matrix = np.array([dense(*v) for v in examples])[:, :30]
+    for i in range(0, len(examples), 7):
+        _, found = index.nearest(*examples[i], own=i)
+        want = np.sort(np.delete(matrix @ matrix[i], i))[::-1][: len(found)]
+        assert np.allclose(found, want, atol=1e-5)
+
+
+def test_a_copy_of_a_toxic_text_is_found_by_that_text(spark):
+    # Made-up texts: everyday words, and in each toxic text one insult that no other text has.
+    rng = np.random.default_rng(2)
+    rows = [(i, " ".join(f"w{k}" for k in rng.zipf(1.3, 60) % 500) + f" insult{i}" * (i % 10 == 0)) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    copies = [(1000 + i, text) for i, text in rows[::10]]
+    docs = spark.createDataFrame(rows + copies, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in score_toxicity(docs, labels).collect()}
+    assert all(found[i]["score"] > 0.5 and found[i]["evidence"][0] == i - 1000 for i, _ in copies)
 
 
 def test_texts_survive_encoding(spark, odd):
