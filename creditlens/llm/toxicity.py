@@ -26,13 +26,16 @@ from creditlens.llm.labels import labelled_sample
 from creditlens.llm.words import LETTERS, Spans, Words
 
 # Labelled documents that serve as examples, at most.
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 5_000
 # Weight of a word that does not mark toxic examples, beside 1 for one that surely does,
 # and the evidence (log-likelihood ratio) that makes a word half sure.
 PLAIN_WEIGHT = 0.02
 HALF_SURE = 30.0
 NEIGHBOURS = 10
 BLOCK = 256
+# The longest inverted lists, kept as full rows, and examples that a search compares one by one at most.
+LONG_LISTS = 512
+COMPARED = 64
 # Added to the distance of each neighbour; a copy has none.
 LEAST_DISTANCE = 0.02
 # Vote of the average example.
@@ -127,13 +130,24 @@ class ExampleIndex:
         self.terms = np.concatenate([*(weighted[i][0] for i in order), np.zeros(0, np.int64)]).astype(np.int32)
         self.values = np.concatenate([*(weighted[i][1] for i in order), np.zeros(0)]).astype(np.float32)
         self.n_blocks = -(-len(ids) // BLOCK)
-        # One entry for each term and block, by term.
-        cell = self.terms.astype(np.int64) * max(self.n_blocks, 1) + np.repeat(np.arange(len(order)) // BLOCK, sizes)
-        by_cell = np.argsort(cell, kind="stable")
-        cells, first = np.unique(cell[by_cell], return_index=True)
-        self.most = np.maximum.reduceat(self.values[by_cell], first) if len(first) else self.values
-        self.most_block = (cells % max(self.n_blocks, 1)).astype(np.int32)
-        self.most_first = np.searchsorted(cells, np.arange(len(vocabulary) + 1) * max(self.n_blocks, 1))
+        self.block_of = np.arange(len(ids)) // BLOCK
+        # Inverted lists: the examples that hold each term, cut into blocks with their largest weight.
+        by_term = np.argsort(self.terms, kind="stable")
+        self.holders = np.repeat(np.arange(len(order), dtype=np.int32), sizes)[by_term]
+        self.held = self.values[by_term]
+        self.lists = np.searchsorted(self.terms[by_term], np.arange(len(vocabulary) + 1))
+        cell = self.terms[by_term].astype(np.int64) * max(self.n_blocks, 1) + self.holders // BLOCK
+        first = np.flatnonzero(np.diff(cell, prepend=-1))
+        self.most = np.maximum.reduceat(self.held, first) if len(first) else self.held
+        self.most_block = (cell[first] % max(self.n_blocks, 1)).astype(np.int32)
+        self.most_lists = np.searchsorted(cell[first], np.arange(len(vocabulary) + 1) * max(self.n_blocks, 1))
+        # The longest lists have an entry for most examples, so they are kept as rows.
+        self.row_of = np.full(len(vocabulary), -1)
+        longest = np.argsort(-np.diff(self.lists), kind="stable")[:LONG_LISTS]
+        self.row_of[longest] = np.arange(len(longest))
+        self.rows = np.zeros((len(longest), len(ids)), np.float32)
+        at, n = self._entries(self.lists, longest)
+        self.rows[np.repeat(np.arange(len(longest)), n), self.holders[at]] = self.held[at]
         self._query = np.zeros(0, np.float32)
 
     def weights(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,30 +159,53 @@ class ExampleIndex:
         weights[known] *= self.weight[at[known]]
         return at[known], weights[known] / np.linalg.norm(weights)
 
+    @staticmethod
+    def _entries(lists: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all entries of some lists, and the length of each list."""
+        first = lists[terms]
+        n = lists[terms + 1] - first
+        return np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n), n
+
     def nearest(self, terms: np.ndarray, counts: np.ndarray, own: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and similarities of the nearest examples other than ``own``."""
+        """Positions and similarities of the nearest examples other than ``own``.
+
+        Short lists, those of rarer terms, are added up first. The block maxima
+        of the others bound what they can still add. If few examples may then
+        be among the nearest, these are compared one by one.
+        """
         terms, weights = self.weights(terms, counts)
+        long = self.row_of[terms] >= 0
+        at, n = self._entries(self.lists, terms[~long])
+        scores = np.bincount(self.holders[at], np.repeat(weights[~long], n) * self.held[at], len(self.ids))
+        others = self.ids != own
+        at, n = self._entries(self.most_lists, terms[long])
+        # A little more than the sum, as single precision rounds.
+        rest = np.bincount(self.most_block[at], np.repeat(weights[long], n) * self.most[at], self.n_blocks) * (1 + 1e-5)
+        likely = np.flatnonzero((scores + rest[self.block_of] >= self._least(scores, others)) & others)
+        if len(likely) <= COMPARED:
+            scores[likely] = self._compare(likely, terms, weights)
+        else:
+            scores += weights[long].astype(np.float32) @ self.rows[self.row_of[terms[long]]]
+            likely = np.flatnonzero((scores >= self._least(scores, others)) & others)
+        likely = likely[scores[likely] > 0]
+        order = np.lexsort((likely, -scores[likely]))[:NEIGHBOURS]
+        return likely[order], scores[likely[order]]
+
+    @staticmethod
+    def _least(scores: np.ndarray, others: np.ndarray) -> float:
+        """A score that the nearest examples reach at least."""
+        found = scores[others]
+        return float(np.partition(found, -NEIGHBOURS)[-NEIGHBOURS]) if len(found) > NEIGHBOURS else 0.0
+
+    def _compare(self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The full similarity of some examples."""
         if len(self._query) != len(self.vocabulary):
             self._query = np.zeros(len(self.vocabulary), np.float32)
-        first = self.most_first[terms]
-        n = self.most_first[terms + 1] - first
-        cell = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
-        # A little more than the sum, as numbers of single precision are rounded.
-        bounds = np.bincount(self.most_block[cell], np.repeat(weights, n) * self.most[cell], self.n_blocks) * (1 + 1e-5)
         self._query[terms] = weights
-        best_at, best = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= (best[-1] if len(best) == NEIGHBOURS else 0):
-                break
-            lo, hi = block * BLOCK, min((block + 1) * BLOCK, len(self.ids))
-            part = slice(self.begins[lo], self.begins[hi])
-            scores = np.add.reduceat(self._query[self.terms[part]] * self.values[part], self.begins[lo:hi] - self.begins[lo])
-            at = np.arange(lo, hi)[(scores > 0) & (self.ids[lo:hi] != own)]
-            best_at, best = np.concatenate([best_at, at]), np.concatenate([best, scores[at - lo]])
-            order = np.argsort(-best, kind="stable")[:NEIGHBOURS]
-            best_at, best = best_at[order], best[order]
+        at, n = self._entries(self.begins, examples)
+        products = self._query[self.terms[at]] * self.values[at]
         self._query[terms] = 0
-        return best_at, best
+        return np.bincount(np.repeat(np.arange(len(examples)), n), products, len(examples))
 
     def vote(self, at: np.ndarray, similarities: np.ndarray, prior: float) -> float:
         """The log odds of the votes, weighted by distance."""
