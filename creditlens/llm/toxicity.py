@@ -176,7 +176,7 @@ class ExampleIndex:
         terms, weights = self.weights(terms, counts)
         long = self.row_of[terms] >= 0
         at, n = self._entries(self.lists, terms[~long])
-        scores = np.bincount(self.holders[at], np.repeat(weights[~long], n) * self.held[at], len(self.ids))
+        scores = np.zeros(len(self.ids)) + np.bincount(self.holders[at], np.repeat(weights[~long], n) * self.held[at], len(self.ids))
         others = self.ids != own
         at, n = self._entries(self.most_lists, terms[long])
         # A little more than the sum, as single precision rounds.
