@@ -227,10 +227,24 @@ def _nearest(labels: list[bool | None], headings: list[bool], border: bool) -> l
     return out
 
 
+def _in_articles(page: list[Block], labels: list[bool | None]) -> list[bool | None]:
+    """What the place of an article tells about undecided links in it and about text after it.
+
+    Two or more blocks of links in a row are a list of other pages; a single
+    one may be part of the text. Text that follows an article with clear text
+    is not its own: readers' opinions, or other stories.
+    """
+    links = [block.article > 0 and block.link_chars > LINK_SHARE * len(block.text) for block in page]
+    labels = [False if link and (before or after) else label for label, link, before, after in zip(labels, links, [False, *links], [*links[1:], False])]
+    telling = {block.article for block, label in zip(page, labels) if label and block.article}
+    end = max((i for i, block in enumerate(page) if block.article in telling), default=len(page))
+    return [False if i > end and not block.article else label for i, (block, label) in enumerate(zip(page, labels))]
+
+
 def main_text(html: str | None) -> str:
     """The text blocks of a page that are its article, joined by empty lines."""
     page = [block for block in blocks(html or "") if not block.boilerplate or not block.article]
-    labels = [_decide(block) for block in page]
+    labels = _in_articles(page, [_decide(block) for block in page])
     if not any(labels) and not any(block.article for block in page):
         # Without an article element or a clear block of text, what is undecided is the text.
         labels = [label is None for label in labels]

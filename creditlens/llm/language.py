@@ -12,17 +12,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import slices
-from creditlens.llm.labels import hash_share
+from creditlens.llm.common import slices, work_table
 from creditlens.llm.pieces import SPACE, WIDTH, Characters, PieceTree, distinct_rows, read_pieces
+from creditlens.llm.words import Spans, mix
 
-# Documents of each language that its model is learned from, at most.
-SAMPLE_ROWS = 1500
-# The most frequent words of the sample, over all languages.
-SAMPLE_WORDS = 60_000
+# Words that the model of each language is learned from: its most frequent ones.
+WORDS_PER_LANGUAGE = 15_000
+# Bytes of text whose words are counted before they are passed on.
+COUNTED_BYTES = 1 << 20
 LEARNING_STEPS = 4
 # Probability of a character that no piece covers, in every language.
 UNKNOWN = 1e-7
@@ -133,38 +134,56 @@ class LanguageModel:
         return names, np.where(has_letters, share, 0.0)
 
 
-def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
-        codes, starts, ends, text = _words(part.column("text"))
-        words = [codes[a:b].tobytes().decode("utf-32-le", "replace") for a, b in zip(starts, ends)]
-        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), part.column("lang").take(pa.array(text))], ["word", "lang"])
+def _word_rows(languages: list[str]):
+    """How often each language has each word, counted over a part of the texts at a time."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", COUNTED_BYTES):
+            codes, starts, ends, text = _words(part.column("text"))
+            hashes = Spans(mix(codes.astype(np.uint64) + np.uint64(1))).hash(starts, ends)
+            _, shown, number = np.unique(hashes, return_index=True, return_inverse=True)
+            language = pc.index_in(part.column("lang"), pa.array(languages, pa.string())).to_numpy()[text]
+            pair, count = np.unique(number * len(languages) + language, return_counts=True)
+            words = [codes[a:b].tobytes().decode("utf-32-le", "replace") for a, b in zip(starts[shown], ends[shown])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.string()).take(pa.array(pair // len(languages))), pa.array(pair % len(languages)), pa.array(count)],
+                ["word", "language", "n"],
+            )
+
+    return rows
 
 
 def fit_languages(
-    docs: DataFrame, vocabulary: bytes, text_col: str = "text", lang_col: str = "lang", key_col: str = "doc_id"
+    docs: DataFrame,
+    vocabulary: bytes,
+    text_col: str = "text",
+    lang_col: str = "lang",
+    words_per_language: int = WORDS_PER_LANGUAGE,
 ) -> LanguageModel:
-    """Learn one model for each value of ``lang_col`` from a bounded sample of ``docs``.
+    """Learn one model for each value of ``lang_col``.
 
-    ``vocabulary`` is the content of a SentencePiece file; its pieces of
-    lower-case letters are used.
+    Words are counted over all texts of ``docs`` that have a language. Each
+    language brings its ``words_per_language`` most frequent words, so one with
+    few texts is not crowded out. ``vocabulary`` is the content of a
+    SentencePiece file; its pieces of lower-case letters are used. An empty
+    table gives a model that knows no language.
     """
-    texts = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.col(key_col).alias("key")).where(
-        "text is not null and lang is not null"
-    )
-    sizes = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
+    texts = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
+    languages = sorted(r["lang"] for r in texts.select("lang").distinct().collect())
     pieces = {SPACE + p.removeprefix(SPACE) if p.startswith(SPACE) else p for _, p, _ in read_pieces(vocabulary)}
     tree = PieceTree(sorted(p for p in pieces if p == SPACE or p.removeprefix(SPACE).isalpha() and p == p.lower()))
     model = LanguageModel(tree, languages)
     if not languages:
         return model
-    chosen: Column = F.lit(False)
-    for name, size in sizes.items():
-        chosen = chosen | ((F.col("lang") == name) & hash_share(F.col("key"), SAMPLE_ROWS, size))
-    counts = texts.where(chosen).select("text", "lang").mapInArrow(_word_rows, "word string, lang string").groupBy("word")
-    counted = counts.agg(*[F.count_if(F.col("lang") == name).alias(f"n{i}") for i, name in enumerate(languages)])
-    total = sum((F.col(f"n{i}") for i in range(len(languages))), F.lit(0))
-    frequent = counted.orderBy(total.desc(), "word").limit(SAMPLE_WORDS).collect()
+    counts = texts.mapInArrow(_word_rows(languages), "word string, language long, n long").groupBy("word")
+    columns = [F.sum(F.when(F.col("language") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(len(languages))]
+    counted = work_table(counts.agg(*columns), "word-counts")
+    frequent_rows = {
+        row["word"]: row
+        for i in range(len(languages))
+        for row in counted.where(f"n{i} > 0").orderBy(F.desc(f"n{i}"), "word").limit(words_per_language).collect()
+    }
+    frequent = [frequent_rows[word] for word in sorted(frequent_rows)]
     if not frequent:
         return model
     found = Characters(pa.array([r["word"] for r in frequent]))

@@ -55,6 +55,15 @@ def test_marks_of_wrappers_do_not_decide(mark):
     assert main_text(f"<article>{LONG}</article><div class=related><article>{LONG}</article></div>") == LONG
 
 
+def test_link_lists_and_opinions_are_not_the_article():
+    links = "".join(f"<li><a href=x>Another story about number {i}</a></li>" for i in range(4))
+    article = f"<article><p>{LONG}</p><p><a>One source</a></p><p>{LONG}</p><h3>More</h3><ul>{links}</ul></article>"
+    opinions = f"<div class='user-opinions'><p>{LONG}</p><p>Yes.</p></div>"
+    assert main_text(article + opinions) == f"{LONG}\n\nOne source\n\n{LONG}"
+    # Without an article element the rules alone decide.
+    assert main_text(f"<div><ul>{links}</ul></div><h1>Title</h1><p>{LONG}</p><p>Short.</p><p>{LONG}</p><ul>{links}</ul>") == f"Title\n\n{LONG}\n\nShort.\n\n{LONG}"
+
+
 def test_odd_rows(spark):
     rows = [("a", None, None, 1), ("a", "u", "<p>&#xD800;</p>", 2), (None, None, "<div>" * 20000 + "x", 3)]
     pages = spark.createDataFrame(rows, "page_id string, url string, html string, text int")

@@ -70,6 +70,17 @@ def test_odd_rows_are_scored(spark, odd):
     assert drop_low_quality(odd, labels, least_score=0.0).collect() == odd.collect()
 
 
+def test_a_language_with_few_documents_is_not_crowded_out(spark):
+    # Made-up texts: two large languages with many words, and one with a single short text.
+    rng = np.random.default_rng(6)
+    rows = [(f"{'bdg'[i % 2]}{'aeiou'[k % 5]}n" * 2 + "".join(rng.choice(list("xyzk"), 4)), "ab"[i % 2]) for i in range(4000) for k in range(3)]
+    docs = spark.createDataFrame([*rows, ("schuh flug wurst zug schiff", "c")], "text string, lang string")
+    model = fit_languages(docs, tokenizer_file(MODEL), words_per_language=500)
+    assert model.languages == ["a", "b", "c"]
+    asked = spark.createDataFrame([(1, "flug zug schuh"), (2, "banbanxyzk"), (3, "dendenkkzy")], "doc_id long, text string")
+    assert [r["lang_pred"] for r in identify_languages(asked, model).orderBy("doc_id").collect()] == ["c", "a", "b"]
+
+
 def test_texts_without_letters_have_no_language(spark, odd):
     model = tokenizer_file(MODEL)
     learned = fit_languages(odd.withColumn("lang", F.lit("xx")), model)
