@@ -41,7 +41,11 @@ def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier document has as well."""
+    """Documents without the passages that an earlier document has as well.
+
+    One that only repeats others stays with an empty text, and is packed as an
+    end token alone.
+    """
     bound_batches(spark)
     return cut_repeated_passages(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
