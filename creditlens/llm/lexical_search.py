@@ -84,7 +84,7 @@ class ImpactGrid:
 
 def _term_counts(part: pa.RecordBatch, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(text, term, occurrences)`` for the terms of a vocabulary, and the number of words of each text."""
-    texts, owner = part.column("text"), None
+    texts = part.column("text")
     if part.num_rows == 1 and part.nbytes > 2 * SLICE_BYTES:
         parts = [pa.array([piece]) for piece in text_pieces(texts[0].as_py(), SLICE_BYTES, LETTERS)]
     else:
