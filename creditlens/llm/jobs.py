@@ -113,7 +113,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = tokenizer_file(PIECE_VOCABULARY)
     encoded = encoding.encode_documents(_table(spark, tables_dir, "documents"), model)
     decoded = encoding.decode_documents(encoded, model)
-    return decoded.select("doc_id", "part", "n_tokens", "ids", F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+    return decoded.select("doc_id", "text_number", "part", "n_tokens", "ids", F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
 
 
 def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,6 +134,25 @@ def test_texts_survive_encoding(spark, odd):
     assert encode_documents(odd.limit(0), model).count() == 0
 
 
+def test_a_text_without_spaces_is_shared_by_tasks(spark):
+    """Parts cut anywhere, in words and in runs of spaces, score as well as the text in one piece."""
+    model = tokenizer_file(MODEL)
+    encoder, rng = Encoder(model), np.random.default_rng(5)
+    # Made-up texts; two of them share an id.
+    some = ["international", "ization", "the", "中文", "😀", "\n", "x" * 30, "hello"]
+    texts = ["".join(rng.choice(some, 3000)), "".join(rng.choice([*some, " ", "   "], 800)), "".join(rng.choice([*some, " "], 800))]
+    docs = spark.createDataFrame([(min(i, 1), text) for i, text in enumerate(texts)], "doc_id long, text string")
+    found: dict[int, list] = {}
+    for row in encode_documents(docs, model, part_characters=480).orderBy("text_number", "part").collect():
+        found.setdefault(row["text_number"], []).append(row["ids"])
+    assert len(found) == 3 and all(len(parts) > 5 for parts in found.values())
+    score = np.full(len(encoder.content), -40.0)
+    score[encoder.id_of[encoder.id_of >= 0]] = encoder.score[encoder.id_of >= 0]
+    got = {encoder.decode(ids): score[ids].sum() for ids in map(np.concatenate, found.values())}
+    want = {text: score[ids].sum() for text, ids in zip(texts, encoder.encode(pa.array(texts)))}
+    assert got == pytest.approx(want)
+
+
 def test_segmentation_has_the_best_score():
     """The library searches the same scored pieces when its model is declared a unigram model."""
     from sentencepiece import SentencePieceProcessor
@@ -147,6 +166,6 @@ def test_segmentation_has_the_best_score():
             piece.score = -float(np.log(2 - piece.score))
     library = SentencePieceProcessor(model_proto=file.SerializeToString())
     texts = ["hello world", "thequickbrownfoxjumpsoverthelazydog" * 30, "internationalization" * 9 + " and  more\nlines", "x" * 99]
-    for text, ids in zip(texts, encoder.encode(pa.array(texts), np.ones(len(texts), bool))):
+    for text, ids in zip(texts, encoder.encode(pa.array(texts))):
         scores = [sum(file.pieces[int(i)].score for i in found) for found in (ids, library.encode(text))]
         assert scores[0] == pytest.approx(scores[1], abs=1e-3)
