@@ -114,3 +114,8 @@ def lookback_window(as_of: dt.date) -> tuple[dt.date, dt.date]:
     months = upper.year * 12 + upper.month - 1 - 2
     lower = dt.date(months // 12, months % 12 + 1, 1)
     return lower, upper
+
+
+def months_between(first: Column | str, last: Column | str) -> Column:
+    """The first day of every month from that of one day to that of another."""
+    return F.sequence(F.trunc(_col(first), "month"), F.trunc(_col(last), "month"), F.expr("INTERVAL 1 MONTH"))

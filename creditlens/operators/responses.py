@@ -1,11 +1,15 @@
-"""Checks of saved usage-summary buckets against the raw cost lines."""
+"""Saved usage-summary buckets: checks against the raw cost lines, and use in their place."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.operators.usage import MONEY, distinct_projection, is_distinct
+from creditlens.functions.calendar import lookback_window
+from creditlens.operators.contracts import with_coverage
+from creditlens.operators.usage import MONEY, distinct_projection, is_distinct, utc_timestamp
 
 
 def tenant_hourly(lines: DataFrame) -> DataFrame:
@@ -92,3 +96,29 @@ def response_reconciliation(buckets: DataFrame, lines: DataFrame) -> DataFrame:
         "line_amount",
         difference.alias("difference"),
     ).filter(F.col("line_amount").isNull() | (F.col("difference") != 0))
+
+
+def _buckets_of(contracts: DataFrame, buckets: DataFrame, granularity: str) -> DataFrame:
+    known = buckets.filter((F.col("granularity") == granularity) & F.col("computed_amount").isNotNull())
+    return known.select("tenant_id", "time_usage_started", "time_usage_ended", F.col("computed_amount").cast(MONEY)).join(
+        contracts, "tenant_id"
+    )
+
+
+BUCKET_COLUMNS = ["contract_id", "time_usage_started", "time_usage_ended", "computed_amount"]
+
+
+def bucket_consumption(contracts: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The monthly buckets that start in a month touched by each contract's periods."""
+    covered = with_coverage(contracts).filter(F.col("covered_end").isNotNull())
+    day = F.to_date("time_usage_started")
+    touched = day.between(F.trunc("start_date", "month"), F.last_day("covered_end"))
+    return _buckets_of(covered, buckets, "MONTHLY").filter(touched).select(*BUCKET_COLUMNS)
+
+
+def bucket_history(contracts: DataFrame, buckets: DataFrame, as_of: dt.date) -> DataFrame:
+    """The daily buckets that start in the lookback of ``as_of``, for every contract of their tenant."""
+    lower, upper = lookback_window(as_of)
+    started = F.col("time_usage_started")
+    recent = buckets.filter((started >= utc_timestamp(lower)) & (started < utc_timestamp(upper)))
+    return _buckets_of(contracts, recent, "DAILY").select(*BUCKET_COLUMNS)

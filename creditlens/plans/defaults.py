@@ -30,3 +30,9 @@ BATCH_CUTS = (
 
 # How many times its usual amount a day must cost to be reported as a spike.
 SPIKE_FACTOR = 3.0
+
+# Last month whose statements the statement job issues.
+STATEMENT_MONTH = dt.date(2025, 5, 1)
+
+# Days before a tenant's last arrival that tell how regular its feed is.
+FEED_HISTORY_DAYS = 90

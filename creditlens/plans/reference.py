@@ -24,6 +24,8 @@ DEFAULT_PARAMS = {
     "first": defaults.HISTORY_FIRST,
     "last": defaults.HISTORY_LAST,
     "factor": defaults.SPIKE_FACTOR,
+    "last_month": defaults.STATEMENT_MONTH,
+    "history_days": defaults.FEED_HISTORY_DAYS,
 }
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from creditlens.functions.calendar import lookback_window
 from creditlens.operators import contracts as ops_contracts
 from creditlens.operators import drawdown as ops_drawdown
+from creditlens.operators import feeds as ops_feeds
 from creditlens.operators import fetching as ops_fetching
 from creditlens.operators import forecast as ops_forecast
 from creditlens.operators import history as ops_history
@@ -336,3 +337,9 @@ def spend_spikes(
     clean_dir: str | None = None,
 ) -> DataFrame:
     return ops_spikes.spend_spikes(_lines(spark, tables_dir, clean_dir), factor)
+
+
+def silent_feeds(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF, history_days: int = defaults.FEED_HISTORY_DAYS
+) -> DataFrame:
+    return ops_feeds.silent_feeds(_active(spark, tables_dir), read_cost_lines(spark, tables_dir), as_of, history_days)

@@ -27,15 +27,18 @@ from creditlens.functions.calendar import lookback_window
 from creditlens.operators.contracts import active_contracts
 from creditlens.operators.forecast import detail_from_history, forecast_detail
 from creditlens.operators.report import ReportParts, consumed_totals, statistics_from_parts
+from creditlens.operators.responses import bucket_consumption, bucket_history
 from creditlens.operators.usage import monthly_consumption, trailing_daily_usage
 from creditlens.plans import defaults, storage
 from creditlens.session import work_path
 from creditlens.sources.contract_files import scan_contract_files
+from creditlens.sources.responses import current_buckets, flatten_responses
 from creditlens.sources.tables import (
     read_clean_cost_lines,
     read_contract_files,
     read_contracts,
     read_cost_lines,
+    read_responses,
 )
 
 def _lines(spark: SparkSession, tables_dir: str, clean_dir: str | None) -> DataFrame:
@@ -63,16 +66,19 @@ def write_report_tables(
     spark: SparkSession, contracts: DataFrame, lines: DataFrame, as_of: dt.date, out_dir: str
 ) -> Report:
     """Write the four tables for ``contracts`` (already active) at ``as_of``."""
-    run = f"{out_dir.rstrip('/')}/as_of={as_of.isoformat()}/run={storage.new_run_id()}"
     lower, upper = lookback_window(as_of)
+    monthly = monthly_consumption(contracts, lines)
+    return _write_tables(spark, contracts, monthly, trailing_daily_usage(contracts, lines, lower, upper), as_of, out_dir)
+
+
+def _write_tables(
+    spark: SparkSession, contracts: DataFrame, monthly: DataFrame, daily: DataFrame, as_of: dt.date, out_dir: str
+) -> Report:
+    run = f"{out_dir.rstrip('/')}/as_of={as_of.isoformat()}/run={storage.new_run_id()}"
     # Rows are clustered by contract inside each file, so a client's rows
     # are contiguous for readers filtering on contract_id.
-    monthly_consumption(contracts, lines).sortWithinPartitions("contract_id").write.parquet(
-        f"{run}/monthly_consumption"
-    )
-    trailing_daily_usage(contracts, lines, lower, upper).sortWithinPartitions("contract_id").write.parquet(
-        f"{run}/trailing_daily_usage"
-    )
+    monthly.sortWithinPartitions("contract_id").write.parquet(f"{run}/monthly_consumption")
+    daily.sortWithinPartitions("contract_id").write.parquet(f"{run}/trailing_daily_usage")
     history = spark.read.parquet(f"{run}/trailing_daily_usage")
     detail_from_history(contracts, history, as_of).sortWithinPartitions("contract_id").write.parquet(
         f"{run}/forecast_detail"
@@ -131,6 +137,30 @@ def credit_report(
     return report.contract_statistics
 
 
+def response_credit_report(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """The credit report where no cost lines exist, only saved answers of the usage service.
+
+    Consumption comes from the saved monthly buckets, each at its full
+    amount, and the forecast from the daily ones; neither stands in for the
+    other. Config files and payloads that cannot be read are written to
+    ``quarantine`` and ``payload_quarantine`` below ``out_dir`` with what is
+    wrong, and the four report tables as by :func:`write_report`.
+    """
+    out_dir = (out_dir or work_path(spark, "response-credit-report")).rstrip("/")
+    scan = scan_contract_files(read_contract_files(spark, tables_dir))
+    saved = read_responses(spark, tables_dir)
+    for name, rows in {"quarantine": scan.quarantine, "payload_quarantine": flatten_responses(saved).quarantine}.items():
+        run = f"{out_dir}/{name}/run={storage.new_run_id()}"
+        rows.write.parquet(run)
+        storage.commit(spark, run)
+    contracts = active_contracts(scan.contracts)
+    buckets = current_buckets(saved)
+    monthly, daily = bucket_consumption(contracts, buckets), bucket_history(contracts, buckets, as_of)
+    return _write_tables(spark, contracts, monthly, daily, as_of, out_dir).contract_statistics
+
+
 @dataclass
 class ClientReport:
     """One client's statistics row and its detail rows."""

@@ -7,7 +7,7 @@ import os
 import pytest
 
 import oracle
-from creditlens.plans import merge_jobs, report_jobs, report_writer, source_jobs
+from creditlens.plans import merge_jobs, report_jobs, report_writer, source_jobs, statement_jobs
 from creditlens.plans.reference import reference_sql
 
 JOBS = {
@@ -43,6 +43,9 @@ JOBS = {
     "forecast_accuracy": (report_jobs.forecast_accuracy, "forecast_accuracy"),
     "spend_spikes": (report_jobs.spend_spikes, "spend_spikes"),
     "usage_fetch_plan": (report_jobs.usage_fetch_plan, "usage_fetch_plan"),
+    "silent_feeds": (report_jobs.silent_feeds, "silent_feeds"),
+    "monthly_statements": (statement_jobs.monthly_statements, "monthly_statements"),
+    "response_credit_report": (report_writer.response_credit_report, "response_credit_report"),
     "contract_scan": (source_jobs.contract_scan, "contract_scan"),
     "quarantine_report": (source_jobs.quarantine_report, "quarantine_report"),
     "contract_versions": (source_jobs.contract_versions, "contract_versions"),
