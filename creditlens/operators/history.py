@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from creditlens.functions import calendar as cal
 from creditlens.functions.labels import day_label, percent_label
 from creditlens.operators.forecast import ordered_total, window_methods, window_sums
-from creditlens.operators.usage import covered_days, tenant_daily
+from creditlens.operators.usage import covered_days, is_distinct, mark_distinct, tenant_daily
 
 
 def _month_step() -> Column:
@@ -69,8 +69,17 @@ def forecast_at_month_starts(
 
 
 def usage_days(lines: DataFrame, last: dt.date | None = None) -> DataFrame:
-    """Tenant-day totals with a non-null amount, before ``last`` if given."""
-    return tenant_daily(lines, end=last).filter(F.col("amount").isNotNull())
+    """Tenant-day totals with a non-null amount, before ``last`` if given.
+
+    They are dealt by tenant, as every replay needs them: sums per tenant and
+    joins with contracts follow without another shuffle. The filters are those
+    that any such join implies. Stated here, they keep the days of all replays
+    of a job one and the same frame, which Spark shuffles once.
+    """
+    day = F.to_date("usage_ts")
+    known = lines.filter(F.col("tenant_id").isNotNull() & day.isNotNull() & F.trunc(day, "month").isNotNull())
+    days = tenant_daily(mark_distinct(known) if is_distinct(lines) else known, end=last)
+    return days.filter(F.col("amount").isNotNull()).select("tenant_id", "usage_date", "amount").repartition("tenant_id")
 
 
 def consumed_at_month_starts(
