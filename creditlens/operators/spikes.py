@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions import calendar as cal
-from creditlens.operators.usage import MONEY, distinct_projection, is_distinct
+from creditlens.operators.usage import MONEY, once_by
 
 
 def spend_spikes(lines: DataFrame, factor: float = 3.0) -> DataFrame:
@@ -17,12 +17,12 @@ def spend_spikes(lines: DataFrame, factor: float = 3.0) -> DataFrame:
     day would rest on. So a day's row depends on earlier days only. The
     service with the largest sum of the day is named beside it.
 
-    Lines are summed once per tenant, day and service. The moving history is
-    one sum per tenant, month and weekday, handed to the two months after it.
+    Lines are summed once per tenant, day and service, and the moving history
+    is a window over one weekday of one tenant.
     """
     slim = lines.select("line_id", "tenant_id", F.to_date("usage_ts").alias("day"), "service", "amount")
     by_service = (
-        (slim if is_distinct(lines) else distinct_projection(slim))
+        once_by(lines, slim, "tenant_id", "day")
         .filter(F.col("amount").isNotNull())
         .groupBy("tenant_id", "day", "service")
         .agg(F.sum("amount").cast(MONEY).alias("amount"))
@@ -32,19 +32,19 @@ def spend_spikes(lines: DataFrame, factor: float = 3.0) -> DataFrame:
     days = by_service.groupBy("tenant_id", "day").agg(
         F.sum("amount").cast(MONEY).alias("computed_amount"), costliest.alias("costliest")
     )
-    months = days.groupBy("tenant_id", cal.weekday_no("day").alias("weekday_no"), F.trunc("day", "month").alias("month")).agg(
-        F.sum("computed_amount").alias("amount"), F.count(F.lit(1)).alias("days")
-    )
-    usual = (
-        months.withColumn("month", F.explode(F.array(F.add_months("month", 1), F.add_months("month", 2))))
-        .groupBy("tenant_id", "weekday_no", "month")
-        .agg((F.sum("amount").cast("double") / F.sum("days")).alias("expected"))
-        .filter("expected > 0")
-    )
+    same_weekday = Window.partitionBy("tenant_id", "weekday_no").orderBy("month_no")
+
+    def mean_of_months(first: int, last: int) -> Column:
+        months = same_weekday.rangeBetween(first, last)
+        return F.sum("computed_amount").over(months).cast("double") / F.nullif(F.count(F.lit(1)).over(months), F.lit(0))
+
+    # The day before the first of a month lies in the month before, and so does its history.
+    expected = F.when(F.dayofmonth("day") == 1, mean_of_months(-3, -2)).otherwise(mean_of_months(-2, -1))
     return (
         days.withColumn("weekday_no", cal.weekday_no("day"))
-        .withColumn("month", F.trunc(F.date_sub("day", 1), "month"))
-        .join(usual, ["tenant_id", "weekday_no", "month"])
+        .withColumn("month_no", F.year("day") * 12 + F.month("day"))
+        .withColumn("expected", expected)
+        .filter("expected > 0")
         .filter(F.col("computed_amount").cast("double") > factor * F.col("expected"))
         .select(
             "tenant_id",
