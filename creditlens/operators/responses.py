@@ -9,58 +9,50 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.calendar import lookback_window
 from creditlens.operators.contracts import with_coverage
-from creditlens.operators.usage import MONEY, distinct_projection, is_distinct, utc_timestamp
+from creditlens.operators.usage import MONEY, once_by, utc_timestamp
+
+BUCKET_KEYS = ["tenant_id", "granularity", "time_usage_started", "computed_amount"]
 
 
 def tenant_hourly(lines: DataFrame) -> DataFrame:
-    """Sum of non-null amounts of distinct lines per tenant and UTC hour."""
-    slim = lines.select("line_id", "tenant_id", F.date_trunc("hour", "usage_ts").alias("hour"), "amount")
-    once = slim if is_distinct(lines) else distinct_projection(slim)
+    """Sum of non-null amounts of distinct lines per tenant and UTC hour, with the ``day`` of the hour."""
+    hour = F.date_trunc("hour", "usage_ts").alias("hour")
+    slim = lines.select("line_id", "tenant_id", F.to_date("usage_ts").alias("day"), hour, "amount")
     return (
-        once.groupBy("tenant_id", "hour")
+        once_by(lines, slim, "tenant_id", "day")
+        .groupBy("tenant_id", "day", "hour")
         .agg(F.sum("amount").cast(MONEY).alias("amount"))
     )
 
 
-def _expand(buckets: DataFrame, unit: str) -> DataFrame:
-    step = F.expr(f"INTERVAL 1 {unit.upper()}")
-    return buckets.select(
-        "tenant_id",
-        "granularity",
-        "time_usage_started",
-        "computed_amount",
-        F.explode(F.sequence(F.col("time_usage_started"), F.col("time_usage_ended") - step, step)).alias("slot"),
-    )
+def _days_of(buckets: DataFrame) -> DataFrame:
+    """Each bucket once for every UTC day that it touches."""
+    last = F.greatest(F.col("time_usage_ended") - F.expr("INTERVAL 1 MICROSECOND"), F.col("time_usage_started"))
+    return buckets.withColumn("day", F.explode(F.sequence(F.to_date("time_usage_started"), F.to_date(last))))
 
 
-def _uneven_totals(buckets: DataFrame, lines: DataFrame) -> DataFrame:
-    """Amounts of the lines inside each bucket, met by tenant and day."""
-    last = F.greatest(F.col("time_usage_ended") - F.expr("INTERVAL 1 MICROSECOND"), F.col("time_usage_started"))
-    spans = buckets.withColumn("day", F.explode(F.sequence(F.to_date("time_usage_started"), F.to_date(last))))
-    slim = lines.select("line_id", F.col("tenant_id").alias("spender"), "usage_ts", "amount")
-    once = slim if is_distinct(lines) else distinct_projection(slim)
+def _amounts_inside(buckets: DataFrame, amounts: DataFrame, at: str) -> DataFrame:
+    """Amounts whose time ``at`` lies inside each bucket, met by tenant and day."""
+    spent = amounts.select(F.col("tenant_id").alias("spender"), F.col("day").alias("spent_on"), F.col(at).alias("at"), "amount")
     inside = (
         (F.col("tenant_id") == F.col("spender"))
-        & (F.col("day") == F.to_date("usage_ts"))
-        & (F.col("usage_ts") >= F.col("time_usage_started"))
-        & (F.col("usage_ts") < F.col("time_usage_ended"))
-    )
-    return spans.join(once, inside, "left").select(
-        "tenant_id", "granularity", "time_usage_started", "computed_amount", F.col("day").cast("timestamp").alias("slot"), "amount"
+        & (F.col("day") == F.col("spent_on"))
+        & (F.col("at") >= F.col("time_usage_started"))
+        & (F.col("at") < F.col("time_usage_ended"))
     )
+    return _days_of(buckets).join(spent, inside, "left").select(*BUCKET_KEYS, "amount")
 
 
 def response_reconciliation(buckets: DataFrame, lines: DataFrame) -> DataFrame:
     """Buckets whose saved amount differs from the total rebuilt from lines.
 
-    Buckets are expanded to the slots they span and equi-joined to line
-    totals on ``(tenant_id, slot)``: buckets bounded by UTC midnights (daily
-    and monthly ones) use tenant-day totals, 24 times fewer rows than hours,
-    and the others tenant-hour totals. The join key includes the slot, so a
-    tenant with most of the lines is spread over many tasks instead of one
-    range join per tenant. Day totals are summed from the hour totals, so the
-    lines are deduplicated once. Buckets that do not start and end on full
-    hours are compared with single lines; one without any length holds none.
+    Buckets are expanded to the days they touch and joined to line totals on
+    ``(tenant_id, day)``: buckets bounded by UTC midnights (daily and monthly
+    ones) use tenant-day totals, and the others the hours of the day that lie
+    inside them. The lines are dealt by the same key, so they are shuffled
+    once, and a tenant with most of the lines is spread over many tasks.
+    Buckets that do not start and end on full hours are compared with single
+    lines; one without any length holds none.
     """
     known = buckets.filter(F.col("computed_amount").isNotNull())
     on_hours = (
@@ -73,16 +65,14 @@ def response_reconciliation(buckets: DataFrame, lines: DataFrame) -> DataFrame:
     midnight = (F.col("time_usage_started") == F.date_trunc("day", "time_usage_started")) & (
         F.col("time_usage_ended") == F.date_trunc("day", "time_usage_ended")
     )
-    hourly = tenant_hourly(lines).withColumnRenamed("hour", "slot")
-    daily = hourly.groupBy("tenant_id", F.date_trunc("day", "slot").alias("slot")).agg(
-        F.sum("amount").alias("amount")
-    )
-    by_day = _expand(known.filter(midnight), "day").join(daily, ["tenant_id", "slot"], "left")
-    by_hour = _expand(known.filter(~midnight), "hour").join(hourly, ["tenant_id", "slot"], "left")
-    totals = by_day.unionByName(by_hour)
+    hourly = tenant_hourly(lines)
+    daily = hourly.groupBy("tenant_id", "day").agg(F.sum("amount").alias("amount"))
+    by_day = _days_of(known.filter(midnight)).join(daily, ["tenant_id", "day"], "left").select(*BUCKET_KEYS, "amount")
+    totals = by_day.unionByName(_amounts_inside(known.filter(~midnight), hourly, "hour"))
     if not uneven.isEmpty():
-        totals = totals.unionByName(_uneven_totals(uneven, lines))
-    per_bucket = totals.groupBy("tenant_id", "granularity", "time_usage_started", "computed_amount").agg(
+        slim = lines.select("line_id", "tenant_id", F.to_date("usage_ts").alias("day"), "usage_ts", "amount")
+        totals = totals.unionByName(_amounts_inside(uneven, once_by(lines, slim, "tenant_id", "day"), "usage_ts"))
+    per_bucket = totals.groupBy(*BUCKET_KEYS).agg(
         F.sum("amount").cast(MONEY).alias("line_amount")
     )
     difference = (F.col("computed_amount") - F.coalesce(F.col("line_amount"), F.lit(0))).cast(
