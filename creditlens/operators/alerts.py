@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlens.operators.usage import MONEY, covered_days
+from creditlens.operators.usage import MONEY, by_tenant_month, covered_days
 
 
 def covered_arrivals(contracts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -16,9 +16,10 @@ def covered_arrivals(contracts: DataFrame, lines: DataFrame) -> DataFrame:
     ``lines`` hold each line once, with its ``usage_date``.
     """
     arrived = (
-        lines.filter(F.col("amount").isNotNull())
-        .groupBy("tenant_id", "usage_date", F.col("ingested_at").alias("at"))
+        by_tenant_month(lines.filter(F.col("amount").isNotNull()))
+        .groupBy("tenant_id", "month", "usage_date", F.col("ingested_at").alias("at"))
         .agg(F.sum("amount").cast(MONEY).alias("amount"))
+        .drop("month")
     )
     return covered_days(contracts, arrived).groupBy("contract_id", "at").agg(F.sum("amount").cast(MONEY).alias("amount"))
 

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditlens.operators.alerts import covered_arrivals, first_crossings
 from creditlens.operators.usage import MONEY
-from creditlens.plans import merge_jobs
+from creditlens.plans import merge_jobs, storage
 from creditlens.streaming import cost_lines
 
 LEVELS = (50, 80, 100)
@@ -55,6 +55,10 @@ def _contribution(contracts: DataFrame, sink_dir: str, levels: Sequence[int]) ->
         newest = F.timestamp_micros(F.lit(seen.agg(F.unix_micros(F.max("at"))).first()[0]))
         arrived = covered_arrivals(contracts, new_lines).union(waiting.select("contract_id", "at", "amount"))
         arrived = arrived.groupBy("contract_id", "at").agg(F.sum("amount").cast(MONEY).alias("amount"))
+        # Kept beside the ledger, since every part below needs it: the lines meet their contracts once.
+        path = f"{sink_dir}/arrivals/run={storage.new_run_id()}"
+        arrived.sortWithinPartitions("contract_id", "at").write.option("compression", "zstd").parquet(path)
+        arrived = spark.read.schema(arrived.schema).parquet(path)
         settled, open_rows = arrived.filter(F.col("at") < newest), arrived.filter(F.col("at") == newest)
         spent = settled.groupBy("contract_id").agg(F.sum("amount").cast(MONEY).alias("amount"))
         parts = [
