@@ -16,6 +16,10 @@ JOBS = [
 ]
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _exchanges(df) -> int:
     text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     return text.count("Exchange (")
@@ -29,7 +33,9 @@ def test_clean_table_path(spark, sf001, tmp_path):
         raw = getattr(report_jobs, name)(spark, sf001)
         fast = getattr(report_jobs, name)(spark, sf001, clean_dir=clean)
         assert not oracle.diff(oracle.rows_of_spark(fast), oracle.rows_of_spark(raw)), name
-        assert _exchanges(fast) < _exchanges(raw), name
+        # Copies are dropped in the shuffle that sums the lines; the clean table has none to drop.
+        assert _exchanges(fast) == _exchanges(raw), name
+        assert "line_id" in _plan(raw) and "line_id" not in _plan(fast), name
 
 
 def test_writers_and_reconciliation_accept_the_clean_table(spark, sf001, tmp_path):
