@@ -6,9 +6,11 @@ from decimal import Decimal
 
 import pytest
 
+from creditlens import session
 from creditlens.operators import history, responses, spikes
 from creditlens.operators.usage import MONEY
 from creditlens.plans import merge_jobs
+from creditlens.sources.tables import read_cost_lines
 from creditlens.streaming import credit_alerts
 
 FIRST, LAST = dt.date(2024, 1, 1), dt.date(2024, 6, 1)
@@ -85,3 +87,16 @@ def test_alerts_join_lines_with_contracts_once(spark, lines, contracts, tmp_path
     spent = spark.read.parquet(f"{sink}/arrivals").selectExpr(f"cast(sum(amount) as {MONEY})").first()[0]
     expected = new.filter("tenant_id = 'tenant-007' and usage_date <= '2024-04-30'").selectExpr(f"cast(sum(amount) as {MONEY})").first()[0]
     assert spent == expected
+
+
+def test_shuffles_of_a_large_table_get_more_partitions(spark, lines, tmp_path, monkeypatch):
+    lines.write.parquet(str(tmp_path / "cost_lines.parquet"))
+    size = session.input_bytes(spark, str(tmp_path / "cost_lines.parquet"))
+    monkeypatch.setattr(session, "TABLE_BYTES_PER_PARTITION", size // 100)
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    try:
+        plan = _plan(history.usage_days(read_cost_lines(spark, str(tmp_path))))
+        counts = {int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\)", plan)}
+        assert counts and min(counts) >= 100
+    finally:
+        spark.conf.unset(setting)
