@@ -59,7 +59,7 @@ def forecast_at_month_starts(
     means = tagged.groupBy("tenant_id", "as_of", cal.weekday_no("usage_date").alias("weekday_no")).agg(
         (F.sum("amount").cast("double") / F.count(F.lit(1))).alias("mean_amount")
     )
-    c = contracts.select("contract_id", F.col("tenant_id").alias("c_tenant"), "end_date")
+    c = contracts.select("contract_id", tenant_key().alias("c_tenant"), "end_date")
     rows = means.join(c, means["tenant_id"] == c["c_tenant"])
     day_count = cal.remaining_weekday_count(F.col("as_of"), "end_date", "weekday_no")
     detail = rows.select(
@@ -68,16 +68,26 @@ def forecast_at_month_starts(
     return ordered_total(detail, ["contract_id", "as_of"])
 
 
+def tenant_key() -> Column:
+    """A digest of ``tenant_id`` for joins whose results hold no tenants.
+
+    A tenant id has more than 70 characters. With many tenants a shuffle hardly
+    compresses them, and they would be most of what the replays move.
+    """
+    return F.unhex(F.md5("tenant_id"))
+
+
 def usage_days(lines: DataFrame, last: dt.date | None = None) -> DataFrame:
     """Tenant-day totals with a non-null amount, before ``last`` if given.
 
-    They are dealt by tenant, as every replay needs them: sums per tenant and
+    Their ``tenant_id`` is the :func:`tenant_key`. They are dealt by tenant, as every replay needs them: sums per tenant and
     joins with contracts follow without another shuffle. The filters are those
     that any such join implies. Stated here, they keep the days of all replays
     of a job one and the same frame, which Spark shuffles once.
     """
     day = F.to_date("usage_ts")
     known = lines.filter(F.col("tenant_id").isNotNull() & day.isNotNull() & F.trunc(day, "month").isNotNull())
+    known = known.withColumn("tenant_id", tenant_key())
     days = tenant_daily(mark_distinct(known) if is_distinct(lines) else known, end=last)
     return days.filter(F.col("amount").isNotNull()).select("tenant_id", "usage_date", "amount").repartition("tenant_id")
 
@@ -92,7 +102,7 @@ def consumed_at_month_starts(
     holds the tenant-days before ``last`` (:func:`usage_days`).
     """
     monthly = (
-        covered_days(contracts, daily)
+        covered_days(contracts.withColumn("tenant_id", tenant_key()), daily)
         .groupBy("contract_id", F.trunc("usage_date", "month").alias("month"))
         .agg(F.sum("amount").alias("amount"))
     )
@@ -164,7 +174,7 @@ def forecast_backtest(
     """
     ended = contracts.filter(F.col("end_date") < F.lit(data_end))
     daily = usage_days(lines)
-    c = ended.select("contract_id", F.col("tenant_id").alias("c_tenant"), "end_date")
+    c = ended.select("contract_id", tenant_key().alias("c_tenant"), "end_date")
     # Months before the first report date find no grid row below, so no
     # literal date filter is needed (it would split the shared scan).
     spent = (
@@ -259,7 +269,7 @@ def forecast_method_backtest(
     x = F.datediff("usage_date", "as_of") + 1
     sums = tagged.groupBy("tenant_id", "as_of").agg(*window_sums(tagged, x, windows))
     ended = contracts.filter(F.col("end_date") < F.lit(data_end)).select(
-        "contract_id", F.col("tenant_id").alias("c_tenant"), "end_date"
+        "contract_id", tenant_key().alias("c_tenant"), "end_date"
     )
     grid = base.select("contract_id", "as_of", "actual").join(ended, "contract_id")
     joined = grid.join(

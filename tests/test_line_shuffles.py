@@ -100,3 +100,11 @@ def test_shuffles_of_a_large_table_get_more_partitions(spark, lines, tmp_path, m
         assert counts and min(counts) >= 100
     finally:
         spark.conf.unset(setting)
+
+
+def test_replays_do_not_shuffle_tenant_ids(spark, lines, contracts):
+    days = history.usage_days(lines)
+    assert dict(days.dtypes)["tenant_id"] == "binary"
+    rows = history.forecast_backtest(contracts, lines, FIRST, LAST, dt.date(2024, 6, 1)).collect()
+    known = lines.filter("tenant_id = 'tenant-007' and usage_ts < '2024-05-01'").dropDuplicates(["line_id"])
+    assert {r["as_of"]: r["actual"] for r in rows}[FIRST] == float(known.selectExpr("sum(amount)").first()[0])
