@@ -108,3 +108,11 @@ def test_replays_do_not_shuffle_tenant_ids(spark, lines, contracts):
     rows = history.forecast_backtest(contracts, lines, FIRST, LAST, dt.date(2024, 6, 1)).collect()
     known = lines.filter("tenant_id = 'tenant-007' and usage_ts < '2024-05-01'").dropDuplicates(["line_id"])
     assert {r["as_of"]: r["actual"] for r in rows}[FIRST] == float(known.selectExpr("sum(amount)").first()[0])
+
+
+def test_every_forecast_method_finds_its_tenant_by_digest(lines, contracts):
+    rows = history.forecast_method_backtest(contracts, lines, FIRST, LAST, dt.date(2024, 6, 1))
+    assert "md5" in _plan(rows)
+    # The tenant spent in February only: within 90 days and the two-month lookback of April, not within 30 days.
+    april = {r["method"]: r["forecast"] for r in rows.collect() if r["as_of"] == dt.date(2024, 4, 1)}
+    assert april["mean_90d"] > 0 and april["weekday_means"] > 0 and april["mean_30d"] == 0
