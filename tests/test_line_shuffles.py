@@ -8,7 +8,7 @@ import pytest
 
 from creditlens import session
 from creditlens.operators import history, responses, spikes
-from creditlens.operators.usage import MONEY
+from creditlens.operators.usage import MONEY, distinct_lines, distinct_side_by_side
 from creditlens.plans import merge_jobs
 from creditlens.sources.tables import read_cost_lines
 from creditlens.streaming import credit_alerts
@@ -53,6 +53,17 @@ def test_copies_are_dropped_where_lines_are_summed(spark, lines, contracts, job)
     assert shuffles and not [keys for keys in shuffles if "line_id" in keys]
 
 
+@pytest.mark.parametrize("whole_rows", [False, True])
+def test_lines_of_a_tenant_travel_side_by_side(lines, whole_rows):
+    columns = lines.columns if whole_rows else ["line_id", "tenant_id", "amount"]
+    dated = lines.selectExpr(*columns, "to_date(usage_ts) as usage_date", "hash(tenant_id) as share")
+    once = distinct_side_by_side(dated, "usage_date", "share")
+    before_shuffle = _plan(once).split("Exchange hashpartitioning(usage_date", 1)[1]
+    assert re.search(r"Sort \[share", before_shuffle)
+    assert once.columns == dated.columns
+    assert sorted(once.collect()) == sorted(distinct_lines(dated).collect())
+
+
 def _assert_in_tenant_order(spark, folder: str) -> None:
     files = spark.read.option("recursiveFileLookup", "true").parquet(folder).inputFiles()
     assert files
