@@ -8,7 +8,7 @@ import pytest
 
 from creditlens import session
 from creditlens.operators import history, responses, spikes
-from creditlens.operators.usage import MONEY, distinct_lines, distinct_side_by_side
+from creditlens.operators.usage import MONEY, distinct_lines, distinct_side_by_side, monthly_consumption
 from creditlens.plans import merge_jobs
 from creditlens.sources.tables import read_cost_lines
 from creditlens.streaming import credit_alerts
@@ -127,3 +127,26 @@ def test_every_forecast_method_finds_its_tenant_by_digest(lines, contracts):
     # The tenant spent in February only: within 90 days and the two-month lookback of April, not within 30 days.
     april = {r["method"]: r["forecast"] for r in rows.collect() if r["as_of"] == dt.date(2024, 4, 1)}
     assert april["mean_90d"] > 0 and april["weekday_means"] > 0 and april["mean_30d"] == 0
+
+
+def test_sums_of_a_tenant_stay_where_they_are_to_meet_a_large_register(spark, lines):
+    # Made up for the test: terms that begin or end inside a month, share a tenant, are reversed or go on for long.
+    terms = [
+        ("a", "tenant-007", dt.date(2024, 1, 15), dt.date(2024, 3, 10)),
+        ("b", "tenant-007", dt.date(2024, 3, 31), dt.date(2031, 1, 1)),
+        ("c", "tenant-014", dt.date(2023, 2, 10), dt.date(2024, 2, 9)),
+        ("d", "tenant-021", dt.date(2024, 4, 1), dt.date(2024, 2, 1)),
+    ]
+    register = spark.createDataFrame(terms, "contract_id string, tenant_id string, start_date date, end_date date")
+    new = lines.dropDuplicates(["line_id"]).selectExpr("*", "to_date(usage_ts) as usage_date", "trunc(usage_ts, 'month') as usage_month")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sums = merge_jobs.contract_month_delta(register)(new)
+        shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", _plan(sums)))
+        got = sorted(tuple(row) for row in sums.selectExpr("contract_id", "cast(month as timestamp)", "amount").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "tenant_id, month" in shuffles and "tenant_id" not in shuffles
+    whole = monthly_consumption(register, lines).select("contract_id", "time_usage_started", "computed_amount")
+    assert got and got == sorted(tuple(row) for row in whole.collect())
