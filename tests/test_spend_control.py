@@ -21,7 +21,7 @@ from creditlens.operators.report import contract_statistics
 from creditlens.operators.risk import overrun_probability
 from creditlens.operators.spikes import spend_spikes
 from creditlens.operators.usage import consumption_by_period, in_range
-from creditlens.plans import report_jobs
+from creditlens.plans import defaults, report_jobs
 from portfolio import CONTRACT_SCHEMA, LINE_SCHEMA, frames
 
 D, T = dt.date, dt.datetime
@@ -136,6 +136,9 @@ def test_overrun_chances_of_a_known_portfolio(spark):
 
 def test_overrun_chances_of_the_sample(spark, sf001):
     rows = report_jobs.overrun_probability(spark, sf001).collect()
+    # Made up for the test: every contract once more without credit, as a sample may hold no overspent one.
+    broke = report_jobs._active(spark, sf001).selectExpr("* except (credit)", "cast(0 as decimal(18,2)) as credit")
+    rows += overrun_probability(broke, report_jobs._lines(spark, sf001, None), defaults.AS_OF).collect()
     assert rows and all(0 <= r["overrun_probability"] <= 1 for r in rows)
     safe = [r for r in rows if r["forecast"] > 0 and r["balance"] > 2 * r["forecast"]]
     lost = [r for r in rows if r["forecast"] > 0 and 2 * r["balance"] < r["forecast"]]
