Reconcile saved buckets with one shuffle of the lines

Symptom: response_reconciliation shuffled many times the size of the tables it reads.
Evidence: It shuffled the cost lines twice, once for daily and monthly buckets and once for hourly ones, each time with the long tenant ids, and shuffled the saved buckets three times, once only to see whether any is bound inside an hour.
Fix: Buckets of every length meet the same hourly totals in one join, lines carry a digest of their tenant, days without usage are left out before the last sum, and buckets bound inside an hour are looked for in the saved items, which takes no shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1348 -> 606 s, shuffle 7.17 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 0.85 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 351 -> 276 MB; at 6 GB of input CPU 5802 -> 2770 s, shuffle 44.64 -> 19.17 GB, spill 0.00 -> 0.00 GB, read 9.89 -> 5.09 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 570 -> 349 MB; with hot keys, at 1 GB of input CPU 1097 -> 512 s, shuffle 6.73 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 0.85 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 351 -> 276 MB.

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions.calendar import lookback_window
 from creditlens.operators.contracts import with_coverage
-from creditlens.operators.usage import MONEY, once_by, utc_timestamp
+from creditlens.operators.history import tenant_key
+from creditlens.operators.usage import MONEY, is_distinct, mark_distinct, once_by, utc_timestamp
 
 BUCKET_KEYS = ["tenant_id", "granularity", "time_usage_started", "computed_amount"]
 
@@ -32,46 +33,64 @@ def _days_of(buckets: DataFrame) -> DataFrame:
 
 
 def _amounts_inside(buckets: DataFrame, amounts: DataFrame, at: str) -> DataFrame:
-    """Amounts whose time ``at`` lies inside each bucket, met by tenant and day."""
+    """Amounts whose time ``at`` lies inside each bucket, met by tenant and day.
+
+    The tenants of ``amounts`` are digests. A bucket without any amount gives a
+    null one, on its first day.
+    """
     spent = amounts.select(F.col("tenant_id").alias("spender"), F.col("day").alias("spent_on"), F.col(at).alias("at"), "amount")
     inside = (
-        (F.col("tenant_id") == F.col("spender"))
+        (F.col("tenant") == F.col("spender"))
         & (F.col("day") == F.col("spent_on"))
         & (F.col("at") >= F.col("time_usage_started"))
         & (F.col("at") < F.col("time_usage_ended"))
     )
-    return _days_of(buckets).join(spent, inside, "left").select(*BUCKET_KEYS, "amount")
+    met = _days_of(buckets.withColumn("tenant", tenant_key())).join(spent, inside, "left")
+    # Most days of a long bucket may be without usage: these rows need not travel to its sum.
+    needed = F.col("amount").isNotNull() | F.col("day").eqNullSafe(F.to_date("time_usage_started"))
+    return met.filter(needed).select(*BUCKET_KEYS, "amount")
 
 
-def response_reconciliation(buckets: DataFrame, lines: DataFrame) -> DataFrame:
-    """Buckets whose saved amount differs from the total rebuilt from lines.
-
-    Buckets are expanded to the days they touch and joined to line totals on
-    ``(tenant_id, day)``: buckets bounded by UTC midnights (daily and monthly
-    ones) use tenant-day totals, and the others the hours of the day that lie
-    inside them. The lines are dealt by the same key, so they are shuffled
-    once, and a tenant with most of the lines is spread over many tasks.
-    Buckets that do not start and end on full hours are compared with single
-    lines; one without any length holds none.
-    """
-    known = buckets.filter(F.col("computed_amount").isNotNull())
+def _on_hours() -> Column:
     on_hours = (
         (F.col("time_usage_started") == F.date_trunc("hour", "time_usage_started"))
         & (F.col("time_usage_ended") == F.date_trunc("hour", "time_usage_ended"))
         & (F.col("time_usage_started") < F.col("time_usage_ended"))
     )
-    uneven = known.filter(~F.coalesce(on_hours, F.lit(False)))
-    known = known.filter(on_hours)
-    midnight = (F.col("time_usage_started") == F.date_trunc("day", "time_usage_started")) & (
-        F.col("time_usage_ended") == F.date_trunc("day", "time_usage_ended")
-    )
-    hourly = tenant_hourly(lines)
-    daily = hourly.groupBy("tenant_id", "day").agg(F.sum("amount").alias("amount"))
-    by_day = _days_of(known.filter(midnight)).join(daily, ["tenant_id", "day"], "left").select(*BUCKET_KEYS, "amount")
-    totals = by_day.unionByName(_amounts_inside(known.filter(~midnight), hourly, "hour"))
-    if not uneven.isEmpty():
-        slim = lines.select("line_id", "tenant_id", F.to_date("usage_ts").alias("day"), "usage_ts", "amount")
-        totals = totals.unionByName(_amounts_inside(uneven, once_by(lines, slim, "tenant_id", "day"), "usage_ts"))
+    return F.coalesce(on_hours, F.lit(False))
+
+
+def _off_the_hour(buckets: DataFrame) -> DataFrame:
+    """Buckets with an amount that do not start and end on full hours, or have no length."""
+    return buckets.filter(F.col("computed_amount").isNotNull() & ~_on_hours())
+
+
+def response_reconciliation(buckets: DataFrame, lines: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    """Buckets whose saved amount differs from the total rebuilt from lines.
+
+    Buckets are expanded to the days they touch and joined to the hourly totals
+    of the lines on tenant and day. The lines are dealt by the same key, so they
+    are shuffled once, and a tenant with most of the lines is spread over many
+    tasks. They carry a digest of their long tenant id; the buckets keep the id.
+
+    Buckets that do not start and end on full hours are compared with single
+    lines; one without any length holds none. Whether there are any is looked up
+    in ``items``, the saved items that the buckets were chosen from, if given:
+    that takes no shuffle.
+    """
+    known = buckets.filter(F.col("computed_amount").isNotNull())
+    spent = lines.withColumn("tenant_id", tenant_key())
+    if is_distinct(lines):
+        mark_distinct(spent)
+    hourly = tenant_hourly(spent)
+    if _off_the_hour(buckets if items is None else items).isEmpty():
+        totals = _amounts_inside(known, hourly, "hour")
+    else:
+        slim = spent.select("line_id", "tenant_id", F.to_date("usage_ts").alias("day"), "usage_ts", "amount")
+        single = once_by(spent, slim, "tenant_id", "day")
+        totals = _amounts_inside(known.filter(_on_hours()), hourly, "hour").unionByName(
+            _amounts_inside(_off_the_hour(buckets), single, "usage_ts")
+        )
     per_bucket = totals.groupBy(*BUCKET_KEYS).agg(
         F.sum("amount").cast(MONEY).alias("line_amount")
     )

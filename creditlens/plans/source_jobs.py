@@ -65,9 +65,9 @@ def response_usage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_reconciliation(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
-    buckets = responses.current_buckets(read_responses(spark, tables_dir))
+    saved = read_responses(spark, tables_dir)
     lines = read_clean_cost_lines(spark, clean_dir) if clean_dir else read_cost_lines(spark, tables_dir)
-    return reconcile(buckets, lines)
+    return reconcile(responses.current_buckets(saved), lines, responses.usage_items(saved))
 
 
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:

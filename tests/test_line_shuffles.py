@@ -64,6 +64,42 @@ def test_lines_of_a_tenant_travel_side_by_side(lines, whole_rows):
     assert sorted(once.collect()) == sorted(distinct_lines(dated).collect())
 
 
+def test_buckets_of_every_length_meet_the_lines_in_one_shuffle(spark, lines):
+    # Made up for the test: long buckets with usage on a later day only, with none, and with null amounts only.
+    t = dt.datetime
+    buckets = [
+        ("tenant-007", "DAILY", t(2024, 2, 2), t(2024, 2, 3), Decimal(5)),
+        ("tenant-007", "MONTHLY", t(2024, 2, 1), t(2024, 3, 1), Decimal(7)),
+        ("tenant-007", "HOURLY", t(2024, 2, 2, 12), t(2024, 2, 2, 13), Decimal(2)),
+        ("nobody", "MONTHLY", t(2024, 2, 1), t(2024, 3, 1), Decimal(3)),
+        ("unpriced", "MONTHLY", t(2024, 2, 1), t(2024, 3, 1), Decimal(4)),
+        ("unpriced", "DAILY", t(2024, 2, 1), t(2024, 2, 2), None),
+    ]
+    saved = "tenant_id string, granularity string, time_usage_started timestamp, time_usage_ended timestamp, computed_amount decimal(38,6)"
+    unpriced = lines.filter("line_id = 1").selectExpr(
+        "-line_id as line_id", "'unpriced' as tenant_id", "timestamp'2024-02-09' as usage_ts", "cast(null as decimal(18,6)) as amount", "service", "ingested_at"
+    )
+    known = lines.unionByName(unpriced)
+    found = responses.response_reconciliation(spark.createDataFrame(buckets, saved), known)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", _plan(found)))
+    assert sorted(keys for keys in shuffles if "day" in keys) == ["tenant, day", "tenant_id, day"]
+
+    def spent(start, end):
+        inside = lines.filter(f"tenant_id = 'tenant-007' and usage_ts >= '{start}' and usage_ts < '{end}'").dropDuplicates(["line_id"])
+        return inside.selectExpr(f"cast(sum(amount) as {MONEY})").first()[0]
+
+    month = spent("2024-02-01", "2024-03-01")
+    day = spent("2024-02-02", "2024-02-03")
+    assert month is not None
+    assert {(r["tenant_id"], r["granularity"], r["line_amount"]) for r in found.collect()} == {
+        ("tenant-007", "DAILY", day),
+        ("tenant-007", "MONTHLY", month),
+        ("tenant-007", "HOURLY", day),
+        ("nobody", "MONTHLY", None),
+        ("unpriced", "MONTHLY", None),
+    }
+
+
 def _assert_in_tenant_order(spark, folder: str) -> None:
     files = spark.read.option("recursiveFileLookup", "true").parquet(folder).inputFiles()
     assert files
