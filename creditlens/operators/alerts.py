@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from creditlens.operators.usage import MONEY, by_tenant_month, covered_days
 
 
-def covered_arrivals(contracts: DataFrame, lines: DataFrame) -> DataFrame:
+def covered_arrivals(contracts: DataFrame, lines: DataFrame, before: DataFrame | None = None) -> DataFrame:
     """Spend of each contract by arrival: ``contract_id, at, amount``.
 
-    ``lines`` hold each line once, with its ``usage_date``.
+    ``lines`` hold each line once, with its ``usage_date``. Arrivals known
+    ``before`` are added up with theirs.
     """
     arrived = (
         by_tenant_month(lines.filter(F.col("amount").isNotNull()))
@@ -21,7 +22,10 @@ def covered_arrivals(contracts: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.sum("amount").cast(MONEY).alias("amount"))
         .drop("month")
     )
-    return covered_days(contracts, arrived).groupBy("contract_id", "at").agg(F.sum("amount").cast(MONEY).alias("amount"))
+    spent = covered_days(contracts, arrived).select("contract_id", "at", "amount")
+    if before is not None:
+        spent = spent.union(before.select("contract_id", "at", "amount"))
+    return spent.groupBy("contract_id", "at").agg(F.sum("amount").cast(MONEY).alias("amount"))
 
 
 def first_crossings(contracts: DataFrame, spend: DataFrame, opening: DataFrame, levels: Sequence[int]) -> DataFrame:
@@ -32,17 +36,19 @@ def first_crossings(contracts: DataFrame, spend: DataFrame, opening: DataFrame,
     ``contract_id, level, at, amount``, the amount being all spend up to then.
 
     Running sums are taken within each hour and then over the hours, so a
-    contract with very many lines is spread over tasks by time.
+    contract with very many lines is spread over tasks by time. Both need the
+    same rows: with the filters that their join implies stated here, and the
+    hours ordered by their last instant, Spark reads and shuffles them once.
     """
-    hour = F.date_trunc("hour", "at")
-    rows = spend.withColumn("hour", hour)
+    rows = spend.withColumn("hour", F.date_trunc("hour", "at"))
+    rows = rows.filter(F.col("contract_id").isNotNull() & F.col("hour").isNotNull()).repartition("contract_id", "hour")
     within = Window.partitionBy("contract_id", "hour").orderBy("at")
-    over_hours = Window.partitionBy("contract_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    over_hours = Window.partitionBy("contract_id").orderBy("last").rowsBetween(Window.unboundedPreceding, -1)
     hours = (
         rows.groupBy("contract_id", "hour")
-        .agg(F.sum("amount").alias("of_hour"))
+        .agg(F.sum("amount").alias("of_hour"), F.max("at").alias("last"))
         .withColumn("before", F.coalesce(F.sum("of_hour").over(over_hours), F.lit(0)))
-        .drop("of_hour")
+        .drop("of_hour", "last")
     )
     opening = opening.select("contract_id", F.col("amount").alias("opening"))
     credits = contracts.filter("credit > 0").select("contract_id", "credit")

@@ -4,9 +4,9 @@ Every micro-batch is merged into the ledger of the cost-line streams. A run's
 contribution is a few rows to add up, told apart by ``level``:
 
 * ``SPENT``: what contracts spent up to the last finished instant;
-* ``WAITING``: what arrived at the newest instant. More lines of the same
-  instant may follow in the next batch, so it is settled once a later one is
-  seen; then the rows are taken back by their negative;
+* ``WAITING``: what arrived at the newest instant at which any contract spent.
+  More lines of the same instant may follow in the next batch, so it is settled
+  once a later one is seen; then the rows are taken back by their negative;
 * a percentage: an alert, with the time and the spend at that time.
 
 Lines, spend and alerts become visible with one commit marker. A batch that is
@@ -50,24 +50,22 @@ def _contribution(contracts: DataFrame, sink_dir: str, levels: Sequence[int]) ->
         spark = new_lines.sparkSession
         state = _state(spark, sink_dir)
         waiting = state.filter((F.col("level") == WAITING) & (F.col("amount") != 0))
-        # One scalar: the newest instant seen so far, which may not be complete yet.
-        seen = new_lines.select(F.col("ingested_at").alias("at")).union(waiting.select("at"))
-        newest = F.timestamp_micros(F.lit(seen.agg(F.unix_micros(F.max("at"))).first()[0]))
-        arrived = covered_arrivals(contracts, new_lines).union(waiting.select("contract_id", "at", "amount"))
-        arrived = arrived.groupBy("contract_id", "at").agg(F.sum("amount").cast(MONEY).alias("amount"))
-        # Kept beside the ledger, since every part below needs it: the lines meet their contracts once.
+        arrived = covered_arrivals(contracts, new_lines, waiting)
+        # Kept beside the ledger, since every part below needs it: the lines are read and meet their contracts once.
         path = f"{sink_dir}/arrivals/run={storage.new_run_id()}"
         arrived.sortWithinPartitions("contract_id", "at").write.option("compression", "zstd").parquet(path)
         arrived = spark.read.schema(arrived.schema).parquet(path)
-        settled, open_rows = arrived.filter(F.col("at") < newest), arrived.filter(F.col("at") == newest)
-        spent = settled.groupBy("contract_id").agg(F.sum("amount").cast(MONEY).alias("amount"))
+        # One scalar: the newest instant at which a contract spent, which may not be complete yet.
+        newest = F.timestamp_micros(F.lit(arrived.agg(F.unix_micros(F.max("at"))).first()[0]).cast("long"))
+        open_at = F.when(F.col("at") == newest, F.col("at"))
+        sums = arrived.filter(F.col("at") <= newest).groupBy("contract_id", open_at.alias("at")).agg(F.sum("amount").cast(MONEY).alias("amount"))
+        level = F.when(F.col("at").isNull(), SPENT).otherwise(WAITING)
         parts = [
-            spent.select("contract_id", F.lit(SPENT).alias("level"), F.lit(None).cast("timestamp").alias("at"), "amount"),
-            open_rows.select("contract_id", F.lit(WAITING).alias("level"), "at", "amount"),
+            sums.select("contract_id", level.alias("level"), "at", "amount"),
             waiting.select(*KEYS, (-F.col("amount")).cast(MONEY).alias("amount")),
-            _new_alerts(contracts, settled, state, levels),
+            _new_alerts(contracts, arrived.filter(F.col("at") < newest), state, levels),
         ]
-        return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+        return parts[0].union(parts[1]).union(parts[2])
 
     return derive
 

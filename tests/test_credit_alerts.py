@@ -58,3 +58,22 @@ def test_any_cut_gives_the_same_alerts_once(spark, tmp_path):
     batches = cut([20, 39])
     again = merged(spark, str(tmp_path / "parts"), contracts, [*batches[:2], batches[1], batches[2]])
     assert not oracle.diff(again, once)
+
+
+def test_lines_without_arrival_time_or_amount_spend_nothing(spark, tmp_path):
+    # Made-up lines: those of the first and last batch have no arrival time, one has no amount, and one tenant no contract.
+    at = [T(2024, 1, 1, hour) for hour in range(4)]
+    batches = [
+        [(1, "t", at[0], Decimal(90), "s", None)],
+        [(2, "t", at[0], Decimal(60), "s", at[1]), (3, "t", at[0], None, "s", at[1]), (4, "other", at[0], Decimal(9), "s", at[2])],
+        [(5, "t", at[0], Decimal(50), "s", at[3]), (5, "t", at[0], Decimal(50), "s", at[3])],
+        [(6, "t", at[0], Decimal(90), "s", None)],
+    ]
+    contracts = spark.createDataFrame([("c", "x", "t", Decimal(100), dt.date(2024, 1, 1), dt.date(2024, 12, 31), None, None)], P.CONTRACT_SCHEMA)
+    merged(spark, str(tmp_path), contracts, [spark.createDataFrame(rows, P.LINE_SCHEMA) for rows in batches])
+    found = A.read_credit_alerts(spark, str(tmp_path), contracts).collect()
+    assert {(r["level"], r["reached_at"], r["consumed"]) for r in found} == {
+        (50, at[1], Decimal(60)),
+        (80, at[3], Decimal(110)),
+        (100, at[3], Decimal(110)),
+    }

@@ -5,6 +5,7 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditlens import session
 from creditlens.operators import history, responses, spikes
@@ -129,8 +130,13 @@ def test_alerts_join_lines_with_contracts_once(spark, lines, contracts, tmp_path
     sink = str(tmp_path / "alerts")
     derive = credit_alerts._contribution(contracts, sink, (50, 100))
     new = lines.dropDuplicates(["line_id"]).selectExpr("*", "to_date(usage_ts) as usage_date")
-    plan = _plan(derive(new))
-    assert "usage_ts" not in plan
+    new = new.withColumn("ingested_at", F.timestamp_seconds("line_id"))
+    sums = derive(new)
+    assert "usage_ts" not in _plan(sums)
+    sums.collect()
+    plan = _plan(sums).split("Initial Plan")[0]
+    # Once for the sums of the contracts, and once for the running sums within hours and over them.
+    assert plan.count("FileScan parquet") == 2 and "ReusedExchange" in plan
     spent = spark.read.parquet(f"{sink}/arrivals").selectExpr(f"cast(sum(amount) as {MONEY})").first()[0]
     expected = new.filter("tenant_id = 'tenant-007' and usage_date <= '2024-04-30'").selectExpr(f"cast(sum(amount) as {MONEY})").first()[0]
     assert spent == expected
