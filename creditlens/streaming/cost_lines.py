@@ -54,18 +54,19 @@ def start_merging(
     available_now: bool,
     interval: str | None,
     files_per_trigger: int | None,
+    only_counts: bool = False,
 ) -> StreamingQuery:
     """Merge every micro-batch of landed files into the ledger at ``state_dir``.
 
     ``derive`` makes rows with ``keys`` and numbers to add up; see
-    :func:`creditlens.plans.merge_jobs.merge_batch`.
+    :func:`creditlens.plans.merge_jobs.merge_batch`, also for ``only_counts``.
     """
     reader = spark.readStream.schema(COST_LINE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        merge_jobs.merge_batch(batch.sparkSession, state_dir, f"e{epoch:09d}", batch, derive, whole_rows)
+        merge_jobs.merge_batch(batch.sparkSession, state_dir, f"e{epoch:09d}", batch, derive, whole_rows, only_counts)
         merge_jobs.compact_ledger(batch.sparkSession, state_dir, keys, SNAPSHOT_AFTER)
 
     writer = reader.parquet(landing_dir).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
@@ -98,6 +99,7 @@ def start_clean_line_stream(
         available_now,
         interval,
         files_per_trigger,
+        only_counts=True,
     )
 
 

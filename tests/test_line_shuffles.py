@@ -12,7 +12,7 @@ from creditlens.operators import history, responses, spikes
 from creditlens.operators.usage import MONEY, distinct_lines, distinct_side_by_side, monthly_consumption
 from creditlens.plans import merge_jobs
 from creditlens.sources.tables import read_cost_lines
-from creditlens.streaming import credit_alerts
+from creditlens.streaming import cost_lines, credit_alerts
 
 FIRST, LAST = dt.date(2024, 1, 1), dt.date(2024, 6, 1)
 
@@ -101,6 +101,24 @@ def test_buckets_of_every_length_meet_the_lines_in_one_shuffle(spark, lines):
     }
 
 
+def test_lines_per_month_are_counted_from_file_footers(spark, lines, tmp_path):
+    state, plans = str(tmp_path / "ledger"), []
+
+    def derive(new):
+        counts = cost_lines._lines_per_month(new)
+        plans.append(_plan(counts))
+        return counts
+
+    readers = spark.conf.get("spark.sql.sources.useV1SourceList")
+    undated = lines.filter("line_id = 7").selectExpr("-line_id as line_id", "tenant_id", "cast(null as timestamp) as usage_ts", "amount", "service", "ingested_at")
+    for batch, holds_new in ((lines.filter("line_id < 0"), False), (lines.filter("line_id < 600"), True), (lines, True), (undated, True), (lines, False)):
+        assert merge_jobs.merge_batch(spark, state, "b", batch, derive, whole_rows=True, only_counts=True) == holds_new
+    assert spark.conf.get("spark.sql.sources.useV1SourceList") == readers
+    assert len(plans) == 3 and all("PushedAggregation: [COUNT(*)]" in plan for plan in plans)
+    found = merge_jobs.ledger_deltas(spark, state).groupBy("usage_month").agg(F.sum("n_lines")).collect()
+    assert {(month and month.month, n) for month, n in found} == {(None, 1), *((month, 200) for month in range(1, 6))}
+
+
 def _assert_in_tenant_order(spark, folder: str) -> None:
     files = spark.read.option("recursiveFileLookup", "true").parquet(folder).inputFiles()
     assert files
